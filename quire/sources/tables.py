@@ -12,7 +12,25 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+
+# Column types used by the publisher's tables, by their SQL names.
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "DECIMAL(10,2)": T.DecimalType(10, 2),
+}
+
+
+def _parse(ddl: str) -> T.StructType:
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[kind.strip().upper()], True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
@@ -35,8 +53,8 @@ class TableSpec:
     defaults: dict[str, object] = field(default_factory=dict)
 
     @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+    def schema(self) -> T.StructType:
+        return _parse(self.ddl)
 
     @property
     def columns(self) -> list[str]:
