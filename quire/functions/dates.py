@@ -35,3 +35,20 @@ def within_dates(df: DataFrame, column: str, date_from: DateLike = None, date_to
     if date_to is not None:
         df = df.where(F.col(column) <= as_date(date_to))
     return df
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(c: str) -> Column:
+    """A wall-clock time (timestamp without time zone) as the instant it names in UTC.
+
+    Streaming watermarks need instants; reading the wall clock as UTC keeps
+    hours aligned with the wall clock whatever the session time zone is.
+    """
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH_NTZ}, `{c}`))")
+
+
+def instant_wall_clock(c: Column) -> Column:
+    """The inverse of ``wall_clock_instant``: a UTC instant as a wall-clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(_EPOCH_NTZ))

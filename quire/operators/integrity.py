@@ -131,7 +131,7 @@ def enums(df: DataFrame, spec: TableSpec) -> DataFrame:
             spec,
             "enum",
             c,
-            F.concat(F.lit(f"{c} not in ({', '.join(values)}): "), F.col(c)),
+            f"{c} outside its domain",
         )
         for c, values in spec.enums.items()
     ).distinct()

@@ -72,7 +72,7 @@ def update_order_status(
     store: TableStore | None = None,
 ) -> DataFrame:
     """Set the status of one client's orders on one date; write and return the orders table."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "update_order_status")
     orders = Tables(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & (F.col("OrderDate") == as_date(on_date))
     updated = update_where(orders, cond, {"Status": F.lit(new_status)})
@@ -83,7 +83,7 @@ def delete_orders_where(
     spark: SparkSession, root: str, client: str = "Veloria Book Distribution", store: TableStore | None = None
 ) -> DataFrame:
     """Delete one client's canceled orders; write and return the remaining orders."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "delete_orders_where")
     orders = Tables(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & relaxed_eq("Status", "Canceled")
     return store.write_and_read("book_orders", delete_where(orders, cond).select(*ORDER_COLUMNS))
@@ -93,7 +93,7 @@ def delete_cascade(
     spark: SparkSession, root: str, before: DateLike = dt.date(2021, 1, 1), store: TableStore | None = None
 ) -> DataFrame:
     """Delete canceled orders dated before ``before`` and their lines; return the remaining lines."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "delete_cascade")
     t = Tables(spark, root)
     doomed = relaxed_eq("Status", "Canceled") & (F.col("OrderDate") < as_date(before))
     deleted = t.book_orders.where(F.coalesce(doomed, F.lit(False))).select("OrderID")
@@ -108,7 +108,7 @@ def delete_restrict(spark: SparkSession, root: str, store: TableStore | None = N
     Bridge rows of deleted books cascade; order lines restrict. Returns each
     book to delete with its blocking line count and whether it is blocked.
     """
-    store = store or default_store(spark)
+    store = store or default_store(spark, "delete_restrict")
     t = Tables(spark, root)
     targets = t.books.where(F.col("PublishYear").isNull())
     verdict = store.write_and_read("book_delete_verdicts", blocking_children(targets, "BookID", t.order_item, "BookID"))
@@ -167,7 +167,7 @@ def merge_changes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def apply_order_changes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Merge the order change feed into the orders; deletes cascade to order lines."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "apply_order_changes")
     t = Tables(spark, root)
     classified = classify_changes(t.order_changes, t.book_orders)
     outcomes = change_outcomes(classified.where(~F.col("ignored")))
@@ -204,38 +204,129 @@ def resolve_line_requests(requests: DataFrame, orders: DataFrame, books: DataFra
     ).withColumn("BookID", F.when(single, F.col("book_id"))).drop("order_id", "book_id", "order_matches", "book_matches")
 
 
-def append_resolved_lines(
-    store: TableStore, resolved: DataFrame, base_lines: DataFrame
+def appended_table(store: TableStore, name: str, base: DataFrame, columns: list[str]) -> DataFrame:
+    """The current version of a table that staged requests are appended to.
+
+    Snapshots of such a table carry the RequestID that added each row (NULL
+    for rows that were not added from a request), so the table and the
+    record of applied requests are committed together in one snapshot.
+    """
+    current = store.read(name) if store.exists(name) else base
+    if "RequestID" not in current.columns:
+        current = current.withColumn("RequestID", F.lit(None).cast("bigint"))
+    return current.select(*columns, "RequestID")
+
+
+def append_requests(
+    store: TableStore, name: str, base: DataFrame, columns: list[str], key: str, accepted: DataFrame
 ) -> DataFrame:
-    """Append matched requests not appended before; quarantine the others.
+    """Append accepted requests that were not appended before, under new keys.
 
-    A ledger of applied RequestIDs makes reruns append nothing twice. New
-    OrderItemIDs continue above the current maximum in arrival order.
-    Returns the new order_item table.
+    New keys continue above the current maximum in arrival order (ReceivedAt,
+    then RequestID). The table and its applied RequestIDs are one snapshot,
+    so a rerun or a replayed batch appends nothing twice, and a failure
+    before the commit leaves the previous snapshot in place.
     """
-    current = store.read("order_item") if store.exists("order_item") else base_lines
-    ledger = store.read("line_requests_applied") if store.exists("line_requests_applied") else None
+    current = appended_table(store, name, base, columns)
+    applied = current.where(F.col("RequestID").isNotNull()).select("RequestID")
+    fresh = accepted.join(applied, "RequestID", "left_anti")
+    numbered = number_requests(fresh, key, next_key(current, key))
+    return store.write_and_read(name, current.unionByName(numbered.select(*columns, "RequestID")))
+
+
+def append_resolved_lines(store: TableStore, resolved: DataFrame, base_lines: DataFrame) -> DataFrame:
+    """Append the matched line requests to order_item; quarantine the others."""
     matched = resolved.where(F.col("outcome") == "matched")
-    if ledger is not None:
-        matched = matched.join(ledger.select("RequestID"), "RequestID", "left_anti")
-    fresh = number_requests(matched, "OrderItemID", next_key(current, "OrderItemID"))
-    fresh = store.write_and_read("line_requests_new", fresh.select("RequestID", *LINE_COLUMNS))
-    lines = insert_rows(current.select(*LINE_COLUMNS), fresh.select(*LINE_COLUMNS))
-    new_ledger = fresh.select("RequestID", "OrderItemID")
-    if ledger is not None:
-        new_ledger = ledger.unionByName(new_ledger)
-    written = store.write_and_read("order_item", lines)
-    store.write("line_requests_applied", new_ledger)
+    written = append_requests(store, "order_item", base_lines, LINE_COLUMNS, "OrderItemID", matched)
     store.write("line_requests_quarantine", resolved.where(F.col("outcome") != "matched"))
     return written
 
 
 def insert_lines_by_lookup(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Resolve staged order lines by client, date and ISBN, and append the matched ones."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "insert_lines_by_lookup")
     t = Tables(spark, root)
     resolved = store.write_and_read(
         "line_requests_outcome", resolve_line_requests(t.line_requests, t.book_orders, t.books)
     )
     append_resolved_lines(store, resolved, t.order_item)
     return resolved.select("RequestID", "outcome", "OrderID", "BookID")
+
+
+# SQL for DuckDB stating what each job returns with its default parameters.
+
+ASSIGN_KEYS_SQL = """
+SELECT RequestID,
+       (SELECT COALESCE(MAX(OrderItemID), 0) FROM order_item) + ROW_NUMBER() OVER (ORDER BY ReceivedAt, RequestID) AS OrderItemID
+FROM line_requests
+"""
+
+UPDATE_ORDER_STATUS_SQL = """
+SELECT OrderID, OrderDate, ClientName,
+       CASE WHEN lower(strip_accents(rtrim(ClientName))) = lower(strip_accents(rtrim('Veloria Book Distribution')))
+             AND OrderDate = DATE '2023-12-10' THEN 'Completed' ELSE Status END AS Status
+FROM book_orders
+"""
+
+DELETE_ORDERS_WHERE_SQL = """
+SELECT OrderID, OrderDate, ClientName, Status FROM book_orders
+WHERE NOT COALESCE(lower(strip_accents(rtrim(ClientName))) = lower(strip_accents(rtrim('Veloria Book Distribution')))
+                   AND lower(strip_accents(rtrim(Status))) = 'canceled', false)
+"""
+
+DELETE_CASCADE_SQL = """
+SELECT * FROM order_item
+WHERE OrderID NOT IN (
+  SELECT OrderID FROM book_orders
+  WHERE lower(strip_accents(rtrim(Status))) = 'canceled' AND OrderDate < DATE '2021-01-01' AND OrderID IS NOT NULL
+) OR OrderID IS NULL
+"""
+
+DELETE_RESTRICT_SQL = """
+SELECT b.BookID, COALESCE(c.n, 0) AS blocking_lines, COALESCE(c.n, 0) > 0 AS blocked
+FROM books b LEFT JOIN (SELECT BookID, COUNT(*) AS n FROM order_item GROUP BY BookID) c ON c.BookID = b.BookID
+WHERE b.PublishYear IS NULL
+"""
+
+APPLY_ORDER_CHANGES_SQL = """
+WITH once AS (SELECT * FROM order_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY ChangeID ORDER BY ReceivedAt) = 1),
+valid AS (
+  SELECT * FROM once
+  WHERE OrderID IN (SELECT OrderID FROM book_orders)
+    AND NOT (ChangeType = 'status' AND NOT COALESCE(NewStatus IN ('New', 'InProgress', 'Completed', 'Canceled'), false))
+),
+deleted AS (SELECT DISTINCT OrderID FROM valid WHERE ChangeType = 'delete'),
+latest AS (
+  SELECT OrderID, NewStatus FROM valid WHERE ChangeType = 'status'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY OrderID ORDER BY ChangedAt DESC, ChangeID DESC) = 1
+)
+SELECT o.OrderID, o.OrderDate, o.ClientName, COALESCE(l.NewStatus, o.Status) AS Status
+FROM book_orders o LEFT JOIN latest l ON l.OrderID = o.OrderID
+WHERE o.OrderID NOT IN (SELECT OrderID FROM deleted)
+"""
+
+INSERT_LINES_BY_LOOKUP_SQL = """
+WITH oc AS (
+  SELECT r.RequestID, COUNT(o.OrderID) AS n, MIN(o.OrderID) AS id
+  FROM line_requests r LEFT JOIN book_orders o
+    ON o.OrderDate = r.OrderDate AND lower(strip_accents(rtrim(o.ClientName))) = lower(strip_accents(rtrim(r.ClientName)))
+  GROUP BY r.RequestID
+),
+bc AS (
+  SELECT r.RequestID, COUNT(b.BookID) AS n, MIN(b.BookID) AS id
+  FROM line_requests r LEFT JOIN books b ON lower(strip_accents(rtrim(b.ISBN))) = lower(strip_accents(rtrim(r.ISBN)))
+  GROUP BY r.RequestID
+),
+j AS (
+  SELECT r.RequestID, oc.n AS on_, oc.id AS oid, bc.n AS bn, bc.id AS bid,
+    CASE WHEN oc.n = 0 OR bc.n = 0 THEN 'unmatched'
+         WHEN oc.n > 1 OR bc.n > 1 THEN 'ambiguous'
+         WHEN r.Quantity < 1 OR r.UnitPrice < 0 THEN 'invalid'
+         ELSE 'matched' END AS outcome
+  FROM line_requests r JOIN oc ON oc.RequestID = r.RequestID JOIN bc ON bc.RequestID = r.RequestID
+)
+SELECT RequestID, outcome,
+       CASE WHEN outcome IN ('matched', 'invalid') THEN oid END AS OrderID,
+       CASE WHEN outcome IN ('matched', 'invalid') THEN bid END AS BookID
+FROM j
+"""

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from quire.functions.contract_rules import first_broken_rule
 from quire.functions.dates import DateLike, as_date
 from quire.functions.text import relaxed
-from quire.operators.changes import insert_rows, update_where
+from quire.operators.changes import update_where
 from quire.operators.lookup import resolve
-from quire.plans.changes import next_key, number_requests
+from quire.plans.changes import append_requests
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import CONTRACTS, Tables
 
@@ -66,26 +66,9 @@ def judge_requests(requests: DataFrame, authors: DataFrame, employees: DataFrame
     )
 
 
-def _current_contracts(store: TableStore, t: Tables) -> DataFrame:
-    return store.read("contracts") if store.exists("contracts") else t.contracts
-
-
 def append_contracts(store: TableStore, t: Tables, accepted: DataFrame) -> DataFrame:
-    """Append accepted requests not appended before, under new ContractIDs.
-
-    A ledger of applied RequestIDs makes a rerun append nothing twice. Keys
-    continue above the current maximum, in arrival order.
-    """
-    current = _current_contracts(store, t)
-    ledger = store.read("contract_requests_applied") if store.exists("contract_requests_applied") else None
-    if ledger is not None:
-        accepted = accepted.join(ledger.select("RequestID"), "RequestID", "left_anti")
-    fresh = number_requests(accepted, "ContractID", next_key(current, "ContractID"))
-    fresh = store.write_and_read("contract_requests_new", fresh.select("RequestID", *CONTRACT_COLUMNS))
-    contracts = store.write_and_read("contracts", insert_rows(current.select(*CONTRACT_COLUMNS), fresh))
-    new_ledger = fresh.select("RequestID", "ContractID")
-    store.write("contract_requests_applied", new_ledger if ledger is None else ledger.unionByName(new_ledger))
-    return contracts
+    """Append accepted requests not appended before, under new ContractIDs above the maximum."""
+    return append_requests(store, "contracts", t.contracts, CONTRACT_COLUMNS, "ContractID", accepted)
 
 
 def guarded_contract_insert(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -94,7 +77,7 @@ def guarded_contract_insert(spark: SparkSession, root: str, store: TableStore |
     Returns one verdict per request; accepted requests are appended to the
     contracts and rejected ones quarantined with their message.
     """
-    store = store or default_store(spark)
+    store = store or default_store(spark, "guarded_contract_insert")
     t = Tables(spark, root)
     verdicts = store.write_and_read("contract_requests_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     append_contracts(store, t, verdicts.where(F.col("accepted")))
@@ -104,7 +87,7 @@ def guarded_contract_insert(spark: SparkSession, root: str, store: TableStore |
 
 def load_batch(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Accept the whole batch of contract requests only if every request is valid."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "load_batch")
     t = Tables(spark, root)
     verdicts = store.write_and_read("contract_batch_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     summary = verdicts.agg(
@@ -131,7 +114,7 @@ def close_employee_contracts(
     No match changes nothing; several matches fail the job before anything
     is written.
     """
-    store = store or default_store(spark)
+    store = store or default_store(spark, "close_employee_contracts")
     t = Tables(spark, root)
     found = t.employees.where(relaxed("Email") == relaxed(F.lit(email))).select("EmployeeID").limit(2).collect()
     if len(found) > 1:
@@ -159,7 +142,7 @@ def guarded_contract_update(
     ``new_end`` may be None to clear the end date. Returns every distinct
     contract after the change with ``changed`` and the rejected rows' message.
     """
-    store = store or default_store(spark)
+    store = store or default_store(spark, "guarded_contract_update")
     c = Tables(spark, root).contracts.distinct()
     ref = as_date(as_of)
     matched = F.coalesce(
@@ -176,3 +159,75 @@ def guarded_contract_update(
     written = store.write_and_read("contracts_update_verdicts", out)
     store.write("contracts", written.select(*CONTRACT_COLUMNS))
     return written
+
+
+# SQL for DuckDB stating what each job returns with its default parameters.
+
+GUARDED_CONTRACT_INSERT_SQL = """
+WITH ac AS (
+  SELECT r.RequestID, COUNT(a.AuthorID) AS n, MIN(a.AuthorID) AS id
+  FROM contract_requests r LEFT JOIN authors a
+    ON a.Email IS NOT NULL AND lower(strip_accents(rtrim(a.Email))) = lower(strip_accents(rtrim(r.AuthorEmail)))
+  GROUP BY r.RequestID
+),
+ec AS (
+  SELECT r.RequestID, COUNT(e.EmployeeID) AS n, MIN(e.EmployeeID) AS id
+  FROM contract_requests r LEFT JOIN employees e
+    ON e.Email IS NOT NULL AND lower(strip_accents(rtrim(e.Email))) = lower(strip_accents(rtrim(r.EmployeeEmail)))
+  GROUP BY r.RequestID
+),
+j AS (
+  SELECT r.*, ac.n AS an, ac.id AS aid, ec.n AS en, ec.id AS eid,
+    CASE
+      WHEN (r.AuthorEmail IS NOT NULL AND ac.n = 0) OR (r.EmployeeEmail IS NOT NULL AND ec.n = 0) THEN 'Unknown owner'
+      WHEN (r.AuthorEmail IS NOT NULL AND ac.n > 1) OR (r.EmployeeEmail IS NOT NULL AND ec.n > 1) THEN 'Ambiguous owner'
+      WHEN (r.AuthorEmail IS NULL) = (r.EmployeeEmail IS NULL) THEN 'Exactly one of AuthorID or EmployeeID must be set'
+      WHEN (r.AuthorEmail IS NOT NULL AND COALESCE(r.ContractType <> 'Author', true))
+        OR (r.EmployeeEmail IS NOT NULL AND COALESCE(r.ContractType <> 'Employee', true))
+        THEN 'ContractType must match owner (Author/Employee)'
+      WHEN r.EndDate < r.StartDate THEN 'EndDate must be >= StartDate'
+    END AS message
+  FROM contract_requests r JOIN ac ON ac.RequestID = r.RequestID JOIN ec ON ec.RequestID = r.RequestID
+)
+SELECT RequestID, CASE WHEN an = 1 THEN aid END AS AuthorID, CASE WHEN en = 1 THEN eid END AS EmployeeID,
+       message IS NULL AS accepted, message
+FROM j
+"""
+
+LOAD_BATCH_SQL = """
+SELECT COUNT(*) AS requests, COUNT(*) FILTER (WHERE NOT accepted) AS rejected,
+       COUNT(*) FILTER (WHERE NOT accepted) = 0 AS batch_accepted
+FROM (""" + GUARDED_CONTRACT_INSERT_SQL + """)
+"""
+
+CLOSE_EMPLOYEE_CONTRACTS_SQL = """
+WITH e AS (
+  SELECT EmployeeID FROM employees
+  WHERE lower(strip_accents(rtrim(Email))) = lower(strip_accents(rtrim('olfen.1@mailbox.test')))
+)
+SELECT ContractID, AuthorID, EmployeeID, ContractType, StartDate,
+       CASE WHEN ContractType = 'Employee' AND EndDate IS NULL AND EmployeeID IN (SELECT EmployeeID FROM e)
+            THEN DATE '2025-12-31' ELSE EndDate END AS EndDate
+FROM contracts
+"""
+
+GUARDED_CONTRACT_UPDATE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM contracts),
+m AS (
+  SELECT c.*,
+    COALESCE(ContractType = 'Employee' AND EndDate IS NULL AND StartDate <= current_date, false) AS matched,
+    CASE
+      WHEN (AuthorID IS NULL) = (EmployeeID IS NULL) THEN 'Exactly one of AuthorID or EmployeeID must be set'
+      WHEN (AuthorID IS NOT NULL AND COALESCE(ContractType <> 'Author', true))
+        OR (EmployeeID IS NOT NULL AND COALESCE(ContractType <> 'Employee', true))
+        THEN 'ContractType must match owner (Author/Employee)'
+      WHEN DATE '2025-12-31' < StartDate THEN 'EndDate must be >= StartDate'
+    END AS broken
+  FROM c
+)
+SELECT ContractID, AuthorID, EmployeeID, ContractType, StartDate,
+       CASE WHEN matched AND broken IS NULL THEN DATE '2025-12-31' ELSE EndDate END AS EndDate,
+       matched AND broken IS NULL AS changed,
+       CASE WHEN matched THEN broken END AS message
+FROM m
+"""

@@ -224,7 +224,7 @@ def load_publisher_tables(spark: SparkSession, root: str, store: TableStore | No
     table snapshots, rejected rows to a quarantine table with their rules.
     Returns rows read, accepted and rejected per table.
     """
-    store = store or default_store(spark)
+    store = store or default_store(spark, "load_publisher_tables")
     raw = Tables(spark, root)
     t = Tables.from_frames(spark, {s.name: raw[s.name].distinct() for s in PUBLISHER_TABLES})
     accepted: dict[str, DataFrame] = {}
@@ -244,3 +244,155 @@ def load_publisher_tables(spark: SparkSession, root: str, store: TableStore | No
             )
         )
     return integrity.union_all(counts)
+
+
+# SQL for DuckDB stating what each check returns.
+
+CHECK_NOT_NULL_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'authors' AS table_name, 'not_null' AS rule, CAST(AuthorID AS VARCHAR) AS row_key, 'Name' AS column_name, 'Name must not be NULL' AS message FROM authors WHERE Name IS NULL
+  UNION ALL SELECT 'employees', 'not_null', CAST(EmployeeID AS VARCHAR), 'Name', 'Name must not be NULL' FROM employees WHERE Name IS NULL
+  UNION ALL SELECT 'employees', 'not_null', CAST(EmployeeID AS VARCHAR), 'Role', 'Role must not be NULL' FROM employees WHERE Role IS NULL
+  UNION ALL SELECT 'books', 'not_null', CAST(BookID AS VARCHAR), 'Title', 'Title must not be NULL' FROM books WHERE Title IS NULL
+  UNION ALL SELECT 'books', 'not_null', CAST(BookID AS VARCHAR), 'ISBN', 'ISBN must not be NULL' FROM books WHERE ISBN IS NULL
+  UNION ALL SELECT 'book_orders', 'not_null', CAST(OrderID AS VARCHAR), 'OrderDate', 'OrderDate must not be NULL' FROM book_orders WHERE OrderDate IS NULL
+  UNION ALL SELECT 'book_orders', 'not_null', CAST(OrderID AS VARCHAR), 'ClientName', 'ClientName must not be NULL' FROM book_orders WHERE ClientName IS NULL
+  UNION ALL SELECT 'book_orders', 'not_null', CAST(OrderID AS VARCHAR), 'Status', 'Status must not be NULL' FROM book_orders WHERE Status IS NULL
+  UNION ALL SELECT 'contracts', 'not_null', CAST(ContractID AS VARCHAR), 'ContractType', 'ContractType must not be NULL' FROM contracts WHERE ContractType IS NULL
+  UNION ALL SELECT 'contracts', 'not_null', CAST(ContractID AS VARCHAR), 'StartDate', 'StartDate must not be NULL' FROM contracts WHERE StartDate IS NULL
+  UNION ALL SELECT 'author_book', 'not_null', COALESCE(CAST(AuthorID AS VARCHAR), '') || '|' || COALESCE(CAST(BookID AS VARCHAR), ''), 'AuthorID', 'AuthorID must not be NULL' FROM author_book WHERE AuthorID IS NULL
+  UNION ALL SELECT 'author_book', 'not_null', COALESCE(CAST(AuthorID AS VARCHAR), '') || '|' || COALESCE(CAST(BookID AS VARCHAR), ''), 'BookID', 'BookID must not be NULL' FROM author_book WHERE BookID IS NULL
+  UNION ALL SELECT 'employee_book', 'not_null', COALESCE(CAST(EmployeeID AS VARCHAR), '') || '|' || COALESCE(CAST(BookID AS VARCHAR), ''), 'EmployeeID', 'EmployeeID must not be NULL' FROM employee_book WHERE EmployeeID IS NULL
+  UNION ALL SELECT 'employee_book', 'not_null', COALESCE(CAST(EmployeeID AS VARCHAR), '') || '|' || COALESCE(CAST(BookID AS VARCHAR), ''), 'BookID', 'BookID must not be NULL' FROM employee_book WHERE BookID IS NULL
+  UNION ALL SELECT 'employee_book', 'not_null', COALESCE(CAST(EmployeeID AS VARCHAR), '') || '|' || COALESCE(CAST(BookID AS VARCHAR), ''), 'Task', 'Task must not be NULL' FROM employee_book WHERE Task IS NULL
+  UNION ALL SELECT 'order_item', 'not_null', CAST(OrderItemID AS VARCHAR), 'OrderID', 'OrderID must not be NULL' FROM order_item WHERE OrderID IS NULL
+  UNION ALL SELECT 'order_item', 'not_null', CAST(OrderItemID AS VARCHAR), 'BookID', 'BookID must not be NULL' FROM order_item WHERE BookID IS NULL
+  UNION ALL SELECT 'order_item', 'not_null', CAST(OrderItemID AS VARCHAR), 'Quantity', 'Quantity must not be NULL' FROM order_item WHERE Quantity IS NULL
+  UNION ALL SELECT 'order_item', 'not_null', CAST(OrderItemID AS VARCHAR), 'UnitPrice', 'UnitPrice must not be NULL' FROM order_item WHERE UnitPrice IS NULL
+)
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'authors' AS table_name, 'primary_key' AS rule, CAST(AuthorID AS VARCHAR) AS row_key, 'AuthorID' AS column_name, 'primary key held by ' || COUNT(*) || ' rows' AS message FROM authors WHERE AuthorID IS NOT NULL GROUP BY AuthorID HAVING COUNT(*) > 1
+UNION ALL SELECT 'employees', 'primary_key', CAST(EmployeeID AS VARCHAR), 'EmployeeID', 'primary key held by ' || COUNT(*) || ' rows' FROM employees WHERE EmployeeID IS NOT NULL GROUP BY EmployeeID HAVING COUNT(*) > 1
+UNION ALL SELECT 'books', 'primary_key', CAST(BookID AS VARCHAR), 'BookID', 'primary key held by ' || COUNT(*) || ' rows' FROM books WHERE BookID IS NOT NULL GROUP BY BookID HAVING COUNT(*) > 1
+UNION ALL SELECT 'book_orders', 'primary_key', CAST(OrderID AS VARCHAR), 'OrderID', 'primary key held by ' || COUNT(*) || ' rows' FROM book_orders WHERE OrderID IS NOT NULL GROUP BY OrderID HAVING COUNT(*) > 1
+UNION ALL SELECT 'contracts', 'primary_key', CAST(ContractID AS VARCHAR), 'ContractID', 'primary key held by ' || COUNT(*) || ' rows' FROM contracts WHERE ContractID IS NOT NULL GROUP BY ContractID HAVING COUNT(*) > 1
+UNION ALL SELECT 'author_book', 'primary_key', AuthorID || '|' || BookID, 'AuthorID|BookID', 'primary key held by ' || COUNT(*) || ' rows' FROM author_book WHERE AuthorID IS NOT NULL AND BookID IS NOT NULL GROUP BY AuthorID, BookID HAVING COUNT(*) > 1
+UNION ALL SELECT 'employee_book', 'primary_key', EmployeeID || '|' || BookID, 'EmployeeID|BookID', 'primary key held by ' || COUNT(*) || ' rows' FROM employee_book WHERE EmployeeID IS NOT NULL AND BookID IS NOT NULL GROUP BY EmployeeID, BookID HAVING COUNT(*) > 1
+UNION ALL SELECT 'order_item', 'primary_key', CAST(OrderItemID AS VARCHAR), 'OrderItemID', 'primary key held by ' || COUNT(*) || ' rows' FROM order_item WHERE OrderItemID IS NOT NULL GROUP BY OrderItemID HAVING COUNT(*) > 1
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH a AS (SELECT AuthorID AS k, lower(strip_accents(rtrim(Email))) AS v FROM authors WHERE Email IS NOT NULL),
+e AS (SELECT EmployeeID AS k, lower(strip_accents(rtrim(Email))) AS v FROM employees WHERE Email IS NOT NULL),
+b AS (SELECT BookID AS k, lower(strip_accents(rtrim(ISBN))) AS v FROM books WHERE ISBN IS NOT NULL)
+SELECT DISTINCT * FROM (
+  SELECT 'authors' AS table_name, 'unique' AS rule, CAST(k AS VARCHAR) AS row_key, 'Email' AS column_name, 'Email clashes with another row''s value' AS message
+  FROM a WHERE v IN (SELECT v FROM a GROUP BY v HAVING COUNT(DISTINCT k) > 1)
+  UNION ALL SELECT 'employees', 'unique', CAST(k AS VARCHAR), 'Email', 'Email clashes with another row''s value'
+  FROM e WHERE v IN (SELECT v FROM e GROUP BY v HAVING COUNT(DISTINCT k) > 1)
+  UNION ALL SELECT 'books', 'unique', CAST(k AS VARCHAR), 'ISBN', 'ISBN clashes with another row''s value'
+  FROM b WHERE v IN (SELECT v FROM b GROUP BY v HAVING COUNT(DISTINCT k) > 1)
+)
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'contracts' AS table_name, 'foreign_key' AS rule, CAST(ContractID AS VARCHAR) AS row_key, 'AuthorID' AS column_name, 'AuthorID refers to no authors row' AS message
+  FROM contracts WHERE AuthorID IS NOT NULL AND AuthorID NOT IN (SELECT AuthorID FROM authors WHERE AuthorID IS NOT NULL)
+  UNION ALL SELECT 'contracts', 'foreign_key', CAST(ContractID AS VARCHAR), 'EmployeeID', 'EmployeeID refers to no employees row'
+  FROM contracts WHERE EmployeeID IS NOT NULL AND EmployeeID NOT IN (SELECT EmployeeID FROM employees WHERE EmployeeID IS NOT NULL)
+  UNION ALL SELECT 'author_book', 'foreign_key', AuthorID || '|' || BookID, 'AuthorID', 'AuthorID refers to no authors row'
+  FROM author_book WHERE AuthorID IS NOT NULL AND AuthorID NOT IN (SELECT AuthorID FROM authors WHERE AuthorID IS NOT NULL)
+  UNION ALL SELECT 'author_book', 'foreign_key', AuthorID || '|' || BookID, 'BookID', 'BookID refers to no books row'
+  FROM author_book WHERE BookID IS NOT NULL AND BookID NOT IN (SELECT BookID FROM books WHERE BookID IS NOT NULL)
+  UNION ALL SELECT 'employee_book', 'foreign_key', EmployeeID || '|' || BookID, 'EmployeeID', 'EmployeeID refers to no employees row'
+  FROM employee_book WHERE EmployeeID IS NOT NULL AND EmployeeID NOT IN (SELECT EmployeeID FROM employees WHERE EmployeeID IS NOT NULL)
+  UNION ALL SELECT 'employee_book', 'foreign_key', EmployeeID || '|' || BookID, 'BookID', 'BookID refers to no books row'
+  FROM employee_book WHERE BookID IS NOT NULL AND BookID NOT IN (SELECT BookID FROM books WHERE BookID IS NOT NULL)
+  UNION ALL SELECT 'order_item', 'foreign_key', CAST(OrderItemID AS VARCHAR), 'OrderID', 'OrderID refers to no book_orders row'
+  FROM order_item WHERE OrderID IS NOT NULL AND OrderID NOT IN (SELECT OrderID FROM book_orders WHERE OrderID IS NOT NULL)
+  UNION ALL SELECT 'order_item', 'foreign_key', CAST(OrderItemID AS VARCHAR), 'BookID', 'BookID refers to no books row'
+  FROM order_item WHERE BookID IS NOT NULL AND BookID NOT IN (SELECT BookID FROM books WHERE BookID IS NOT NULL)
+)
+"""
+
+CHECK_PREDICATE_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'order_item' AS table_name, 'check' AS rule, CAST(OrderItemID AS VARCHAR) AS row_key, 'Quantity' AS column_name, 'Quantity fails its check' AS message FROM order_item WHERE Quantity < 1
+  UNION ALL SELECT 'order_item', 'check', CAST(OrderItemID AS VARCHAR), 'UnitPrice', 'UnitPrice fails its check' FROM order_item WHERE UnitPrice < 0
+)
+"""
+
+CHECK_ENUM_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'employees' AS table_name, 'enum' AS rule, CAST(EmployeeID AS VARCHAR) AS row_key, 'Role' AS column_name, 'Role outside its domain' AS message
+  FROM employees WHERE Role NOT IN ('Editor', 'Proofreader', 'Translator', 'Designer')
+  UNION ALL SELECT 'book_orders', 'enum', CAST(OrderID AS VARCHAR), 'Status', 'Status outside its domain'
+  FROM book_orders WHERE Status NOT IN ('New', 'InProgress', 'Completed', 'Canceled')
+  UNION ALL SELECT 'contracts', 'enum', CAST(ContractID AS VARCHAR), 'ContractType', 'ContractType outside its domain'
+  FROM contracts WHERE ContractType NOT IN ('Author', 'Employee')
+  UNION ALL SELECT 'employee_book', 'enum', EmployeeID || '|' || BookID, 'Task', 'Task outside its domain'
+  FROM employee_book WHERE Task NOT IN ('Edit', 'Proofread', 'Translate', 'Design')
+)
+"""
+
+CHECK_TYPE_DOMAIN_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'authors' AS table_name, 'domain' AS rule, CAST(AuthorID AS VARCHAR) AS row_key, 'Name' AS column_name, 'Name longer than 200 characters' AS message FROM authors WHERE length(Name) > 200
+  UNION ALL SELECT 'authors', 'domain', CAST(AuthorID AS VARCHAR), 'Email', 'Email longer than 255 characters' FROM authors WHERE length(Email) > 255
+  UNION ALL SELECT 'authors', 'domain', CAST(AuthorID AS VARCHAR), 'Phone', 'Phone longer than 50 characters' FROM authors WHERE length(Phone) > 50
+  UNION ALL SELECT 'authors', 'domain', CAST(AuthorID AS VARCHAR), 'Country', 'Country longer than 100 characters' FROM authors WHERE length(Country) > 100
+  UNION ALL SELECT 'employees', 'domain', CAST(EmployeeID AS VARCHAR), 'Name', 'Name longer than 200 characters' FROM employees WHERE length(Name) > 200
+  UNION ALL SELECT 'employees', 'domain', CAST(EmployeeID AS VARCHAR), 'Email', 'Email longer than 255 characters' FROM employees WHERE length(Email) > 255
+  UNION ALL SELECT 'books', 'domain', CAST(BookID AS VARCHAR), 'Title', 'Title longer than 300 characters' FROM books WHERE length(Title) > 300
+  UNION ALL SELECT 'books', 'domain', CAST(BookID AS VARCHAR), 'Genre', 'Genre longer than 100 characters' FROM books WHERE length(Genre) > 100
+  UNION ALL SELECT 'books', 'domain', CAST(BookID AS VARCHAR), 'ISBN', 'ISBN longer than 32 characters' FROM books WHERE length(ISBN) > 32
+  UNION ALL SELECT 'book_orders', 'domain', CAST(OrderID AS VARCHAR), 'ClientName', 'ClientName longer than 200 characters' FROM book_orders WHERE length(ClientName) > 200
+  UNION ALL SELECT 'books', 'domain', CAST(BookID AS VARCHAR), 'PublishYear', 'PublishYear outside 0 or 1901..2155' FROM books
+  WHERE PublishYear IS NOT NULL AND PublishYear <> 0 AND PublishYear NOT BETWEEN 1901 AND 2155
+)
+"""
+
+CHECK_SINGLE_OWNER_SQL = """
+SELECT DISTINCT 'contracts' AS table_name, 'single_owner' AS rule, CAST(ContractID AS VARCHAR) AS row_key,
+       'AuthorID|EmployeeID' AS column_name, 'Exactly one of AuthorID or EmployeeID must be set' AS message
+FROM contracts WHERE (AuthorID IS NULL) = (EmployeeID IS NULL)
+"""
+
+CHECK_OWNER_TYPE_SQL = """
+SELECT DISTINCT 'contracts' AS table_name, 'owner_type' AS rule, CAST(ContractID AS VARCHAR) AS row_key,
+       'ContractType' AS column_name, 'ContractType must match owner (Author/Employee)' AS message
+FROM contracts
+WHERE (AuthorID IS NOT NULL AND COALESCE(ContractType <> 'Author', true))
+   OR (EmployeeID IS NOT NULL AND COALESCE(ContractType <> 'Employee', true))
+"""
+
+CHECK_DATE_ORDER_SQL = """
+SELECT DISTINCT 'contracts' AS table_name, 'date_order' AS rule, CAST(ContractID AS VARCHAR) AS row_key,
+       'EndDate' AS column_name, 'EndDate must be >= StartDate' AS message
+FROM contracts WHERE EndDate IS NOT NULL AND EndDate < StartDate
+"""
+
+CHECK_BOOK_HAS_AUTHOR_SQL = """
+SELECT BookID, Title FROM books b WHERE NOT EXISTS (SELECT 1 FROM author_book ab WHERE ab.BookID = b.BookID)
+"""
+
+CHECK_ORDER_HAS_ITEMS_SQL = """
+SELECT OrderID, OrderDate, ClientName FROM book_orders o
+WHERE Status = 'Completed' AND NOT EXISTS (SELECT 1 FROM order_item oi WHERE oi.OrderID = o.OrderID)
+"""
+
+DATA_QUALITY_SUMMARY_SQL = (
+    "SELECT table_name, rule, COUNT(*) AS violations FROM ("
+    + " UNION ALL ".join(
+        f"SELECT table_name, rule FROM ({q})"
+        for q in (
+            CHECK_NOT_NULL_SQL, CHECK_PRIMARY_KEY_SQL, CHECK_UNIQUE_SQL, CHECK_FOREIGN_KEY_SQL,
+            CHECK_PREDICATE_SQL, CHECK_ENUM_SQL, CHECK_TYPE_DOMAIN_SQL, CHECK_SINGLE_OWNER_SQL,
+            CHECK_OWNER_TYPE_SQL, CHECK_DATE_ORDER_SQL,
+        )
+    )
+    + ") GROUP BY table_name, rule"
+)

@@ -587,3 +587,312 @@ def contract_start_parts(spark: SparkSession, root: str) -> DataFrame:
     return c.select(
         "ContractID", F.year("StartDate").cast("int").alias("YearStart"), F.month("StartDate").cast("int").alias("MonthStart")
     )
+
+
+# SQL for DuckDB stating what each report returns, over the exported tables
+# registered as views under their names. The loose comparison is stated as
+# lower(strip_accents(rtrim(x))); binary MIN picks a group's spelling.
+
+TABLE_COUNTS_SQL = """
+SELECT 'authors' AS Tbl, COUNT(*) AS Cnt FROM authors
+UNION ALL SELECT 'employees', COUNT(*) FROM employees
+UNION ALL SELECT 'books', COUNT(*) FROM books
+UNION ALL SELECT 'book_orders', COUNT(*) FROM book_orders
+UNION ALL SELECT 'contracts', COUNT(*) FROM contracts
+UNION ALL SELECT 'author_book', COUNT(*) FROM author_book
+UNION ALL SELECT 'employee_book', COUNT(*) FROM employee_book
+UNION ALL SELECT 'order_item', COUNT(*) FROM order_item
+"""
+
+AUTHORS_IN_COUNTRY_SQL = """
+SELECT AuthorID, Name, Country FROM authors
+WHERE lower(strip_accents(rtrim(Country))) = lower(strip_accents(rtrim('Ukraine')))
+"""
+
+BOOKS_BY_YEAR_SQL = "SELECT BookID, Title, Genre, PublishYear FROM books"
+
+AUTHOR_BOOKS_SQL = """
+SELECT p.AuthorID, a.Name AS Author, p.BookID, b.Title AS Book
+FROM (SELECT DISTINCT AuthorID, BookID FROM author_book) p
+JOIN authors a ON a.AuthorID = p.AuthorID JOIN books b ON b.BookID = p.BookID
+"""
+
+BOOKS_IN_GENRE_SQL = """
+SELECT BookID, Title, Genre, PublishYear FROM books
+WHERE lower(strip_accents(rtrim(Genre))) = lower(strip_accents(rtrim('Mystery')))
+"""
+
+GENRE_BOOK_COUNTS_SQL = """
+SELECT MIN(Genre) AS Genre, COUNT(*) AS BooksCount FROM books
+GROUP BY lower(strip_accents(rtrim(Genre)))
+"""
+
+EMPLOYEE_DIRECTORY_SQL = "SELECT EmployeeID, Name, Role, Email FROM employees"
+AUTHOR_DIRECTORY_SQL = "SELECT AuthorID, Name, Email, Country FROM authors"
+BOOK_CATALOG_SQL = "SELECT BookID, Title, Genre, ISBN, PublishYear FROM books"
+
+AUTHOR_CONTACTS_SQL = """
+SELECT AuthorID, Name, Email FROM authors
+WHERE lower(strip_accents(rtrim(Country))) = lower(strip_accents(rtrim('Ukraine')))
+"""
+
+LEAD_AUTHORS_SQL = """
+SELECT p.BookID, b.Title, p.AuthorID, a.Name AS Author
+FROM (SELECT DISTINCT AuthorID, BookID FROM author_book WHERE AuthorOrder = 1) p
+JOIN books b ON b.BookID = p.BookID JOIN authors a ON a.AuthorID = p.AuthorID
+"""
+
+EMPLOYEE_ASSIGNMENTS_SQL = """
+SELECT r.EmployeeID, e.Name AS Employee, r.BookID, b.Title AS Book, r.Task
+FROM (SELECT DISTINCT * FROM employee_book) r
+JOIN employees e ON e.EmployeeID = r.EmployeeID JOIN books b ON b.BookID = r.BookID
+"""
+
+ORDER_LINES_SQL = """
+SELECT l.OrderItemID, l.OrderID, o.OrderDate, o.ClientName, b.Title, l.Quantity, l.UnitPrice,
+       l.Quantity * l.UnitPrice AS LineTotal
+FROM (SELECT DISTINCT * FROM order_item) l
+JOIN book_orders o ON o.OrderID = l.OrderID JOIN books b ON b.BookID = l.BookID
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT o.OrderID, o.OrderDate, o.ClientName, t.OrderTotal
+FROM (SELECT OrderID, SUM(Quantity * UnitPrice) AS OrderTotal FROM (SELECT DISTINCT * FROM order_item) GROUP BY OrderID) t
+JOIN book_orders o ON o.OrderID = t.OrderID
+"""
+
+ORDER_REVENUE_ROUNDED_SQL = """
+SELECT OrderID, ROUND(SUM(Quantity * UnitPrice), 2) AS TotalRevenue
+FROM (SELECT DISTINCT * FROM order_item) GROUP BY OrderID
+"""
+
+ORDERS_IN_PERIOD_SQL = """
+SELECT OrderID, OrderDate, ClientName, Status FROM book_orders
+WHERE OrderDate BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'
+  AND lower(strip_accents(rtrim(Status))) IN ('new', 'completed')
+"""
+
+CLIENT_ORDER_COUNTS_SQL = """
+SELECT MIN(ClientName) AS ClientName, COUNT(*) AS OrderCount FROM book_orders
+GROUP BY lower(strip_accents(rtrim(ClientName)))
+"""
+
+AGED_ORDERS_SQL = """
+SELECT OrderID, OrderDate, CAST(current_date - OrderDate AS INTEGER) AS DaysAgo FROM book_orders
+WHERE current_date - OrderDate > 100
+"""
+
+ODD_QUANTITIES_SQL = """
+SELECT OrderItemID, Quantity, CAST(Quantity % 2 AS INTEGER) AS IsOdd FROM (SELECT DISTINCT * FROM order_item)
+"""
+
+AVERAGE_UNIT_PRICE_SQL = """
+SELECT CAST(ROUND(SUM(UnitPrice) / COUNT(UnitPrice), 2) AS DECIMAL(14,2)) AS AvgBookPrice
+FROM (SELECT DISTINCT * FROM order_item)
+"""
+
+_BOOK_TOTALS_SQL = """
+  SELECT BookID, SUM(Quantity) AS Units, SUM(Quantity * UnitPrice) AS Revenue
+  FROM (SELECT DISTINCT * FROM order_item) GROUP BY BookID
+"""
+
+TITLES_OVER_REVENUE_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """)
+SELECT MIN(b.Title) AS Title, SUM(t.Revenue) AS Revenue
+FROM t JOIN books b ON b.BookID = t.BookID
+GROUP BY lower(strip_accents(rtrim(b.Title)))
+HAVING SUM(t.Revenue) > 1000
+"""
+
+ORDERED_BOOKS_SQL = """
+SELECT BookID, Title FROM books WHERE BookID IN (SELECT BookID FROM order_item)
+"""
+
+AUTHORS_WITH_SALES_SQL = """
+SELECT AuthorID, Name FROM authors a
+WHERE EXISTS (SELECT 1 FROM author_book ab JOIN order_item oi ON oi.BookID = ab.BookID WHERE ab.AuthorID = a.AuthorID)
+"""
+
+AUTHORS_WITHOUT_SALES_SQL = """
+SELECT AuthorID, Name FROM authors a
+WHERE NOT EXISTS (SELECT 1 FROM author_book ab JOIN order_item oi ON oi.BookID = ab.BookID WHERE ab.AuthorID = a.AuthorID)
+"""
+
+GENRE_RANK_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+g AS (
+  SELECT MIN(b.Title) AS Title, MIN(b.Genre) AS Genre, lower(strip_accents(rtrim(b.Genre))) AS gk,
+         SUM(t.Revenue) AS Revenue
+  FROM t JOIN books b ON b.BookID = t.BookID
+  GROUP BY lower(strip_accents(rtrim(b.Title))), lower(strip_accents(rtrim(b.Genre)))
+)
+SELECT Title, Genre, Revenue,
+       CAST(RANK() OVER (PARTITION BY gk ORDER BY Revenue DESC NULLS LAST) AS INTEGER) AS GenreRank
+FROM g
+"""
+
+GENRE_DENSE_RANK_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """)
+SELECT b.BookID, b.Title, b.Genre, t.Revenue,
+       CAST(DENSE_RANK() OVER (PARTITION BY lower(strip_accents(rtrim(b.Genre))) ORDER BY t.Revenue DESC NULLS LAST) AS INTEGER) AS GenreRank
+FROM t JOIN books b ON b.BookID = t.BookID
+"""
+
+AUTHOR_BOOK_COUNTS_SQL = """
+SELECT a.AuthorID, a.Name, c.BooksCount
+FROM (SELECT AuthorID, COUNT(*) AS BooksCount FROM (SELECT DISTINCT * FROM author_book) GROUP BY AuthorID) c
+JOIN authors a ON a.AuthorID = c.AuthorID
+"""
+
+BOOK_SALES_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """)
+SELECT b.BookID, b.Title, t.Units AS QtySold, t.Revenue FROM t JOIN books b ON b.BookID = t.BookID
+"""
+
+BOOKS_ABOVE_AVG_BOOK_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+s AS (SELECT b.BookID, b.Title, t.Revenue FROM t JOIN books b ON b.BookID = t.BookID),
+m AS (SELECT SUM(Revenue) AS total, COUNT(Revenue) AS n FROM s)
+SELECT s.BookID, s.Title, s.Revenue FROM s, m WHERE s.Revenue * m.n > m.total
+"""
+
+TITLES_ABOVE_AVG_LINE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+m AS (SELECT SUM(Quantity * UnitPrice) AS total, COUNT(Quantity * UnitPrice) AS n FROM l),
+g AS (
+  SELECT MIN(b.Title) AS Title, SUM(l.Quantity * l.UnitPrice) AS Revenue
+  FROM l JOIN books b ON b.BookID = l.BookID
+  GROUP BY lower(strip_accents(rtrim(b.Title)))
+)
+SELECT g.Title, g.Revenue FROM g, m WHERE g.Revenue * m.n > m.total
+"""
+
+TOP_AUTHORS_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+c AS (
+  SELECT p.AuthorID, SUM(t.Revenue) AS TotalRevenue
+  FROM (SELECT DISTINCT AuthorID, BookID FROM author_book) p JOIN t ON t.BookID = p.BookID
+  GROUP BY p.AuthorID
+)
+SELECT a.AuthorID, a.Name, c.TotalRevenue FROM c JOIN authors a ON a.AuthorID = c.AuthorID
+ORDER BY c.TotalRevenue DESC NULLS LAST, a.AuthorID LIMIT 1
+"""
+
+TOP_GENRES_BY_UNITS_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+g AS (
+  SELECT MIN(b.Genre) AS Genre, SUM(t.Units) AS TotalSold
+  FROM t JOIN books b ON b.BookID = t.BookID
+  GROUP BY lower(strip_accents(rtrim(b.Genre)))
+)
+SELECT Genre, TotalSold FROM g ORDER BY TotalSold DESC NULLS LAST, Genre ASC NULLS FIRST LIMIT 5
+"""
+
+BOOK_SALES_VIEW_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """)
+SELECT b.BookID, b.Title, t.Revenue FROM books b LEFT JOIN t ON t.BookID = b.BookID
+"""
+
+BOOK_ERAS_SQL = """
+SELECT BookID, Title, PublishYear,
+       CASE WHEN PublishYear >= 2025 THEN 'Нові видання'
+            WHEN PublishYear BETWEEN 2020 AND 2024 THEN 'Сучасні'
+            ELSE 'Архів' END AS Category
+FROM books
+"""
+
+TITLE_LENGTHS_SQL = "SELECT BookID, Title, CAST(strlen(Title) AS INTEGER) AS TitleLength FROM books"
+
+TOP_BOOKS_PER_GENRE_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+r AS (
+  SELECT b.BookID, b.Title, b.Genre, t.Revenue,
+         ROW_NUMBER() OVER (PARTITION BY lower(strip_accents(rtrim(b.Genre))) ORDER BY t.Revenue DESC NULLS LAST, b.BookID) AS position
+  FROM t JOIN books b ON b.BookID = t.BookID
+)
+SELECT BookID, Title, Genre, Revenue, CAST(position AS INTEGER) AS position FROM r WHERE position <= 3
+"""
+
+AUTHOR_NAMES_UPPER_SQL = "SELECT AuthorID, upper(Name) AS AuthorNameUpper FROM authors"
+
+EMPLOYEE_SIGNATURES_SQL = "SELECT EmployeeID, Name || ' <' || Email || '>' AS Signature FROM employees"
+
+EMPLOYEES_IN_DOMAIN_SQL = """
+SELECT EmployeeID, Name, Email FROM employees
+WHERE contains(lower(strip_accents(Email)), lower(strip_accents('inkwell.example')))
+"""
+
+AUTHOR_PHONES_SQL = "SELECT AuthorID, Name, COALESCE(Phone, '— не вказано —') AS PhoneDisplay FROM authors"
+
+EMPLOYEE_EMAIL_CHECK_SQL = """
+SELECT EmployeeID, Name, Email,
+       CASE WHEN COALESCE(contains(Email, '@'), false) THEN 'Valid email' ELSE 'Invalid email' END AS CheckEmail
+FROM employees
+"""
+
+AUTHOR_SALES_SUMMARY_SQL = """
+WITH t AS (""" + _BOOK_TOTALS_SQL + """),
+c AS (
+  SELECT p.AuthorID, COUNT(*) AS books, SUM(t.Units) AS units, SUM(t.Revenue) AS revenue
+  FROM (SELECT DISTINCT AuthorID, BookID FROM author_book) p LEFT JOIN t ON t.BookID = p.BookID
+  GROUP BY p.AuthorID
+)
+SELECT a.AuthorID, a.Name, COALESCE(c.books, 0) AS books, COALESCE(c.units, 0) AS units,
+       COALESCE(c.revenue, 0) AS revenue
+FROM authors a LEFT JOIN c ON c.AuthorID = a.AuthorID
+"""
+
+EMPLOYEE_WORKLOAD_SQL = """
+WITH b AS (
+  SELECT EmployeeID, COUNT(DISTINCT BookID) AS books, COUNT(DISTINCT (BookID, Task)) AS tasks
+  FROM employee_book GROUP BY EmployeeID
+),
+c AS (
+  SELECT EmployeeID, COUNT(*) AS active_contracts FROM contracts
+  WHERE ContractType = 'Employee' AND StartDate <= current_date AND (EndDate IS NULL OR EndDate >= current_date)
+  GROUP BY EmployeeID
+)
+SELECT e.EmployeeID, e.Name, e.Role, COALESCE(b.books, 0) AS books, COALESCE(b.tasks, 0) AS tasks,
+       COALESCE(c.active_contracts, 0) AS active_contracts
+FROM employees e LEFT JOIN b ON b.EmployeeID = e.EmployeeID LEFT JOIN c ON c.EmployeeID = e.EmployeeID
+"""
+
+CLIENT_ORDER_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+per_order AS (
+  SELECT OrderID, COUNT(*) AS n, SUM(Quantity) AS units, SUM(Quantity * UnitPrice) AS revenue FROM l GROUP BY OrderID
+)
+SELECT MIN(o.ClientName) AS ClientName, COUNT(*) AS orders, COALESCE(SUM(p.n), 0) AS lines,
+       COALESCE(SUM(p.units), 0) AS units, COALESCE(SUM(p.revenue), 0) AS revenue,
+       MIN(o.OrderDate) AS first_order, MAX(o.OrderDate) AS last_order
+FROM book_orders o LEFT JOIN per_order p ON p.OrderID = o.OrderID
+GROUP BY lower(strip_accents(rtrim(o.ClientName)))
+"""
+
+CLIENT_NAME_VARIANTS_SQL = """
+SELECT MIN(ClientName) AS ClientName, COUNT(DISTINCT ClientName) AS spellings, COUNT(*) AS orders
+FROM book_orders GROUP BY lower(strip_accents(rtrim(ClientName)))
+HAVING COUNT(DISTINCT ClientName) >= 2
+"""
+
+CONTRACT_REGISTER_SQL = """
+SELECT c.ContractID, a.Name AS Author, e.Name AS Employee, c.ContractType, c.StartDate, c.EndDate
+FROM contracts c LEFT JOIN authors a ON a.AuthorID = c.AuthorID LEFT JOIN employees e ON e.EmployeeID = c.EmployeeID
+"""
+
+ACTIVE_CONTRACTS_SQL = """
+SELECT c.ContractID, c.ContractType, a.Name AS Author, e.Name AS Employee, c.StartDate, c.EndDate
+FROM contracts c LEFT JOIN authors a ON a.AuthorID = c.AuthorID LEFT JOIN employees e ON e.EmployeeID = c.EmployeeID
+WHERE c.EndDate IS NULL OR c.EndDate >= current_date
+"""
+
+CONTRACTS_BY_START_SQL = "SELECT ContractID, ContractType, StartDate, EndDate FROM contracts"
+
+CONTRACT_STATUS_SQL = """
+SELECT ContractID, CASE WHEN EndDate IS NULL THEN 'Active' ELSE 'Closed' END AS ContractStatus FROM contracts
+"""
+
+CONTRACT_START_PARTS_SQL = """
+SELECT ContractID, CAST(year(StartDate) AS INTEGER) AS YearStart, CAST(month(StartDate) AS INTEGER) AS MonthStart
+FROM contracts
+"""

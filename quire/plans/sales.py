@@ -80,7 +80,7 @@ def filtered_fact(t: Tables, date_from: DateLike = None, date_to: DateLike = Non
 
 def build_sales_fact(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Write the sales fact as a table snapshot and return the written rows."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "build_sales_fact")
     return store.write_and_read("sales_fact", sales_fact_frame(Tables(spark, root)))
 
 
@@ -383,3 +383,116 @@ SELECT Title, Revenue,
          / NULLIF(CAST(SUM(Revenue) OVER () AS DOUBLE), 0) AS CumulativePercent
 FROM titles
 """
+
+
+# SQL for DuckDB stating what each unfiltered report returns, over the
+# exported tables registered as views under their names.
+
+SALES_FACT_SQL = """
+SELECT l.OrderItemID, l.OrderID, l.BookID, l.Quantity, l.UnitPrice,
+       o.OrderDate, o.ClientName, o.Status, b.Title, b.Genre, b.ISBN, b.PublishYear,
+       l.Quantity * l.UnitPrice AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l
+LEFT JOIN book_orders o ON l.OrderID = o.OrderID
+LEFT JOIN books b ON l.BookID = b.BookID
+"""
+
+REVENUE_BY_TITLE_SQL = """
+SELECT b.Title, COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l JOIN books b ON l.BookID = b.BookID
+GROUP BY b.Title
+"""
+
+REVENUE_BY_DATE_SQL = """
+SELECT o.OrderDate, COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l JOIN book_orders o ON l.OrderID = o.OrderID
+WHERE o.OrderDate IS NOT NULL
+GROUP BY o.OrderDate
+"""
+
+REVENUE_BY_MONTH_SQL = """
+SELECT strftime(o.OrderDate, '%Y-%m') AS YearMonth, COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l JOIN book_orders o ON l.OrderID = o.OrderID
+WHERE o.OrderDate IS NOT NULL
+GROUP BY 1
+"""
+
+REVENUE_BY_GENRE_SQL = """
+SELECT b.Genre, COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l JOIN books b ON l.BookID = b.BookID
+WHERE b.Genre IS NOT NULL
+GROUP BY b.Genre
+"""
+
+SALES_KPIS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+t AS (
+  SELECT COUNT(DISTINCT OrderID) AS n, COALESCE(SUM(Quantity), 0) AS units,
+         COALESCE(SUM(Quantity * UnitPrice), 0) AS revenue
+  FROM l
+)
+SELECT 'total_orders' AS metric, CAST(n AS DOUBLE) AS value FROM t
+UNION ALL SELECT 'total_units', CAST(units AS DOUBLE) FROM t
+UNION ALL SELECT 'total_revenue', CAST(revenue AS DOUBLE) FROM t
+UNION ALL SELECT 'avg_order_value', CASE WHEN n = 0 THEN 0 ELSE CAST(revenue AS DOUBLE) / n END FROM t
+"""
+
+PARETO_LEADERS_SQL = """
+WITH curve AS (""" + TITLE_PARETO_SQL + """),
+tot AS (SELECT SUM(Revenue) AS total FROM curve)
+SELECT c.* FROM curve c, tot
+WHERE tot.total > 0 AND (c.CumulativeRevenue - c.Revenue) * 100 < 80 * tot.total
+"""
+
+GENRE_YEAR_MATRIX_SQL = """
+WITH cells AS (
+  SELECT b.Genre, b.PublishYear, SUM(l.Quantity * l.UnitPrice) AS Revenue
+  FROM (SELECT DISTINCT * FROM order_item) l JOIN books b ON l.BookID = b.BookID
+  WHERE b.Genre IS NOT NULL AND b.PublishYear IS NOT NULL
+  GROUP BY b.Genre, b.PublishYear
+),
+g AS (SELECT DISTINCT Genre FROM cells),
+y AS (SELECT DISTINCT PublishYear FROM cells)
+SELECT g.Genre, y.PublishYear, COALESCE(c.Revenue, 0) AS Revenue
+FROM g CROSS JOIN y LEFT JOIN cells c ON c.Genre = g.Genre AND c.PublishYear = y.PublishYear
+"""
+
+ORDER_SUMMARY_SQL = """
+SELECT l.OrderID, o.OrderDate, o.ClientName AS Client, COUNT(*) AS Lines,
+       COALESCE(SUM(l.Quantity), 0) AS Units, COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+FROM (SELECT DISTINCT * FROM order_item) l LEFT JOIN book_orders o ON l.OrderID = o.OrderID
+GROUP BY l.OrderID, o.OrderDate, o.ClientName
+"""
+
+SALES_EXTENT_SQL = """
+SELECT COUNT(*) AS line_count, MIN(o.OrderDate) AS first_date, MAX(o.OrderDate) AS last_date
+FROM (SELECT DISTINCT * FROM order_item) l LEFT JOIN book_orders o ON l.OrderID = o.OrderID
+"""
+
+TABLE_SHAPES_SQL = """
+SELECT 'books' AS table_name, COUNT(*) AS row_count, 5 AS column_count FROM books
+UNION ALL SELECT 'book_orders', COUNT(*), 4 FROM book_orders
+UNION ALL SELECT 'order_item', COUNT(*), 5 FROM order_item
+"""
+
+MONTHLY_RUNNING_REVENUE_SQL = """
+WITH m AS (""" + REVENUE_BY_MONTH_SQL + """)
+SELECT YearMonth, Revenue,
+       SUM(Revenue) OVER (ORDER BY YearMonth ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS CumulativeRevenue
+FROM m
+"""
+
+GENRE_MONTHLY_SHARE_SQL = """
+WITH cells AS (
+  SELECT strftime(o.OrderDate, '%Y-%m') AS YearMonth, b.Genre,
+         COALESCE(SUM(l.Quantity * l.UnitPrice), 0) AS Revenue
+  FROM (SELECT DISTINCT * FROM order_item) l
+  JOIN book_orders o ON l.OrderID = o.OrderID
+  LEFT JOIN books b ON l.BookID = b.BookID
+  WHERE o.OrderDate IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT YearMonth, Genre, Revenue,
+       CAST(Revenue AS DOUBLE) / NULLIF(CAST(SUM(Revenue) OVER (PARTITION BY YearMonth) AS DOUBLE), 0) AS share
+FROM cells
+"""

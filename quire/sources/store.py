@@ -72,6 +72,11 @@ class TableStore:
         return self.spark.read.parquet(self.write(name, df))
 
 
-def default_store(spark: SparkSession) -> TableStore:
-    """The store under the session's shared checkpoint folder."""
-    return TableStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/quire-tables")
+def default_store(spark: SparkSession, job: str) -> TableStore:
+    """A job's own store under the session's shared checkpoint folder.
+
+    Each job keeps its tables in its own folder, so jobs never read each
+    other's outputs by accident; a rerun of the same job finds its previous
+    snapshots there.
+    """
+    return TableStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/quire-tables/{job}")
