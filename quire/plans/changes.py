@@ -136,8 +136,12 @@ def write_tables(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, s
 # --- order change feed ------------------------------------------------------------------
 
 def classify_changes(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct change (one per ChangeID) with ``ignored``: unknown order or unknown status."""
-    once = changes.dropDuplicates(["ChangeID"])
+    """Each distinct change with ``ignored``: unknown order or unknown status.
+
+    A change delivered several times (same ChangeID and content, another
+    ReceivedAt) counts once; arrival time plays no part in the outcome.
+    """
+    once = changes.dropDuplicates(["ChangeID", "OrderID", "ChangeType", "NewStatus", "ChangedAt"])
     known = orders.select("OrderID").distinct().withColumn("_known", F.lit(True))
     bad_status = (F.col("ChangeType") == "status") & ~F.coalesce(F.col("NewStatus").isin(list(ORDER_STATUSES)), F.lit(False))
     return once.join(known, "OrderID", "left").withColumn(
@@ -289,7 +293,7 @@ WHERE b.PublishYear IS NULL
 """
 
 APPLY_ORDER_CHANGES_SQL = """
-WITH once AS (SELECT * FROM order_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY ChangeID ORDER BY ReceivedAt) = 1),
+WITH once AS (SELECT DISTINCT ChangeID, OrderID, ChangeType, NewStatus, ChangedAt FROM order_changes),
 valid AS (
   SELECT * FROM once
   WHERE OrderID IN (SELECT OrderID FROM book_orders)

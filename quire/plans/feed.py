@@ -19,7 +19,7 @@ def late_changes_by_day(spark: SparkSession, root: str, lateness_seconds: int =
     """
     changes = Tables(spark, root).order_changes
     once = changes.groupBy("ChangeID").agg(
-        F.min("ChangedAt").alias("ChangedAt"),
+        F.min_by("ChangedAt", F.struct("ReceivedAt", "ChangedAt")).alias("ChangedAt"),
         F.min("ReceivedAt").alias("ReceivedAt"),
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("ChangedAt"), F.col("ReceivedAt"))
@@ -34,7 +34,8 @@ def late_changes_by_day(spark: SparkSession, root: str, lateness_seconds: int =
 # SQL for DuckDB stating what the report returns with the default lateness.
 LATE_CHANGES_BY_DAY_SQL = """
 WITH once AS (
-  SELECT ChangeID, MIN(ChangedAt) AS ChangedAt, MIN(ReceivedAt) AS ReceivedAt FROM order_changes GROUP BY ChangeID
+  SELECT ChangeID, arg_min(ChangedAt, (ReceivedAt, ChangedAt)) AS ChangedAt, MIN(ReceivedAt) AS ReceivedAt
+  FROM order_changes GROUP BY ChangeID
 )
 SELECT CAST(ChangedAt AS DATE) AS change_date, COUNT(*) AS changes,
        COUNT(*) FILTER (WHERE ReceivedAt - ChangedAt > INTERVAL 1 HOUR) AS late_changes,
