@@ -108,16 +108,17 @@ def running_sum(
     staged = staged.withColumn(out, F.sum(v).over(within))
     totals = staged.groupBy(*parts, _POS).agg(F.sum(v).alias("_range_total"))
     earlier = Window.partitionBy(*parts).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *parts, _POS, F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_range_offset")
-    )
+    offsets = totals.select(*parts, _POS, F.sum("_range_total").over(earlier).alias("_range_offset"))
     # Without partition keys the offsets table has one row per range, a
     # bound fixed by ``ranges``, so it is broadcast.
     joined = _null_safe_join(staged, offsets, [*parts, _POS], broadcast=not parts)
     out_type = joined.schema[out].dataType
-    return joined.withColumn(out, (F.col(out) + F.col("_range_offset")).cast(out_type)).drop(
-        "_range_offset", _POS
+    local, offset = F.col(out), F.col("_range_offset")
+    # A sum skips NULLs and is NULL only while every value so far is NULL.
+    total = F.when(local.isNull() & offset.isNull(), F.lit(None)).otherwise(
+        F.coalesce(local, F.lit(0)) + F.coalesce(offset, F.lit(0))
     )
+    return joined.withColumn(out, total.cast(out_type)).drop("_range_offset", _POS)
 
 
 def consecutive_numbers(
