@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import year_month
 from quire.functions.money import line_value
+from quire.plans.lines import distinct_lines
 from quire.sources.tables import Tables
 
 # Relative standard deviation of the distinct-count sketch: well inside a
@@ -36,7 +37,7 @@ def approx_distinct_clients_by_month(spark: SparkSession, root: str) -> DataFram
 
 def order_values(t: Tables) -> DataFrame:
     """Per OrderID in the lines: the exact value of its distinct lines; NULL values left out."""
-    lines = t.order_item.distinct().withColumn("_v", line_value())
+    lines = distinct_lines(t).withColumn("_v", line_value())
     return lines.groupBy("OrderID").agg(F.sum("_v").alias("value")).where(F.col("value").isNotNull())
 
 

@@ -32,6 +32,7 @@ from quire.functions.text import (
     relaxed_in,
 )
 from quire.operators.ordering import rank_by, top_k_per_group
+from quire.plans.lines import distinct_lines
 from quire.sources.tables import PUBLISHER_TABLES, Tables
 
 # Labels of the book-era classification, as the publisher's reports print them.
@@ -46,7 +47,7 @@ EMAIL_INVALID = "Invalid email"
 
 def _lines(t: Tables) -> DataFrame:
     """Distinct order lines with their value (exact repeats count once)."""
-    return t.order_item.distinct().withColumn("LineValue", line_value())
+    return distinct_lines(t).withColumn("LineValue", line_value())
 
 
 def _book_totals(t: Tables) -> DataFrame:
@@ -240,13 +241,13 @@ def aged_orders(spark: SparkSession, root: str, as_of: DateLike = None, days: in
 
 def odd_quantities(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct line's quantity modulo 2, with the quantity's sign."""
-    oi = Tables(spark, root).order_item.distinct()
+    oi = distinct_lines(Tables(spark, root))
     return oi.select("OrderItemID", "Quantity", F.try_mod(F.col("Quantity"), F.lit(2)).cast("int").alias("IsOdd"))
 
 
 def average_unit_price(spark: SparkSession, root: str) -> DataFrame:
     """Mean unit price over distinct lines, exact, rounded half away from zero to cents."""
-    oi = Tables(spark, root).order_item.distinct()
+    oi = distinct_lines(Tables(spark, root))
     sums = oi.agg(
         F.sum("UnitPrice").cast("decimal(38,2)").alias("s"),
         F.count("UnitPrice").alias("n"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import DateLike, within_dates, year_month
 from quire.functions.money import MONEY_SUM, RUNNING_SUM, line_value, money_sum_or_zero, share
 from quire.operators.ordering import running_sum
+from quire.plans.lines import distinct_lines
 from quire.operators.reshape import metric_rows, pivot_long
 from quire.session import ensure_checkpoint_dir
 from quire.sources.csv import write_csv
@@ -35,12 +36,6 @@ FACT_COLUMNS = [
 ]
 
 
-def distinct_lines(t: Tables) -> DataFrame:
-    """Order lines with exact repeated rows kept once; lines loaded twice under
-    another OrderItemID stay."""
-    return t.order_item.distinct()
-
-
 def _bounded(date_from: DateLike, date_to: DateLike) -> bool:
     return date_from is not None or date_to is not None
 
