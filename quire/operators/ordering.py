@@ -14,6 +14,10 @@ The operators here split the ordered rows into value ranges first:
 * ``top_k_per_group`` takes the top k of hashed sub-groups first and then
   the top k of those survivors, which is exact because every member of a
   group's top k is in the top k of its sub-group.
+
+The size is measured before the plan is fixed: an input of at most
+``SINGLE_TASK_ROWS`` rows is ordered by the plain window, since one task
+sorts that many rows quickly and the range split would only add jobs.
 """
 
 from __future__ import annotations
@@ -24,12 +28,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.session import ensure_checkpoint_dir
+
 # A sort key: column name and ascending flag. Ascending puts NULLs first and
 # descending puts them last, as Spark's defaults do.
 SortKey = tuple[str, bool]
 
 _POS = "_range_pos"
 
+# The most rows one task is asked to order. Smaller inputs take the plain
+# window (one task per group); larger ones are split into value ranges.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _sort_exprs(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
@@ -51,18 +61,26 @@ def _numeric_key(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def range_position(df: DataFrame, key: SortKey, ranges: int = 32, rel_error: float = 1e-3) -> Column:
+def sketch(df: DataFrame, key: SortKey, ranges: int = 32, accuracy: int = 1000) -> tuple[int, list[float]]:
+    """Row count and range bounds of one sort key, from a single aggregation job."""
+    numeric = _numeric_key(df, key[0])
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(numeric, probs, accuracy).alias("bounds"),
+    ).first()
+    bounds = sorted(set(b for b in (row["bounds"] or []) if b is not None)) if ranges > 1 else []
+    return row["n"], bounds
+
+
+def range_position(df: DataFrame, key: SortKey, bounds: list[float]) -> Column:
     """Position of each row's value range along the sort order of one key.
 
-    Runs one small job to sketch the key's quantiles; the bounds become
-    literals of the plan, so recomputing a lost partition gives the same
-    positions.
+    The bounds are literals of the plan, so recomputing a lost partition
+    gives the same positions.
     """
     column, ascending = key
     numeric = _numeric_key(df, column)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(numeric.alias("_k")).approxQuantile("_k", probs, rel_error) if ranges > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
     above = F.lit(0)
     for b in bounds:
         above = above + (numeric > F.lit(b)).cast("int")
@@ -90,6 +108,7 @@ def running_sum(
     out: str,
     partition_by: Sequence[str] = (),
     ranges: int = 32,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this row and every row before it.
 
@@ -97,11 +116,20 @@ def running_sum(
     order accumulate row by row), within each combination of
     ``partition_by``. The order should be total (end it with a unique column)
     for the result to be repeatable. The first sort key must be numeric or
-    temporal; it decides the value ranges.
+    temporal; it decides the value ranges. The input is read twice (once for
+    its size and range bounds), so an expensive input should be materialized
+    first. Inputs of at most ``single_task_rows`` rows take the plain window.
     """
     v = F.col(value) if isinstance(value, str) else value
     parts = list(partition_by)
-    staged = df.withColumn(_POS, range_position(df, order[0], ranges))
+    rows, bounds = sketch(df, order[0], ranges)
+    if rows <= single_task_rows:
+        # Small enough for one task per group: the plain ordered window.
+        frame = Window.partitionBy(*parts).orderBy(*_sort_exprs(order)).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumn(out, F.sum(v).over(frame))
+    staged = df.withColumn(_POS, range_position(df, order[0], bounds))
     within = Window.partitionBy(*parts, _POS).orderBy(*_sort_exprs(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -122,10 +150,17 @@ def running_sum(
 
 
 def consecutive_numbers(
-    df: DataFrame, order: Sequence[SortKey], out: str, start: int | Column = 1, ranges: int = 32
+    df: DataFrame,
+    order: Sequence[SortKey],
+    out: str,
+    start: int | Column = 1,
+    ranges: int = 32,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ``order`` with no gap and no repeat."""
-    numbered = running_sum(df, F.lit(1).cast("bigint"), order, "_row_number", ranges=ranges)
+    numbered = running_sum(
+        df, F.lit(1).cast("bigint"), order, "_row_number", ranges=ranges, single_task_rows=single_task_rows
+    )
     first = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(out, (first.cast("bigint") + F.col("_row_number") - 1).cast("bigint")).drop(
         "_row_number"
@@ -140,6 +175,7 @@ def rank_by(
     out: str,
     dense: bool = False,
     ranges: int = 32,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Rank rows by one value within groups, as RANK or DENSE_RANK would.
 
@@ -148,9 +184,17 @@ def rank_by(
     last when descending and first when ascending.
     """
     parts = list(partition_by)
+    # The input is read three times (value ranges, counts, the final join),
+    # so it is computed once and kept in the shared checkpoint folder.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    if df.count() <= single_task_rows:
+        sort = F.col(value).desc() if descending else F.col(value).asc()
+        fn = F.dense_rank() if dense else F.rank()
+        return df.withColumn(out, fn.over(Window.partitionBy(*parts).orderBy(sort)).cast("int"))
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_ties"))
     step = F.lit(1).cast("bigint") if dense else F.col("_ties")
-    ranked = running_sum(counts, step, [(value, not descending)], "_through", parts, ranges)
+    ranked = running_sum(counts, step, [(value, not descending)], "_through", parts, ranges, single_task_rows)
     rank = F.col("_through") if dense else F.col("_through") - F.col("_ties") + 1
     ranked = ranked.select(*parts, value, rank.cast("int").alias(out))
     return _null_safe_join(df, ranked, [*parts, value], broadcast=False)
