@@ -158,3 +158,65 @@ def type_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
             )
         )
     return union_all(frames).distinct()
+
+
+# --- all row rules of a table in one pass -----------------------------------------
+
+RowRule = tuple[str, str, Column, str]
+
+
+def spec_row_rules(spec: TableSpec) -> list[RowRule]:
+    """The rules of a spec that look at one row at a time, as (rule, column, failing, message).
+
+    ``failing`` is true only for a broken rule, never NULL.
+    """
+    rules: list[RowRule] = [
+        ("not_null", c, F.col(c).isNull(), f"{c} must not be NULL") for c in spec.required
+    ]
+    rules += [
+        ("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(list(values)), f"{c} outside its domain")
+        for c, values in spec.enums.items()
+    ]
+    rules += [
+        ("domain", c, F.coalesce(char_length(c) > limit, F.lit(False)), f"{c} longer than {limit} characters")
+        for c, limit in spec.max_lengths.items()
+    ]
+    if "PublishYear" in spec.columns:
+        year = F.col("PublishYear")
+        lo, hi = YEAR_RANGE
+        rules.append(
+            (
+                "domain",
+                "PublishYear",
+                year.isNotNull() & (year != 0) & ~year.between(lo, hi),
+                f"PublishYear outside 0 or {lo}..{hi}",
+            )
+        )
+    return rules
+
+
+def row_rule_violations(df: DataFrame, spec: TableSpec, rules: list[RowRule]) -> DataFrame:
+    """Violations of many row rules from a single scan of the table.
+
+    Each row yields an array with one entry per broken rule; only rows that
+    break something are exploded into violation rows.
+    """
+    hits = F.array(
+        *[
+            F.when(failing, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.lit(msg).alias("message")))
+            for rule, col, failing, msg in rules
+        ]
+    )
+    broken = df.select(row_key(spec).alias("row_key"), F.filter(hits, lambda h: h.isNotNull()).alias("_hits"))
+    return (
+        broken.where(F.size("_hits") > 0)
+        .select("row_key", F.explode("_hits").alias("_h"))
+        .select(
+            F.lit(spec.name).alias("table_name"),
+            F.col("_h.rule").alias("rule"),
+            "row_key",
+            F.col("_h.column_name").alias("column_name"),
+            F.col("_h.message").alias("message"),
+        )
+        .distinct()
+    )

@@ -32,6 +32,36 @@ def order_item_checks() -> dict:
     return {"Quantity": F.col("Quantity") >= 1, "UnitPrice": F.col("UnitPrice") >= 0}
 
 
+def extra_row_rules(name: str) -> list[integrity.RowRule]:
+    """Row rules beyond the spec's: the line checks and the contract rules."""
+    if name == "order_item":
+        return [
+            ("check", c, ~F.coalesce(cond, F.lit(True)), f"{c} fails its check")
+            for c, cond in order_item_checks().items()
+        ]
+    if name == "contracts":
+        return [
+            ("single_owner", "AuthorID|EmployeeID", breaks_single_owner(), SINGLE_OWNER_MESSAGE),
+            ("owner_type", "ContractType", breaks_owner_type(), OWNER_TYPE_MESSAGE),
+            ("date_order", "EndDate", breaks_date_order(), DATE_ORDER_MESSAGE),
+        ]
+    return []
+
+
+def table_violations(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Every violation of one table: all row rules in one scan, then keys, uniqueness and references."""
+    spec = SPECS[name]
+    frames = [
+        integrity.row_rule_violations(df, spec, integrity.spec_row_rules(spec) + extra_row_rules(name)),
+        integrity.primary_key(df, spec),
+    ]
+    if spec.unique:
+        frames.append(integrity.unique(df, spec))
+    if spec.foreign_keys:
+        frames.append(integrity.foreign_keys(df, spec, parents))
+    return integrity.union_all(frames)
+
+
 def not_null_violations(t: Tables) -> DataFrame:
     return integrity.union_all(integrity.not_null(t[s.name], s) for s in PUBLISHER_TABLES)
 
@@ -87,20 +117,6 @@ def date_order_violations(t: Tables) -> DataFrame:
     return _contract_rule(t, "date_order", breaks_date_order(), "EndDate", DATE_ORDER_MESSAGE)
 
 
-ROW_CHECKS = (
-    not_null_violations,
-    primary_key_violations,
-    unique_violations,
-    foreign_key_violations,
-    predicate_violations,
-    enum_violations,
-    type_domain_violations,
-    single_owner_violations,
-    owner_type_violations,
-    date_order_violations,
-)
-
-
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Rows leaving a required column empty, over all eight tables."""
     return not_null_violations(Tables(spark, root))
@@ -165,7 +181,9 @@ def check_order_has_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_violations(t: Tables) -> DataFrame:
-    return integrity.union_all(check(t) for check in ROW_CHECKS)
+    """Every violation of every rule over the eight tables."""
+    parents = {name: t[name] for name in PARENT_TABLES}
+    return integrity.union_all(table_violations(t[s.name], s.name, parents) for s in PUBLISHER_TABLES)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -176,26 +194,6 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # --- validated load ----------------------------------------------------------------
 
-def _table_violations(t: Tables, name: str, accepted_parents: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of one table's rows; references are checked against accepted parents."""
-    spec = SPECS[name]
-    df = t[name]
-    frames = [integrity.not_null(df, spec), integrity.primary_key(df, spec)]
-    if spec.unique:
-        frames.append(integrity.unique(df, spec))
-    if spec.enums:
-        frames.append(integrity.enums(df, spec))
-    if spec.max_lengths or "PublishYear" in spec.columns:
-        frames.append(integrity.type_domain(df, spec))
-    if name == "order_item":
-        frames.append(integrity.predicate(df, spec, order_item_checks()))
-    if name == "contracts":
-        frames += [single_owner_violations(t), owner_type_violations(t), date_order_violations(t)]
-    if spec.foreign_keys:
-        frames.append(integrity.foreign_keys(df, spec, accepted_parents))
-    return integrity.union_all(frames)
-
-
 def split_valid(t: Tables, name: str, accepted_parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Accepted rows and rejected rows (with the rules they break) of one table.
 
@@ -204,7 +202,7 @@ def split_valid(t: Tables, name: str, accepted_parents: dict[str, DataFrame]) ->
     """
     spec = SPECS[name]
     rows = t[name].withColumn("_row_key", integrity.row_key(spec))
-    bad = _table_violations(t, name, accepted_parents).groupBy("row_key").agg(
+    bad = table_violations(t[name], name, accepted_parents).groupBy("row_key").agg(
         F.array_sort(F.collect_set("rule")).alias("rules")
     )
     flagged = rows.join(bad, rows["_row_key"].eqNullSafe(bad["row_key"]), "left")
@@ -226,7 +224,10 @@ def load_publisher_tables(spark: SparkSession, root: str, store: TableStore | No
     """
     store = store or default_store(spark, "load_publisher_tables")
     raw = Tables(spark, root)
-    t = Tables.from_frames(spark, {s.name: raw[s.name].distinct() for s in PUBLISHER_TABLES})
+    # Each table is de-duplicated once and staged; every rule then reads the staged rows.
+    t = Tables.from_frames(
+        spark, {s.name: store.write_and_read(f"staged/{s.name}", raw[s.name].distinct()) for s in PUBLISHER_TABLES}
+    )
     accepted: dict[str, DataFrame] = {}
     counts = []
     quarantine = []
