@@ -16,25 +16,40 @@ def metric_rows(one_row: DataFrame, metrics: dict[str, Column]) -> DataFrame:
     return wide.unpivot([], list(metrics), "metric", "value")
 
 
+def _pivot_columns(cells: DataFrame, column: str, columns: list | None) -> list:
+    if columns is not None:
+        return list(columns)
+    distinct = cells.select(column).distinct().limit(MAX_PIVOT_VALUES + 1).collect()
+    if len(distinct) > MAX_PIVOT_VALUES:
+        raise ValueError(f"more than {MAX_PIVOT_VALUES} distinct values of {column} to pivot on")
+    return sorted(r[0] for r in distinct)
+
+
+def pivot_sum(cells: DataFrame, row: str, column: str, value: str, columns: list | None = None) -> DataFrame:
+    """Cross-tab: one row per ``row`` value, one column per ``column`` value in sorted order.
+
+    Each cell is the sum of ``value``; empty cells are 0. Rows with a NULL
+    row or column value are left out, so no NULL column appears. The column
+    values are passed in, or collected once (checked against
+    ``MAX_PIVOT_VALUES``).
+    """
+    present = cells.where(F.col(row).isNotNull() & F.col(column).isNotNull())
+    names = _pivot_columns(present, column, columns)
+    wide = present.groupBy(row).pivot(column, names).agg(F.sum(value))
+    return wide.select(row, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).alias(str(n)) for n in names])
+
+
 def pivot_long(cells: DataFrame, row: str, column: str, value: str, columns: list | None = None) -> DataFrame:
     """Every (row, column) pair of occurring values with its cell value, 0 where empty.
 
-    ``cells`` holds one row per non-empty cell. The cross-tab is built with a
-    pivot on the distinct column values (passed in, or collected once; their
-    number is checked against ``MAX_PIVOT_VALUES``) and turned back into
-    long form, so the full grid is produced without a cross join.
+    The cross-tab is built with ``pivot_sum`` and turned back into long form,
+    so the full grid is produced without a cross join.
     """
-    if columns is None:
-        distinct = cells.select(column).distinct().limit(MAX_PIVOT_VALUES + 1).collect()
-        if len(distinct) > MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {MAX_PIVOT_VALUES} distinct values of {column} to pivot on")
-        columns = sorted(r[0] for r in distinct)
-    if not columns:
+    names = _pivot_columns(cells, column, columns)
+    if not names:
         schema = cells.select(row, column, value).schema
         return cells.sparkSession.createDataFrame([], schema)
-    wide = cells.groupBy(row).pivot(column, columns).agg(F.first(value))
-    names = [str(c) for c in columns]
-    wide = wide.select(row, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).alias(n) for n in names])
-    long = wide.unpivot([row], names, column, value)
+    wide = pivot_sum(cells, row, column, value, names)
+    long = wide.unpivot([row], [str(n) for n in names], column, value)
     col_type = cells.schema[column].dataType
     return long.withColumn(column, F.col(column).cast(col_type))

@@ -307,6 +307,37 @@ def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- status and monthly KPIs -----------------------------------------------------
+
+def revenue_by_status(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+    """Orders, lines, units and revenue per stored order status.
+
+    Revenue counts canceled orders too, so this split shows how much of it
+    is canceled or still open. Statuses compare exactly; lines of missing
+    orders and orders without a status fall in the NULL group.
+    """
+    per_order = _per_order(Tables(spark, root), date_from, date_to)
+    with_status = per_order.join(Tables(spark, root).book_orders.select("OrderID", "Status"), "OrderID", "left")
+    return with_status.groupBy("Status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("Lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("Units"), F.lit(0)).cast("bigint").alias("units"),
+        money_sum_or_zero("Revenue").alias("revenue"),
+    )
+
+
+def monthly_order_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The headline KPIs per calendar month of order date: orders, units, revenue, mean order value."""
+    t = Tables(spark, root)
+    per_order = _per_order(t, None, None).join(t.book_orders.select("OrderID", "OrderDate"), "OrderID", "inner")
+    monthly = per_order.where(F.col("OrderDate").isNotNull()).groupBy(year_month("OrderDate").alias("YearMonth")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("Units"), F.lit(0)).cast("bigint").alias("units"),
+        money_sum_or_zero("Revenue").alias("revenue"),
+    )
+    return monthly.withColumn("avg_order_value", share("revenue", "orders"))
+
+
 # --- dashboard export ------------------------------------------------------------
 
 DASHBOARD_REPORTS = (
@@ -491,3 +522,23 @@ SELECT YearMonth, Genre, Revenue,
        CAST(Revenue AS DOUBLE) / NULLIF(CAST(SUM(Revenue) OVER (PARTITION BY YearMonth) AS DOUBLE), 0) AS share
 FROM cells
 """
+
+REVENUE_BY_STATUS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+per_order AS (SELECT OrderID, COUNT(*) AS n, SUM(Quantity) AS units, SUM(Quantity * UnitPrice) AS revenue FROM l GROUP BY OrderID)
+SELECT o.Status, COUNT(*) AS orders, SUM(p.n) AS lines, COALESCE(SUM(p.units), 0) AS units,
+       COALESCE(SUM(p.revenue), 0) AS revenue
+FROM per_order p LEFT JOIN book_orders o ON o.OrderID = p.OrderID
+GROUP BY o.Status
+"""
+
+MONTHLY_ORDER_KPIS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+per_order AS (SELECT OrderID, SUM(Quantity) AS units, SUM(Quantity * UnitPrice) AS revenue FROM l GROUP BY OrderID)
+SELECT strftime(o.OrderDate, '%Y-%m') AS YearMonth, COUNT(*) AS orders, COALESCE(SUM(p.units), 0) AS units,
+       COALESCE(SUM(p.revenue), 0) AS revenue,
+       CAST(COALESCE(SUM(p.revenue), 0) AS DOUBLE) / COUNT(*) AS avg_order_value
+FROM per_order p JOIN book_orders o ON o.OrderID = p.OrderID
+WHERE o.OrderDate IS NOT NULL
+GROUP BY 1
+"""

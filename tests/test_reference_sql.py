@@ -24,6 +24,8 @@ CASES = {
     "sales_extent": (sales.sales_extent, sales.SALES_EXTENT_SQL),
     "build_sales_fact": (sales.build_sales_fact, sales.SALES_FACT_SQL),
     "monthly_running_revenue": (sales.monthly_running_revenue, sales.MONTHLY_RUNNING_REVENUE_SQL),
+    "revenue_by_status": (sales.revenue_by_status, sales.REVENUE_BY_STATUS_SQL),
+    "monthly_order_kpis": (sales.monthly_order_kpis, sales.MONTHLY_ORDER_KPIS_SQL),
     "genre_monthly_share": (sales.genre_monthly_share, sales.GENRE_MONTHLY_SHARE_SQL),
     "assign_keys": (changes.assign_keys, changes.ASSIGN_KEYS_SQL),
     "update_order_status": (changes.update_order_status, changes.UPDATE_ORDER_STATUS_SQL),
