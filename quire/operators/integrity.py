@@ -42,6 +42,11 @@ def _violations(df: DataFrame, spec: TableSpec, rule: str, column: str, message:
     )
 
 
+def distinct_keys(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of one column, aggregated map-side before any shuffle."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]
@@ -108,7 +113,10 @@ def foreign_keys(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame
     frames = []
     for fk in spec.foreign_keys:
         parent_keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-        orphans = child.where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti")
+        # Distinct child keys first: a hot key (the bestseller's BookID)
+        # collapses map-side, and only the few orphan keys meet the child rows.
+        orphan_keys = distinct_keys(child, fk.column).join(parent_keys, fk.column, "left_anti")
+        orphans = child.join(orphan_keys, fk.column, "left_semi")
         frames.append(
             _violations(orphans, spec, "foreign_key", fk.column, f"{fk.column} refers to no {fk.parent} row")
         )

@@ -170,14 +170,15 @@ def check_date_order(spark: SparkSession, root: str) -> DataFrame:
 def check_book_has_author(spark: SparkSession, root: str) -> DataFrame:
     """Audit: books that no authorship row refers to."""
     t = Tables(spark, root)
-    return t.books.join(t.author_book, "BookID", "left_anti").select("BookID", "Title")
+    return t.books.join(integrity.distinct_keys(t.author_book, "BookID"), "BookID", "left_anti").select("BookID", "Title")
 
 
 def check_order_has_items(spark: SparkSession, root: str) -> DataFrame:
     """Audit: orders with status exactly 'Completed' that have no order line."""
     t = Tables(spark, root)
     completed = t.book_orders.where(F.col("Status") == "Completed")
-    return completed.join(t.order_item, "OrderID", "left_anti").select("OrderID", "OrderDate", "ClientName")
+    with_lines = integrity.distinct_keys(t.order_item, "OrderID")
+    return completed.join(with_lines, "OrderID", "left_anti").select("OrderID", "OrderDate", "ClientName")
 
 
 def all_violations(t: Tables) -> DataFrame:

@@ -32,6 +32,7 @@ from quire.functions.text import (
     relaxed_in,
 )
 from quire.operators.ordering import rank_by, top_k_per_group
+from quire.operators.integrity import distinct_keys
 from quire.plans.lines import distinct_lines
 from quire.sources.tables import PUBLISHER_TABLES, Tables
 
@@ -279,11 +280,12 @@ def titles_over_revenue(spark: SparkSession, root: str, threshold: Decimal | flo
 def ordered_books(spark: SparkSession, root: str) -> DataFrame:
     """Books with at least one order line."""
     t = Tables(spark, root)
-    return t.books.join(t.order_item, "BookID", "left_semi").select("BookID", "Title")
+    return t.books.join(distinct_keys(t.order_item, "BookID"), "BookID", "left_semi").select("BookID", "Title")
 
 
 def _authors_of_sold_books(t: Tables) -> DataFrame:
-    return t.author_book.join(t.order_item, "BookID", "left_semi")
+    sold = distinct_keys(t.order_item, "BookID")
+    return distinct_keys(t.author_book.join(sold, "BookID", "left_semi"), "AuthorID")
 
 
 def authors_with_sales(spark: SparkSession, root: str) -> DataFrame:
