@@ -25,6 +25,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs. Partitions target a few hundred megabytes after
+# adaptive coalescing; streaming state lives in RocksDB, off the JVM heap,
+# because de-duplication state grows with the feed.
+SCALE_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply the settings the jobs are tuned for to a running session.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions; size
+    it to the largest shuffled input divided by the advisory partition size
+    (adaptive execution then merges small partitions).
+    """
+    for key, value in SCALE_CONF.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quire") -> SparkSession:
     """A local session for tests and single-machine runs, with the UI off."""
     builder = (

@@ -75,3 +75,22 @@ def test_date_filters_accept_text_and_dates(spark):
     assert within_dates(df, "d").count() == 3
     assert within_dates(df, "d", "2025-01-15").count() == 1
     assert within_dates(df, "d", date_to=dt.date(2025, 1, 1)).count() == 1
+
+
+def test_pages_follow_the_order(spark):
+    from quire.operators.paging import page, preview
+
+    df = spark.range(100).selectExpr("id", "id % 7 AS g")
+    assert [r.id for r in page(df, ["g", "id"], 10, 3).collect()] == [70, 77, 84]
+    assert [r.id for r in preview(df, ["id"], 4).collect()] == [0, 1, 2, 3]
+
+
+def test_scale_settings_apply_to_a_running_session(spark):
+    from quire.session import configure_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    configure_for_scale(spark, shuffle_partitions=12)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
