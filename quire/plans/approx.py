@@ -27,9 +27,9 @@ QUANTILE_ACCURACY = 10_000
 ORDER_VALUE_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_clients_by_month(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_clients_by_month(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Estimated distinct client names (compared exactly) ordering in each month."""
-    o = Tables(spark, root).book_orders.where(F.col("OrderDate").isNotNull())
+    o = Tables.of(spark, root).book_orders.where(F.col("OrderDate").isNotNull())
     return o.groupBy(year_month("OrderDate").alias("YearMonth")).agg(
         F.approx_count_distinct("ClientName", DISTINCT_RSD).cast("bigint").alias("clients")
     )
@@ -42,10 +42,10 @@ def order_values(t: Tables) -> DataFrame:
 
 
 def approx_order_value_quantiles(
-    spark: SparkSession, root: str, quantiles: tuple[float, ...] = ORDER_VALUE_QUANTILES
+    spark: SparkSession, root: str | Tables, quantiles: tuple[float, ...] = ORDER_VALUE_QUANTILES
 ) -> DataFrame:
     """Approximate median and upper quantiles of order value."""
-    values = order_values(Tables(spark, root))
+    values = order_values(Tables.of(spark, root))
     sketch = values.agg(
         F.percentile_approx(F.col("value").cast("double"), list(quantiles), QUANTILE_ACCURACY).alias("qs")
     )
@@ -57,9 +57,9 @@ def approx_order_value_quantiles(
     )
 
 
-def approx_book_reach(spark: SparkSession, root: str) -> DataFrame:
+def approx_book_reach(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Distinct client names (compared exactly) who bought each book."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     pairs = t.order_item.select("OrderID", "BookID").join(
         t.book_orders.select("OrderID", "ClientName"), "OrderID", "inner"
     )

@@ -47,9 +47,9 @@ def number_requests(requests: DataFrame, out: str, start: int) -> DataFrame:
     return consecutive_numbers(requests, [("ReceivedAt", True), ("RequestID", True)], out, start)
 
 
-def assign_keys(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+def assign_keys(spark: SparkSession, root: str | Tables, start: int | None = None) -> DataFrame:
     """Give every staged order line a new OrderItemID continuing the key sequence."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     first = start if start is not None else next_key(t.order_item, "OrderItemID")
     return number_requests(t.line_requests, "OrderItemID", first).select("RequestID", "OrderItemID")
 
@@ -65,7 +65,7 @@ def complete_order_batches(batches: list[DataFrame]) -> DataFrame:
 
 def update_order_status(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     client: str = "Veloria Book Distribution",
     on_date: DateLike = dt.date(2023, 12, 10),
     new_status: str = "Completed",
@@ -73,28 +73,28 @@ def update_order_status(
 ) -> DataFrame:
     """Set the status of one client's orders on one date; write and return the orders table."""
     store = store or default_store(spark, "update_order_status")
-    orders = Tables(spark, root).book_orders
+    orders = Tables.of(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & (F.col("OrderDate") == as_date(on_date))
     updated = update_where(orders, cond, {"Status": F.lit(new_status)})
     return store.write_and_read("book_orders", updated.select(*ORDER_COLUMNS))
 
 
 def delete_orders_where(
-    spark: SparkSession, root: str, client: str = "Veloria Book Distribution", store: TableStore | None = None
+    spark: SparkSession, root: str | Tables, client: str = "Veloria Book Distribution", store: TableStore | None = None
 ) -> DataFrame:
     """Delete one client's canceled orders; write and return the remaining orders."""
     store = store or default_store(spark, "delete_orders_where")
-    orders = Tables(spark, root).book_orders
+    orders = Tables.of(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & relaxed_eq("Status", "Canceled")
     return store.write_and_read("book_orders", delete_where(orders, cond).select(*ORDER_COLUMNS))
 
 
 def delete_cascade(
-    spark: SparkSession, root: str, before: DateLike = dt.date(2021, 1, 1), store: TableStore | None = None
+    spark: SparkSession, root: str | Tables, before: DateLike = dt.date(2021, 1, 1), store: TableStore | None = None
 ) -> DataFrame:
     """Delete canceled orders dated before ``before`` and their lines; return the remaining lines."""
     store = store or default_store(spark, "delete_cascade")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     doomed = relaxed_eq("Status", "Canceled") & (F.col("OrderDate") < as_date(before))
     deleted = t.book_orders.where(F.coalesce(doomed, F.lit(False))).select("OrderID")
     store.write("book_orders", delete_where(t.book_orders, doomed))
@@ -102,14 +102,14 @@ def delete_cascade(
     return store.write_and_read("order_item", lines.select(*LINE_COLUMNS))
 
 
-def delete_restrict(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def delete_restrict(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Delete books without a publication year unless order lines still refer to them.
 
     Bridge rows of deleted books cascade; order lines restrict. Returns each
     book to delete with its blocking line count and whether it is blocked.
     """
     store = store or default_store(spark, "delete_restrict")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     targets = t.books.where(F.col("PublishYear").isNull())
     verdict = store.write_and_read("book_delete_verdicts", blocking_children(targets, "BookID", t.order_item, "BookID"))
     gone = verdict.where(~F.col("blocked")).select("BookID")
@@ -169,10 +169,10 @@ def merge_changes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     return kept.select("OrderID", "OrderDate", "ClientName", F.coalesce("_status", "Status").alias("Status"))
 
 
-def apply_order_changes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def apply_order_changes(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Merge the order change feed into the orders; deletes cascade to order lines."""
     store = store or default_store(spark, "apply_order_changes")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     classified = classify_changes(t.order_changes, t.book_orders)
     outcomes = change_outcomes(classified.where(~F.col("ignored")))
     store.write("order_changes_ignored", classified.where(F.col("ignored")).drop("ignored"))
@@ -246,10 +246,10 @@ def append_resolved_lines(store: TableStore, resolved: DataFrame, base_lines: Da
     return written
 
 
-def insert_lines_by_lookup(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def insert_lines_by_lookup(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Resolve staged order lines by client, date and ISBN, and append the matched ones."""
     store = store or default_store(spark, "insert_lines_by_lookup")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     resolved = store.write_and_read(
         "line_requests_outcome", resolve_line_requests(t.line_requests, t.book_orders, t.books)
     )

@@ -71,24 +71,24 @@ def append_contracts(store: TableStore, t: Tables, accepted: DataFrame) -> DataF
     return append_requests(store, "contracts", t.contracts, CONTRACT_COLUMNS, "ContractID", accepted)
 
 
-def guarded_contract_insert(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def guarded_contract_insert(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Insert requested contracts named by owner e-mail, enforcing the contract rules.
 
     Returns one verdict per request; accepted requests are appended to the
     contracts and rejected ones quarantined with their message.
     """
     store = store or default_store(spark, "guarded_contract_insert")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     verdicts = store.write_and_read("contract_requests_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     append_contracts(store, t, verdicts.where(F.col("accepted")))
     store.write("contract_requests_quarantine", verdicts.where(~F.col("accepted")))
     return verdicts.select("RequestID", "AuthorID", "EmployeeID", "accepted", "message")
 
 
-def load_batch(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_batch(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Accept the whole batch of contract requests only if every request is valid."""
     store = store or default_store(spark, "load_batch")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     verdicts = store.write_and_read("contract_batch_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     summary = verdicts.agg(
         F.count(F.lit(1)).alias("requests"),
@@ -104,7 +104,7 @@ def load_batch(spark: SparkSession, root: str, store: TableStore | None = None)
 
 def close_employee_contracts(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     email: str = "olfen.1@mailbox.test",
     end_date: DateLike = dt.date(2025, 12, 31),
     store: TableStore | None = None,
@@ -115,7 +115,7 @@ def close_employee_contracts(
     is written.
     """
     store = store or default_store(spark, "close_employee_contracts")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     found = t.employees.where(relaxed("Email") == relaxed(F.lit(email))).select("EmployeeID").limit(2).collect()
     if len(found) > 1:
         raise ValueError(f"e-mail {email!r} names several employees; nothing was changed")
@@ -132,7 +132,7 @@ def close_employee_contracts(
 
 def guarded_contract_update(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     new_end: DateLike = dt.date(2025, 12, 31),
     as_of: DateLike = None,
     store: TableStore | None = None,
@@ -143,7 +143,7 @@ def guarded_contract_update(
     contract after the change with ``changed`` and the rejected rows' message.
     """
     store = store or default_store(spark, "guarded_contract_update")
-    c = Tables(spark, root).contracts.distinct()
+    c = Tables.of(spark, root).contracts.distinct()
     ref = as_date(as_of)
     matched = F.coalesce(
         (F.col("ContractType") == "Employee") & F.col("EndDate").isNull() & (F.col("StartDate") <= ref),

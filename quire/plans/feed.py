@@ -10,14 +10,14 @@ from quire.sources.tables import Tables
 MICROS_PER_SECOND = 1_000_000
 
 
-def late_changes_by_day(spark: SparkSession, root: str, lateness_seconds: int = 3600) -> DataFrame:
+def late_changes_by_day(spark: SparkSession, root: str | Tables, lateness_seconds: int = 3600) -> DataFrame:
     """Changes per calendar day of change time, how many arrived late, and the largest delay.
 
     A change delivered several times counts once, at its earliest arrival.
     A change is late when it arrived more than ``lateness_seconds`` after it
     was made.
     """
-    changes = Tables(spark, root).order_changes
+    changes = Tables.of(spark, root).order_changes
     once = changes.groupBy("ChangeID").agg(
         F.min_by("ChangedAt", F.struct("ReceivedAt", "ChangedAt")).alias("ChangedAt"),
         F.min("ReceivedAt").alias("ReceivedAt"),

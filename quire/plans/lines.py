@@ -17,5 +17,11 @@ def distinct_lines(t: Tables) -> DataFrame:
     (an order has a handful of lines), unlike BookID, where the bestseller
     holds a tenth of all lines; per-book sums therefore aggregate map-side
     first and shuffle only partial sums.
+
+    Tables known to be de-duplicated (the validated load's clean output) are
+    used as they are; stored bucketed by OrderID, they need no shuffle at all
+    for per-order work.
     """
+    if t.deduplicated:
+        return t.order_item
     return t.order_item.repartition("OrderID").distinct()

@@ -117,65 +117,65 @@ def date_order_violations(t: Tables) -> DataFrame:
     return _contract_rule(t, "date_order", breaks_date_order(), "EndDate", DATE_ORDER_MESSAGE)
 
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+def check_not_null(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Rows leaving a required column empty, over all eight tables."""
-    return not_null_violations(Tables(spark, root))
+    return not_null_violations(Tables.of(spark, root))
 
 
-def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Primary key values held by more than one row."""
-    return primary_key_violations(Tables(spark, root))
+    return primary_key_violations(Tables.of(spark, root))
 
 
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
+def check_unique(spark: SparkSession, root: str | Tables) -> DataFrame:
     """E-mails and ISBNs that clash under the database's loose comparison."""
-    return unique_violations(Tables(spark, root))
+    return unique_violations(Tables.of(spark, root))
 
 
-def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+def check_foreign_key(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Child rows referring to a parent row that does not exist."""
-    return foreign_key_violations(Tables(spark, root))
+    return foreign_key_violations(Tables.of(spark, root))
 
 
-def check_predicate(spark: SparkSession, root: str) -> DataFrame:
+def check_predicate(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Order lines with a quantity below one or a negative price."""
-    return predicate_violations(Tables(spark, root))
+    return predicate_violations(Tables.of(spark, root))
 
 
-def check_enum(spark: SparkSession, root: str) -> DataFrame:
+def check_enum(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Roles, statuses, contract types and tasks outside their domains."""
-    return enum_violations(Tables(spark, root))
+    return enum_violations(Tables.of(spark, root))
 
 
-def check_type_domain(spark: SparkSession, root: str) -> DataFrame:
+def check_type_domain(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Overlong text and publication years the column type cannot hold."""
-    return type_domain_violations(Tables(spark, root))
+    return type_domain_violations(Tables.of(spark, root))
 
 
-def check_single_owner(spark: SparkSession, root: str) -> DataFrame:
+def check_single_owner(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Contracts without exactly one owner."""
-    return single_owner_violations(Tables(spark, root))
+    return single_owner_violations(Tables.of(spark, root))
 
 
-def check_owner_type(spark: SparkSession, root: str) -> DataFrame:
+def check_owner_type(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Contracts whose type does not name the owner that is set."""
-    return owner_type_violations(Tables(spark, root))
+    return owner_type_violations(Tables.of(spark, root))
 
 
-def check_date_order(spark: SparkSession, root: str) -> DataFrame:
+def check_date_order(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Contracts that end before they start."""
-    return date_order_violations(Tables(spark, root))
+    return date_order_violations(Tables.of(spark, root))
 
 
-def check_book_has_author(spark: SparkSession, root: str) -> DataFrame:
+def check_book_has_author(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Audit: books that no authorship row refers to."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return t.books.join(integrity.distinct_keys(t.author_book, "BookID"), "BookID", "left_anti").select("BookID", "Title")
 
 
-def check_order_has_items(spark: SparkSession, root: str) -> DataFrame:
+def check_order_has_items(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Audit: orders with status exactly 'Completed' that have no order line."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     completed = t.book_orders.where(F.col("Status") == "Completed")
     with_lines = integrity.distinct_keys(t.order_item, "OrderID")
     return completed.join(with_lines, "OrderID", "left_anti").select("OrderID", "OrderDate", "ClientName")
@@ -187,9 +187,9 @@ def all_violations(t: Tables) -> DataFrame:
     return integrity.union_all(table_violations(t[s.name], s.name, parents) for s in PUBLISHER_TABLES)
 
 
-def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+def data_quality_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Violations per table and rule across every row check."""
-    v = all_violations(Tables(spark, root))
+    v = all_violations(Tables.of(spark, root))
     return v.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
@@ -214,7 +214,7 @@ def split_valid(t: Tables, name: str, accepted_parents: dict[str, DataFrame]) ->
     return accepted, rejected
 
 
-def load_publisher_tables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_publisher_tables(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Load the eight raw tables under declared schemas, validate, write clean and quarantine.
 
     Exact repeated rows are kept once. Parent tables are validated first;
@@ -224,7 +224,7 @@ def load_publisher_tables(spark: SparkSession, root: str, store: TableStore | No
     Returns rows read, accepted and rejected per table.
     """
     store = store or default_store(spark, "load_publisher_tables")
-    raw = Tables(spark, root)
+    raw = Tables.of(spark, root)
     # Each table is de-duplicated once and staged; every rule then reads the staged rows.
     t = Tables.from_frames(
         spark, {s.name: store.write_and_read(f"staged/{s.name}", raw[s.name].distinct()) for s in PUBLISHER_TABLES}

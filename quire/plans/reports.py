@@ -74,9 +74,9 @@ def _pick_spelling(c: str) -> Column:
 
 # --- counts and directories ---------------------------------------------------
 
-def table_counts(spark: SparkSession, root: str) -> DataFrame:
+def table_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Row count of each of the eight publisher tables, repeats included."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     frames = [
         t[spec.name].agg(F.count(F.lit(1)).alias("Cnt")).select(F.lit(spec.name).alias("Tbl"), "Cnt")
         for spec in PUBLISHER_TABLES
@@ -87,21 +87,21 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def authors_in_country(spark: SparkSession, root: str, country: str = "Ukraine") -> DataFrame:
+def authors_in_country(spark: SparkSession, root: str | Tables, country: str = "Ukraine") -> DataFrame:
     """Authors whose country matches ignoring case, accents and trailing spaces."""
-    a = Tables(spark, root).authors
+    a = Tables.of(spark, root).authors
     return a.where(relaxed_eq("Country", country)).select("AuthorID", "Name", "Country")
 
 
-def books_by_year(spark: SparkSession, root: str) -> DataFrame:
+def books_by_year(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All books, newest publication year first, unknown years last."""
-    b = Tables(spark, root).books
+    b = Tables.of(spark, root).books
     return b.select("BookID", "Title", "Genre", "PublishYear").orderBy(F.col("PublishYear").desc_nulls_last())
 
 
-def author_books(spark: SparkSession, root: str) -> DataFrame:
+def author_books(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Every authorship whose author and book exist, by name and title."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     pairs = t.author_book.select("AuthorID", "BookID").distinct()
     return (
         pairs.join(t.authors.select("AuthorID", F.col("Name").alias("Author")), "AuthorID")
@@ -110,9 +110,9 @@ def author_books(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def books_in_genre(spark: SparkSession, root: str, genre: str = "Mystery") -> DataFrame:
+def books_in_genre(spark: SparkSession, root: str | Tables, genre: str = "Mystery") -> DataFrame:
     """Books of one genre (relaxed match), newest first."""
-    b = Tables(spark, root).books
+    b = Tables.of(spark, root).books
     return (
         b.where(relaxed_eq("Genre", genre))
         .select("BookID", "Title", "Genre", "PublishYear")
@@ -120,32 +120,32 @@ def books_in_genre(spark: SparkSession, root: str, genre: str = "Mystery") -> Da
     )
 
 
-def genre_book_counts(spark: SparkSession, root: str) -> DataFrame:
+def genre_book_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Books per genre, genres grouped loosely; NULL genres form one group."""
-    b = Tables(spark, root).books
+    b = Tables.of(spark, root).books
     return b.groupBy(relaxed("Genre").alias("_g")).agg(
         _pick_spelling("Genre"), F.count(F.lit(1)).alias("BooksCount")
     ).drop("_g")
 
 
-def employee_directory(spark: SparkSession, root: str) -> DataFrame:
+def employee_directory(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All employees with role and e-mail, as stored."""
-    return Tables(spark, root).employees.select("EmployeeID", "Name", "Role", "Email")
+    return Tables.of(spark, root).employees.select("EmployeeID", "Name", "Role", "Email")
 
 
-def author_directory(spark: SparkSession, root: str) -> DataFrame:
+def author_directory(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All authors with e-mail and country, as stored."""
-    return Tables(spark, root).authors.select("AuthorID", "Name", "Email", "Country")
+    return Tables.of(spark, root).authors.select("AuthorID", "Name", "Email", "Country")
 
 
-def book_catalog(spark: SparkSession, root: str) -> DataFrame:
+def book_catalog(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All books with genre, ISBN and year, as stored."""
-    return Tables(spark, root).books.select("BookID", "Title", "Genre", "ISBN", "PublishYear")
+    return Tables.of(spark, root).books.select("BookID", "Title", "Genre", "ISBN", "PublishYear")
 
 
-def author_contacts(spark: SparkSession, root: str, country: str = "Ukraine") -> DataFrame:
+def author_contacts(spark: SparkSession, root: str | Tables, country: str = "Ukraine") -> DataFrame:
     """Names and e-mails of one country's authors, sorted by name ignoring case and accents."""
-    a = Tables(spark, root).authors
+    a = Tables.of(spark, root).authors
     return (
         a.where(relaxed_eq("Country", country))
         .select("AuthorID", "Name", "Email")
@@ -153,9 +153,9 @@ def author_contacts(spark: SparkSession, root: str, country: str = "Ukraine") ->
     )
 
 
-def lead_authors(spark: SparkSession, root: str) -> DataFrame:
+def lead_authors(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Each book's lead author (AuthorOrder 1) where book and author exist."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     leads = t.author_book.where(F.col("AuthorOrder") == 1).select("AuthorID", "BookID").distinct()
     return (
         leads.join(t.books.select("BookID", "Title"), "BookID")
@@ -164,9 +164,9 @@ def lead_authors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def employee_assignments(spark: SparkSession, root: str) -> DataFrame:
+def employee_assignments(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Which employee works on which book with what task."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     rows = t.employee_book.distinct()
     return (
         rows.join(t.employees.select("EmployeeID", F.col("Name").alias("Employee")), "EmployeeID")
@@ -177,9 +177,9 @@ def employee_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 # --- orders ----------------------------------------------------------------------
 
-def order_lines(spark: SparkSession, root: str) -> DataFrame:
+def order_lines(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Every distinct line of an existing order and book, with its line total."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return (
         _lines(t)
         .join(t.book_orders.select("OrderID", "OrderDate", "ClientName"), "OrderID")
@@ -195,44 +195,44 @@ def _order_totals(t: Tables) -> DataFrame:
     return _lines(t).groupBy("OrderID").agg(money_sum("LineValue").alias("OrderTotal"))
 
 
-def order_totals(spark: SparkSession, root: str) -> DataFrame:
+def order_totals(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Total value of each existing order that has lines."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return _order_totals(t).join(t.book_orders, "OrderID").select("OrderID", "OrderDate", "ClientName", "OrderTotal")
 
 
-def order_revenue_rounded(spark: SparkSession, root: str) -> DataFrame:
+def order_revenue_rounded(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Revenue of each OrderID found in the lines, rounded half away from zero to cents."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return _order_totals(t).select("OrderID", F.round("OrderTotal", 2).cast(MONEY_SUM).alias("TotalRevenue"))
 
 
 def orders_in_period(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     start: DateLike = dt.date(2025, 5, 1),
     end: DateLike = dt.date(2025, 5, 31),
     statuses: tuple[str, ...] = ("New", "Completed"),
 ) -> DataFrame:
     """Orders dated within [start, end] whose status is one of ``statuses`` (relaxed)."""
-    o = Tables(spark, root).book_orders
+    o = Tables.of(spark, root).book_orders
     return (
         o.where(F.col("OrderDate").between(as_date(start), as_date(end)) & relaxed_in("Status", statuses))
         .select("OrderID", "OrderDate", "ClientName", "Status")
     )
 
 
-def client_order_counts(spark: SparkSession, root: str) -> DataFrame:
+def client_order_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Orders per client, client names grouped loosely."""
-    o = Tables(spark, root).book_orders
+    o = Tables.of(spark, root).book_orders
     return o.groupBy(relaxed("ClientName").alias("_c")).agg(
         _pick_spelling("ClientName"), F.count(F.lit(1)).alias("OrderCount")
     ).drop("_c")
 
 
-def aged_orders(spark: SparkSession, root: str, as_of: DateLike = None, days: int = 100) -> DataFrame:
+def aged_orders(spark: SparkSession, root: str | Tables, as_of: DateLike = None, days: int = 100) -> DataFrame:
     """Orders placed more than ``days`` days before ``as_of`` (today by default)."""
-    o = Tables(spark, root).book_orders
+    o = Tables.of(spark, root).book_orders
     ref = as_date(as_of)
     # Stated on the raw date so that the filter can reach the scan.
     return o.where(F.col("OrderDate") < F.date_sub(ref, days)).select(
@@ -240,15 +240,15 @@ def aged_orders(spark: SparkSession, root: str, as_of: DateLike = None, days: in
     )
 
 
-def odd_quantities(spark: SparkSession, root: str) -> DataFrame:
+def odd_quantities(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Each distinct line's quantity modulo 2, with the quantity's sign."""
-    oi = distinct_lines(Tables(spark, root))
+    oi = distinct_lines(Tables.of(spark, root))
     return oi.select("OrderItemID", "Quantity", F.try_mod(F.col("Quantity"), F.lit(2)).cast("int").alias("IsOdd"))
 
 
-def average_unit_price(spark: SparkSession, root: str) -> DataFrame:
+def average_unit_price(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Mean unit price over distinct lines, exact, rounded half away from zero to cents."""
-    oi = distinct_lines(Tables(spark, root))
+    oi = distinct_lines(Tables.of(spark, root))
     sums = oi.agg(
         F.sum("UnitPrice").cast("decimal(38,2)").alias("s"),
         F.count("UnitPrice").alias("n"),
@@ -270,16 +270,16 @@ def average_unit_price(spark: SparkSession, root: str) -> DataFrame:
 
 # --- books and revenue -----------------------------------------------------------
 
-def titles_over_revenue(spark: SparkSession, root: str, threshold: Decimal | float = Decimal(1000)) -> DataFrame:
+def titles_over_revenue(spark: SparkSession, root: str | Tables, threshold: Decimal | float = Decimal(1000)) -> DataFrame:
     """Titles (grouped loosely) whose revenue is strictly above ``threshold``."""
-    sold = _sold_books(Tables(spark, root))
+    sold = _sold_books(Tables.of(spark, root))
     titles = sold.groupBy(relaxed("Title").alias("_t")).agg(_pick_spelling("Title"), money_sum("Revenue").alias("Revenue"))
     return titles.where(F.col("Revenue") > F.lit(Decimal(str(threshold)))).select("Title", "Revenue")
 
 
-def ordered_books(spark: SparkSession, root: str) -> DataFrame:
+def ordered_books(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Books with at least one order line."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return t.books.join(distinct_keys(t.order_item, "BookID"), "BookID", "left_semi").select("BookID", "Title")
 
 
@@ -288,21 +288,21 @@ def _authors_of_sold_books(t: Tables) -> DataFrame:
     return distinct_keys(t.author_book.join(sold, "BookID", "left_semi"), "AuthorID")
 
 
-def authors_with_sales(spark: SparkSession, root: str) -> DataFrame:
+def authors_with_sales(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Authors credited with at least one ordered book."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return t.authors.join(_authors_of_sold_books(t), "AuthorID", "left_semi").select("AuthorID", "Name")
 
 
-def authors_without_sales(spark: SparkSession, root: str) -> DataFrame:
+def authors_without_sales(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Authors none of whose books was ordered, authors without books included."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     return t.authors.join(_authors_of_sold_books(t), "AuthorID", "left_anti").select("AuthorID", "Name")
 
 
-def genre_rank(spark: SparkSession, root: str) -> DataFrame:
+def genre_rank(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Titles ranked by revenue within their genre (RANK: ties share, gaps follow)."""
-    sold = _sold_books(Tables(spark, root))
+    sold = _sold_books(Tables.of(spark, root))
     groups = sold.groupBy(relaxed("Title").alias("_t"), relaxed("Genre").alias("_g")).agg(
         _pick_spelling("Title"), _pick_spelling("Genre"), money_sum("Revenue").alias("Revenue")
     )
@@ -310,25 +310,25 @@ def genre_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("Title", "Genre", "Revenue", "GenreRank")
 
 
-def genre_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+def genre_dense_rank(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Books ranked by revenue within their genre (DENSE_RANK: no gaps)."""
-    sold = _sold_books(Tables(spark, root)).select(
+    sold = _sold_books(Tables.of(spark, root)).select(
         "BookID", "Title", "Genre", F.col("Revenue").cast(MONEY_SUM).alias("Revenue"), relaxed("Genre").alias("_g")
     )
     ranked = rank_by(sold, ["_g"], "Revenue", descending=True, out="GenreRank", dense=True)
     return ranked.select("BookID", "Title", "Genre", "Revenue", "GenreRank")
 
 
-def author_book_counts(spark: SparkSession, root: str) -> DataFrame:
+def author_book_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Distinct authorship rows per existing author."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     counts = t.author_book.distinct().groupBy("AuthorID").agg(F.count(F.lit(1)).alias("BooksCount"))
     return counts.join(t.authors, "AuthorID").select("AuthorID", "Name", "BooksCount")
 
 
-def book_sales(spark: SparkSession, root: str) -> DataFrame:
+def book_sales(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Units and revenue of each existing book that has lines."""
-    sold = _sold_books(Tables(spark, root))
+    sold = _sold_books(Tables.of(spark, root))
     return sold.select(
         "BookID", "Title", F.col("Units").cast("bigint").alias("QtySold"), F.col("Revenue").cast(MONEY_SUM).alias("Revenue")
     )
@@ -339,9 +339,9 @@ def _mean_threshold(df: DataFrame, value: str) -> tuple[Decimal, int]:
     return (row["s"] or Decimal(0), row["n"])
 
 
-def books_above_avg_book(spark: SparkSession, root: str) -> DataFrame:
+def books_above_avg_book(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Books whose revenue is above the mean revenue of sold books (exact comparison)."""
-    sold = _sold_books(Tables(spark, root)).select(
+    sold = _sold_books(Tables.of(spark, root)).select(
         "BookID", "Title", F.col("Revenue").cast(MONEY_SUM).alias("Revenue")
     )
     total, n = _mean_threshold(sold, "Revenue")
@@ -351,9 +351,9 @@ def books_above_avg_book(spark: SparkSession, root: str) -> DataFrame:
     return sold.where(F.col("Revenue") * F.lit(n) > F.lit(total))
 
 
-def titles_above_avg_line(spark: SparkSession, root: str) -> DataFrame:
+def titles_above_avg_line(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Titles (grouped loosely) whose revenue exceeds the mean value of one order line."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     total, n = _mean_threshold(_lines(t), "LineValue")
     sold = _sold_books(t)
     titles = sold.groupBy(relaxed("Title").alias("_t")).agg(_pick_spelling("Title"), money_sum("Revenue").alias("Revenue"))
@@ -368,9 +368,9 @@ def _author_credits(t: Tables) -> DataFrame:
     return pairs.join(_book_totals(t), "BookID", "left")
 
 
-def top_authors(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+def top_authors(spark: SparkSession, root: str | Tables, k: int = 1) -> DataFrame:
     """The k authors with the highest revenue; co-authors each get a book's whole revenue."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     credited = _author_credits(t).where(F.col("Units").isNotNull() | F.col("Revenue").isNotNull())
     per_author = credited.groupBy("AuthorID").agg(money_sum("Revenue").alias("TotalRevenue"))
     named = per_author.join(t.authors.select("AuthorID", "Name"), "AuthorID")
@@ -379,9 +379,9 @@ def top_authors(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     )
 
 
-def top_genres_by_units(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_genres_by_units(spark: SparkSession, root: str | Tables, k: int = 5) -> DataFrame:
     """The k genres (grouped loosely) that sold the most copies."""
-    sold = _sold_books(Tables(spark, root))
+    sold = _sold_books(Tables.of(spark, root))
     genres = sold.groupBy(relaxed("Genre").alias("_g")).agg(
         _pick_spelling("Genre"), F.sum("Units").cast("bigint").alias("TotalSold")
     )
@@ -390,9 +390,9 @@ def top_genres_by_units(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     )
 
 
-def book_sales_view(spark: SparkSession, root: str) -> DataFrame:
+def book_sales_view(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Revenue of every book, NULL for unsold ones, highest first and NULLs last."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     revenue = _book_totals(t).select("BookID", "Revenue")
     return (
         t.books.select("BookID", "Title")
@@ -402,9 +402,9 @@ def book_sales_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def book_eras(spark: SparkSession, root: str, new_from: int = 2025, modern_from: int = 2020) -> DataFrame:
+def book_eras(spark: SparkSession, root: str | Tables, new_from: int = 2025, modern_from: int = 2020) -> DataFrame:
     """Classify books as new, modern or archive by publication year."""
-    b = Tables(spark, root).books
+    b = Tables.of(spark, root).books
     year = F.col("PublishYear")
     category = (
         F.when(year >= new_from, F.lit(ERA_NEW))
@@ -414,15 +414,15 @@ def book_eras(spark: SparkSession, root: str, new_from: int = 2025, modern_from:
     return b.select("BookID", "Title", "PublishYear", category.alias("Category"))
 
 
-def title_lengths(spark: SparkSession, root: str) -> DataFrame:
+def title_lengths(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Length of each title in UTF-8 bytes."""
-    b = Tables(spark, root).books
+    b = Tables.of(spark, root).books
     return b.select("BookID", "Title", byte_length("Title").cast("int").alias("TitleLength"))
 
 
-def top_books_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def top_books_per_genre(spark: SparkSession, root: str | Tables, k: int = 3) -> DataFrame:
     """The k best-selling books of each genre (grouped loosely) by revenue."""
-    sold = _sold_books(Tables(spark, root)).select(
+    sold = _sold_books(Tables.of(spark, root)).select(
         "BookID", "Title", "Genre", F.col("Revenue").cast(MONEY_SUM).alias("Revenue"), relaxed("Genre").alias("_g")
     )
     top = top_k_per_group(sold, ["_g"], [("Revenue", False), ("BookID", True)], k, "position", spread_by="BookID")
@@ -431,42 +431,42 @@ def top_books_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 
 # --- authors and employees ------------------------------------------------------
 
-def author_names_upper(spark: SparkSession, root: str) -> DataFrame:
+def author_names_upper(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Author names in Unicode upper case."""
-    a = Tables(spark, root).authors
+    a = Tables.of(spark, root).authors
     return a.select("AuthorID", F.upper("Name").alias("AuthorNameUpper"))
 
 
-def employee_signatures(spark: SparkSession, root: str) -> DataFrame:
+def employee_signatures(spark: SparkSession, root: str | Tables) -> DataFrame:
     """'Name <Email>' per employee; NULL when either part is NULL."""
-    e = Tables(spark, root).employees
+    e = Tables.of(spark, root).employees
     return e.select("EmployeeID", F.concat("Name", F.lit(" <"), "Email", F.lit(">")).alias("Signature"))
 
 
-def employees_in_domain(spark: SparkSession, root: str, text: str = "inkwell.example") -> DataFrame:
+def employees_in_domain(spark: SparkSession, root: str | Tables, text: str = "inkwell.example") -> DataFrame:
     """Employees whose e-mail contains ``text``, ignoring case and accents."""
-    e = Tables(spark, root).employees
+    e = Tables.of(spark, root).employees
     return e.where(contains_ci("Email", text)).select("EmployeeID", "Name", "Email")
 
 
-def author_phones(spark: SparkSession, root: str, placeholder: str = PHONE_PLACEHOLDER) -> DataFrame:
+def author_phones(spark: SparkSession, root: str | Tables, placeholder: str = PHONE_PLACEHOLDER) -> DataFrame:
     """Phone numbers with a placeholder where none is known."""
-    a = Tables(spark, root).authors
+    a = Tables.of(spark, root).authors
     return a.select("AuthorID", "Name", F.coalesce("Phone", F.lit(placeholder)).alias("PhoneDisplay"))
 
 
-def employee_email_check(spark: SparkSession, root: str) -> DataFrame:
+def employee_email_check(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Flag e-mails as valid when they contain an at sign."""
-    e = Tables(spark, root).employees
+    e = Tables.of(spark, root).employees
     check = F.when(F.coalesce(F.contains("Email", F.lit("@")), F.lit(False)), F.lit(EMAIL_VALID)).otherwise(
         F.lit(EMAIL_INVALID)
     )
     return e.select("EmployeeID", "Name", "Email", check.alias("CheckEmail"))
 
 
-def author_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+def author_sales_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Per author: books credited, units and revenue, each co-author credited in full."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     per_author = _author_credits(t).groupBy("AuthorID").agg(
         F.count(F.lit(1)).alias("books"),
         F.sum("Units").alias("units"),
@@ -485,9 +485,9 @@ def _active_on(as_of: Column) -> Column:
     return F.col("EndDate").isNull() | (F.col("EndDate") >= as_of)
 
 
-def employee_workload(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+def employee_workload(spark: SparkSession, root: str | Tables, as_of: DateLike = None) -> DataFrame:
     """Per employee: books and (book, task) pairs assigned, and contracts active on ``as_of``."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     ref = as_date(as_of)
     assigned = t.employee_book.groupBy("EmployeeID").agg(
         F.count_distinct("BookID").alias("books"),
@@ -515,9 +515,9 @@ def employee_workload(spark: SparkSession, root: str, as_of: DateLike = None) ->
 
 # --- clients ------------------------------------------------------------------------
 
-def client_order_summary(spark: SparkSession, root: str) -> DataFrame:
+def client_order_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Per client (grouped loosely): orders, lines, units, revenue, first and last order."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     per_order = _lines(t).groupBy("OrderID").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("Quantity").alias("_units"),
@@ -535,9 +535,9 @@ def client_order_summary(spark: SparkSession, root: str) -> DataFrame:
     ).drop("_c")
 
 
-def client_name_variants(spark: SparkSession, root: str) -> DataFrame:
+def client_name_variants(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Clients stored under several spellings that compare equal loosely."""
-    o = Tables(spark, root).book_orders
+    o = Tables.of(spark, root).book_orders
     groups = o.groupBy(relaxed("ClientName").alias("_c")).agg(
         _pick_spelling("ClientName"),
         F.count_distinct("ClientName").alias("spellings"),
@@ -554,39 +554,39 @@ def _with_owner_names(t: Tables) -> DataFrame:
     return t.contracts.join(authors, "AuthorID", "left").join(employees, "EmployeeID", "left")
 
 
-def contract_register(spark: SparkSession, root: str) -> DataFrame:
+def contract_register(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All contracts with the names of their author and employee owners."""
-    c = _with_owner_names(Tables(spark, root))
+    c = _with_owner_names(Tables.of(spark, root))
     return c.select("ContractID", "Author", "Employee", "ContractType", "StartDate", "EndDate")
 
 
-def active_contracts(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+def active_contracts(spark: SparkSession, root: str | Tables, as_of: DateLike = None) -> DataFrame:
     """Contracts with no end date or one on or after ``as_of`` (today by default).
 
     The start date is not tested, so contracts starting later count too.
     """
-    c = _with_owner_names(Tables(spark, root))
+    c = _with_owner_names(Tables.of(spark, root))
     return c.where(_active_on(as_date(as_of))).select(
         "ContractID", "ContractType", "Author", "Employee", "StartDate", "EndDate"
     )
 
 
-def contracts_by_start(spark: SparkSession, root: str) -> DataFrame:
+def contracts_by_start(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All contracts, latest start first."""
-    c = Tables(spark, root).contracts
+    c = Tables.of(spark, root).contracts
     return c.select("ContractID", "ContractType", "StartDate", "EndDate").orderBy(F.col("StartDate").desc())
 
 
-def contract_status(spark: SparkSession, root: str) -> DataFrame:
+def contract_status(spark: SparkSession, root: str | Tables) -> DataFrame:
     """'Active' when a contract has no end date, 'Closed' otherwise."""
-    c = Tables(spark, root).contracts
+    c = Tables.of(spark, root).contracts
     status = F.when(F.col("EndDate").isNull(), F.lit("Active")).otherwise(F.lit("Closed"))
     return c.select("ContractID", status.alias("ContractStatus"))
 
 
-def contract_start_parts(spark: SparkSession, root: str) -> DataFrame:
+def contract_start_parts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Calendar year and month of each contract's start."""
-    c = Tables(spark, root).contracts
+    c = Tables.of(spark, root).contracts
     return c.select(
         "ContractID", F.year("StartDate").cast("int").alias("YearStart"), F.month("StartDate").cast("int").alias("MonthStart")
     )

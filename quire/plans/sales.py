@@ -73,10 +73,10 @@ def filtered_fact(t: Tables, date_from: DateLike = None, date_to: DateLike = Non
     return within_dates(sales_fact_frame(t), "OrderDate", date_from, date_to)
 
 
-def build_sales_fact(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def build_sales_fact(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Write the sales fact as a table snapshot and return the written rows."""
     store = store or default_store(spark, "build_sales_fact")
-    return store.write_and_read("sales_fact", sales_fact_frame(Tables(spark, root)))
+    return store.write_and_read("sales_fact", sales_fact_frame(Tables.of(spark, root)))
 
 
 # --- revenue by one dimension -------------------------------------------------
@@ -92,9 +92,9 @@ def revenue_by_title_frame(t: Tables, date_from: DateLike = None, date_to: DateL
     return titled.groupBy("Title").agg(money_sum_or_zero("Revenue").alias("Revenue"))
 
 
-def revenue_by_title(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def revenue_by_title(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Sales revenue per title, for an optional order-date range."""
-    return revenue_by_title_frame(Tables(spark, root), date_from, date_to)
+    return revenue_by_title_frame(Tables.of(spark, root), date_from, date_to)
 
 
 def revenue_by_date_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
@@ -105,9 +105,9 @@ def revenue_by_date_frame(t: Tables, date_from: DateLike = None, date_to: DateLi
     return dated.groupBy("OrderDate").agg(money_sum_or_zero("Revenue").alias("Revenue"))
 
 
-def revenue_by_date(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def revenue_by_date(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Daily sales revenue; days without lines are absent."""
-    return revenue_by_date_frame(Tables(spark, root), date_from, date_to)
+    return revenue_by_date_frame(Tables.of(spark, root), date_from, date_to)
 
 
 def revenue_by_month_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
@@ -117,9 +117,9 @@ def revenue_by_month_frame(t: Tables, date_from: DateLike = None, date_to: DateL
     )
 
 
-def revenue_by_month(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def revenue_by_month(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Monthly sales revenue as 'yyyy-MM' labels; months without lines are absent."""
-    return revenue_by_month_frame(Tables(spark, root), date_from, date_to)
+    return revenue_by_month_frame(Tables.of(spark, root), date_from, date_to)
 
 
 def revenue_by_genre_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
@@ -128,9 +128,9 @@ def revenue_by_genre_frame(t: Tables, date_from: DateLike = None, date_to: DateL
     return genred.groupBy("Genre").agg(money_sum_or_zero("Revenue").alias("Revenue"))
 
 
-def revenue_by_genre(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def revenue_by_genre(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Sales revenue per exact genre spelling; NULL genres are left out."""
-    return revenue_by_genre_frame(Tables(spark, root), date_from, date_to)
+    return revenue_by_genre_frame(Tables.of(spark, root), date_from, date_to)
 
 
 # --- KPIs, order rollup, extent ----------------------------------------------
@@ -163,9 +163,9 @@ def sales_kpis_frame(t: Tables, date_from: DateLike = None, date_to: DateLike =
     )
 
 
-def sales_kpis(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def sales_kpis(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Orders, units, revenue and mean order value as (metric, value) rows."""
-    return sales_kpis_frame(Tables(spark, root), date_from, date_to)
+    return sales_kpis_frame(Tables.of(spark, root), date_from, date_to)
 
 
 def order_summary_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
@@ -183,9 +183,9 @@ def order_summary_frame(t: Tables, date_from: DateLike = None, date_to: DateLike
     )
 
 
-def order_summary(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def order_summary(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Per-order lines, units and revenue with the order's date and client."""
-    return order_summary_frame(Tables(spark, root), date_from, date_to)
+    return order_summary_frame(Tables.of(spark, root), date_from, date_to)
 
 
 def sales_extent_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
@@ -198,14 +198,14 @@ def sales_extent_frame(t: Tables, date_from: DateLike = None, date_to: DateLike
     )
 
 
-def sales_extent(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def sales_extent(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Number of lines and first and last order date after the date filter."""
-    return sales_extent_frame(Tables(spark, root), date_from, date_to)
+    return sales_extent_frame(Tables.of(spark, root), date_from, date_to)
 
 
-def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+def table_shapes(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Rows (repeats included) and columns of the three tables the analysis loads."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     parts = [
         t[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(t[name].columns)).alias("column_count")
@@ -244,17 +244,17 @@ def pareto_frame(titles: DataFrame) -> tuple[DataFrame, Decimal]:
     )
 
 
-def title_pareto(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def title_pareto(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Pareto curve of titles: revenue, cumulative revenue and cumulative percent."""
-    curve, _ = pareto_frame(revenue_by_title_frame(Tables(spark, root), date_from, date_to))
+    curve, _ = pareto_frame(revenue_by_title_frame(Tables.of(spark, root), date_from, date_to))
     return curve
 
 
 def pareto_leaders(
-    spark: SparkSession, root: str, cutoff: float | Decimal = 80, date_from: DateLike = None, date_to: DateLike = None
+    spark: SparkSession, root: str | Tables, cutoff: float | Decimal = 80, date_from: DateLike = None, date_to: DateLike = None
 ) -> DataFrame:
     """Titles of the Pareto curve up to and including the first that reaches ``cutoff`` percent."""
-    curve, total = pareto_frame(revenue_by_title_frame(Tables(spark, root), date_from, date_to))
+    curve, total = pareto_frame(revenue_by_title_frame(Tables.of(spark, root), date_from, date_to))
     limit = Decimal(str(cutoff)) * total
     before = (F.col("CumulativeRevenue") - F.col("Revenue")) * F.lit(Decimal(100))
     return curve.where(F.lit(total > 0) & (before < F.lit(limit)))
@@ -276,14 +276,14 @@ def genre_year_matrix_frame(t: Tables, date_from: DateLike = None, date_to: Date
     )
 
 
-def genre_year_matrix(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def genre_year_matrix(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Revenue by genre and publication year for every pair of occurring values, empty cells 0."""
-    return genre_year_matrix_frame(Tables(spark, root), date_from, date_to)
+    return genre_year_matrix_frame(Tables.of(spark, root), date_from, date_to)
 
 
-def monthly_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+def monthly_running_revenue(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Monthly revenue with its running total since the first month."""
-    months = revenue_by_month_frame(Tables(spark, root))
+    months = revenue_by_month_frame(Tables.of(spark, root))
     # Months are bounded by the calendar (twelve a year), so one ordered
     # window over them stays small whatever the size of the data.
     w = Window.orderBy("YearMonth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -292,9 +292,9 @@ def monthly_running_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+def genre_monthly_share(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Each genre's revenue per month and its share of the month's revenue."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     lines = dated_lines(t, with_order=True).where(F.col("OrderDate").isNotNull())
     per_book_month = lines.groupBy(year_month("OrderDate").alias("YearMonth"), "BookID").agg(
         F.sum("Revenue").alias("Revenue")
@@ -309,15 +309,15 @@ def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
 
 # --- status and monthly KPIs -----------------------------------------------------
 
-def revenue_by_status(spark: SparkSession, root: str, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+def revenue_by_status(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     """Orders, lines, units and revenue per stored order status.
 
     Revenue counts canceled orders too, so this split shows how much of it
     is canceled or still open. Statuses compare exactly; lines of missing
     orders and orders without a status fall in the NULL group.
     """
-    per_order = _per_order(Tables(spark, root), date_from, date_to)
-    with_status = per_order.join(Tables(spark, root).book_orders.select("OrderID", "Status"), "OrderID", "left")
+    per_order = _per_order(Tables.of(spark, root), date_from, date_to)
+    with_status = per_order.join(Tables.of(spark, root).book_orders.select("OrderID", "Status"), "OrderID", "left")
     return with_status.groupBy("Status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("Lines").cast("bigint").alias("lines"),
@@ -326,9 +326,9 @@ def revenue_by_status(spark: SparkSession, root: str, date_from: DateLike = None
     )
 
 
-def monthly_order_kpis(spark: SparkSession, root: str) -> DataFrame:
+def monthly_order_kpis(spark: SparkSession, root: str | Tables) -> DataFrame:
     """The headline KPIs per calendar month of order date: orders, units, revenue, mean order value."""
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     per_order = _per_order(t, None, None).join(t.book_orders.select("OrderID", "OrderDate"), "OrderID", "inner")
     monthly = per_order.where(F.col("OrderDate").isNotNull()).groupBy(year_month("OrderDate").alias("YearMonth")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -379,7 +379,7 @@ def dashboard_frames(t: Tables, date_from: DateLike = None, date_to: DateLike =
 
 def export_sales_reports(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     out: str | None = None,
     date_from: DateLike = None,
     date_to: DateLike = None,
@@ -389,7 +389,7 @@ def export_sales_reports(
 
     out = (out or work_dir(spark, "sales-reports")).rstrip("/")
     counts = []
-    for name, frame in dashboard_frames(Tables(spark, root), date_from, date_to).items():
+    for name, frame in dashboard_frames(Tables.of(spark, root), date_from, date_to).items():
         written = write_csv(frame, f"{out}/{name}")
         counts.append((name, written))
     return spark.createDataFrame(counts, "report string, row_count bigint")

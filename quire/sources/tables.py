@@ -215,18 +215,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily read publisher tables from a folder of Parquet exports.
+    """Lazily read publisher tables from a folder of Parquet exports or a catalog database.
 
     Attribute access (``t.books``) reads the table under its declared schema;
     nothing is scanned until an action runs, so column pruning and filter
-    pushdown reach each scan.
+    pushdown reach each scan. ``deduplicated`` marks tables known to hold no
+    exact repeated rows (the clean output of the validated load), which lets
+    the sales jobs skip their de-duplication shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        overrides: dict[str, DataFrame] | None = None,
+        database: str | None = None,
+        deduplicated: bool = False,
+    ):
         self.spark = spark
         self.root = root
+        self.database = database
+        self.deduplicated = deduplicated
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
+        """A table set from a folder of exports, or the given table set itself."""
+        return source if isinstance(source, Tables) else cls(spark, source)
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, deduplicated: bool = True) -> "Tables":
+        """The tables of a catalog database, such as one made by ``publish_clean_tables``."""
+        return cls(spark, "", database=database, deduplicated=deduplicated)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SPECS:
             raise AttributeError(name)
@@ -234,14 +255,18 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            if self.database:
+                table = self.spark.table(f"`{self.database}`.`{name}`")
+                self._frames[name] = table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in SPECS[name].schema.fields])
+            else:
+                self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this table set with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        return Tables(self.spark, self.root, frames)
+        return Tables(self.spark, self.root, frames, self.database, self.deduplicated)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":

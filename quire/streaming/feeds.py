@@ -123,7 +123,7 @@ def order_changes_stream(
     deleted orders are written.
     """
     store = store or default_store(spark, "order_changes_stream")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     known = t.book_orders.select("OrderID")
     changes = feed(spark, root, "order_changes", source, max_files)
     valid = changes.join(known, "OrderID", "left_semi").where(
@@ -199,7 +199,7 @@ def line_requests_stream(
     appends nothing twice.
     """
     store = store or default_store(spark, "line_requests_stream")
-    t = Tables(spark, root)
+    t = Tables.of(spark, root)
     requests = feed(spark, root, "line_requests", source, max_files)
 
     def publish(batch: DataFrame, _epoch: int) -> None:

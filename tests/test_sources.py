@@ -94,3 +94,23 @@ def test_scale_settings_apply_to_a_running_session(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     spark.conf.set("spark.sql.shuffle.partitions", before)
     spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_clean_tables_bucketed_by_order_skip_the_line_shuffle(spark, data_dir, tmp_path):
+    from quire.plans import quality, sales
+    from quire.sources.catalog import publish_clean_tables
+
+    root = f"{data_dir}/sf0.001"
+    store = TableStore(spark, str(tmp_path / "load"))
+    quality.load_publisher_tables(spark, root, store=store)
+    publish_clean_tables(spark, store, "quire_clean_test", str(tmp_path / "clean_db"), bucket_count=4)
+    clean = Tables.from_catalog(spark, "quire_clean_test")
+    kpis = sales.sales_kpis(spark, clean)
+    rows = {r.metric: r.value for r in kpis.collect()}
+    final = kpis._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "Exchange hashpartitioning(OrderID" not in final
+    # The same figures as the raw export restricted to accepted rows.
+    accepted = Tables.from_frames(spark, {"order_item": store.read("clean/order_item"), "book_orders": store.read("clean/book_orders")})
+    want = {r.metric: r.value for r in sales.sales_kpis_frame(accepted).collect()}
+    assert rows == want
+    spark.sql("DROP DATABASE quire_clean_test CASCADE")
