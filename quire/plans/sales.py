@@ -354,17 +354,19 @@ DASHBOARD_REPORTS = (
 def dashboard_frames(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> dict[str, DataFrame]:
     """The dashboard's reports over one date-filtered input.
 
-    The date filter is applied once, to the order-item lines shared by all
-    reports, so every percentage refers to the filtered total.
+    The distinct order lines are filtered once and materialized, so every
+    report reads the same filtered lines (each percentage refers to the
+    filtered total) and the de-duplication shuffle runs once, not once per
+    report.
     """
+    lines = distinct_lines(t)
     if _bounded(date_from, date_to):
-        kept = t.order_item.join(
-            within_dates(t.book_orders.select("OrderID", "OrderDate"), "OrderDate", date_from, date_to),
-            "OrderID",
-            "left_semi",
-        )
-        t = t.with_table("order_item", _materialize(kept))
-    titles = revenue_by_title_frame(t)
+        dated = within_dates(t.book_orders.select("OrderID", "OrderDate"), "OrderDate", date_from, date_to)
+        lines = lines.join(dated.select("OrderID"), "OrderID", "left_semi")
+    t = Tables.from_frames(
+        t.spark, {"order_item": _materialize(lines), "book_orders": t.book_orders, "books": t.books}, deduplicated=True
+    )
+    titles = _materialize(revenue_by_title_frame(t))
     curve, _ = pareto_frame(titles)
     return {
         "revenue_by_title": titles,

@@ -269,6 +269,6 @@ class Tables:
         return Tables(self.spark, self.root, frames, self.database, self.deduplicated)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], deduplicated: bool = False) -> "Tables":
         """A table set made of given DataFrames, for callers that hold no files."""
-        return cls(spark, "", frames)
+        return cls(spark, "", frames, deduplicated=deduplicated)

@@ -117,3 +117,15 @@ def test_export_writes_one_csv_folder_per_report(spark, seed_root, tmp_path):
 
     back = read_csv(spark, f"{out}/revenue_by_genre", "Genre string, Revenue decimal(31,2)").collect()
     assert {r.Genre: r.Revenue for r in back}["Навчальна"] == D("307.20")
+
+
+def test_export_with_bounds_counts_the_same_rows_as_each_report(spark, data_dir, tmp_path):
+    import os
+
+    root = os.path.join(data_dir, "sf0.001")
+    lo, hi = dt.date(2023, 1, 1), dt.date(2024, 6, 30)
+    counts = {r.report: r.row_count for r in sales.export_sales_reports(spark, root, str(tmp_path / "x"), lo, hi).collect()}
+    assert counts["revenue_by_title"] == sales.revenue_by_title(spark, root, lo, hi).count()
+    assert counts["revenue_by_date"] == sales.revenue_by_date(spark, root, lo, hi).count()
+    assert counts["genre_year_matrix"] == sales.genre_year_matrix(spark, root, lo, hi).count()
+    assert counts["title_pareto"] == counts["revenue_by_title"]
