@@ -34,6 +34,7 @@ from quire.functions.text import (
 from quire.operators.ordering import rank_by, top_k_per_group
 from quire.operators.integrity import distinct_keys
 from quire.plans.lines import distinct_lines
+from quire.sources.catalog import register_views
 from quire.sources.tables import PUBLISHER_TABLES, Tables
 
 # Labels of the book-era classification, as the publisher's reports print them.
@@ -391,15 +392,21 @@ def top_genres_by_units(spark: SparkSession, root: str | Tables, k: int = 5) ->
 
 
 def book_sales_view(spark: SparkSession, root: str | Tables) -> DataFrame:
-    """Revenue of every book, NULL for unsold ones, highest first and NULLs last."""
+    """Revenue of every book, NULL for unsold ones, highest first and NULLs last.
+
+    The result is also registered as the temporary view ``book_sales_view``
+    for SQL users of the session.
+    """
     t = Tables.of(spark, root)
     revenue = _book_totals(t).select("BookID", "Revenue")
-    return (
+    view = (
         t.books.select("BookID", "Title")
         .join(revenue, "BookID", "left")
         .select("BookID", "Title", F.col("Revenue").cast(MONEY_SUM).alias("Revenue"))
         .orderBy(F.col("Revenue").desc_nulls_last())
     )
+    register_views({"book_sales_view": view})
+    return view
 
 
 def book_eras(spark: SparkSession, root: str | Tables, new_from: int = 2025, modern_from: int = 2020) -> DataFrame:
