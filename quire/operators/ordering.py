@@ -41,6 +41,10 @@ _POS = "_range_pos"
 SINGLE_TASK_ROWS = 1_000_000
 
 
+def _limit(single_task_rows: int | None) -> int:
+    return SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+
+
 def _sort_exprs(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
@@ -108,7 +112,7 @@ def running_sum(
     out: str,
     partition_by: Sequence[str] = (),
     ranges: int = 32,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this row and every row before it.
 
@@ -123,7 +127,7 @@ def running_sum(
     v = F.col(value) if isinstance(value, str) else value
     parts = list(partition_by)
     rows, bounds = sketch(df, order[0], ranges)
-    if rows <= single_task_rows:
+    if rows <= _limit(single_task_rows):
         # Small enough for one task per group: the plain ordered window.
         frame = Window.partitionBy(*parts).orderBy(*_sort_exprs(order)).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -155,7 +159,7 @@ def consecutive_numbers(
     out: str,
     start: int | Column = 1,
     ranges: int = 32,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ``order`` with no gap and no repeat."""
     numbered = running_sum(
@@ -175,7 +179,7 @@ def rank_by(
     out: str,
     dense: bool = False,
     ranges: int = 32,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Rank rows by one value within groups, as RANK or DENSE_RANK would.
 
@@ -188,7 +192,7 @@ def rank_by(
     # so it is computed once and kept in the shared checkpoint folder.
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
-    if df.count() <= single_task_rows:
+    if df.count() <= _limit(single_task_rows):
         sort = F.col(value).desc() if descending else F.col(value).asc()
         fn = F.dense_rank() if dense else F.rank()
         return df.withColumn(out, fn.over(Window.partitionBy(*parts).orderBy(sort)).cast("int"))
