@@ -114,3 +114,12 @@ def test_clean_tables_bucketed_by_order_skip_the_line_shuffle(spark, data_dir, t
     want = {r.metric: r.value for r in sales.sales_kpis_frame(accepted).collect()}
     assert rows == want
     spark.sql("DROP DATABASE quire_clean_test CASCADE")
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
+    from quire.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"title_pareto", "check_unique", "order_changes_stream", "genre_rank"} <= set(registry)
+    assert main(["run", "table_counts", f"{data_dir}/sf0.001", "--show", "8"]) == 0
+    assert "order_item" in capsys.readouterr().out
