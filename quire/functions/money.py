@@ -36,3 +36,8 @@ def share(part: str | Column, total: str | Column, scale: float = 1.0) -> Column
     p = F.col(part) if isinstance(part, str) else part
     t = F.col(total) if isinstance(total, str) else total
     return F.try_divide(F.lit(scale) * p.cast("double"), t.cast("double"))
+
+
+def format_money(c: str | Column) -> Column:
+    """Money for display: thousands separators and two decimal places, such as '1,555.50'."""
+    return F.format_number(F.col(c) if isinstance(c, str) else c, 2)

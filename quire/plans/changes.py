@@ -72,7 +72,7 @@ def update_order_status(
     store: TableStore | None = None,
 ) -> DataFrame:
     """Set the status of one client's orders on one date; write and return the orders table."""
-    store = store or default_store(spark, "update_order_status")
+    store = store or default_store(spark, "update_order_status", root)
     orders = Tables.of(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & (F.col("OrderDate") == as_date(on_date))
     updated = update_where(orders, cond, {"Status": F.lit(new_status)})
@@ -83,7 +83,7 @@ def delete_orders_where(
     spark: SparkSession, root: str | Tables, client: str = "Veloria Book Distribution", store: TableStore | None = None
 ) -> DataFrame:
     """Delete one client's canceled orders; write and return the remaining orders."""
-    store = store or default_store(spark, "delete_orders_where")
+    store = store or default_store(spark, "delete_orders_where", root)
     orders = Tables.of(spark, root).book_orders
     cond = relaxed_eq("ClientName", client) & relaxed_eq("Status", "Canceled")
     return store.write_and_read("book_orders", delete_where(orders, cond).select(*ORDER_COLUMNS))
@@ -93,7 +93,7 @@ def delete_cascade(
     spark: SparkSession, root: str | Tables, before: DateLike = dt.date(2021, 1, 1), store: TableStore | None = None
 ) -> DataFrame:
     """Delete canceled orders dated before ``before`` and their lines; return the remaining lines."""
-    store = store or default_store(spark, "delete_cascade")
+    store = store or default_store(spark, "delete_cascade", root)
     t = Tables.of(spark, root)
     doomed = relaxed_eq("Status", "Canceled") & (F.col("OrderDate") < as_date(before))
     deleted = t.book_orders.where(F.coalesce(doomed, F.lit(False))).select("OrderID")
@@ -108,7 +108,7 @@ def delete_restrict(spark: SparkSession, root: str | Tables, store: TableStore |
     Bridge rows of deleted books cascade; order lines restrict. Returns each
     book to delete with its blocking line count and whether it is blocked.
     """
-    store = store or default_store(spark, "delete_restrict")
+    store = store or default_store(spark, "delete_restrict", root)
     t = Tables.of(spark, root)
     targets = t.books.where(F.col("PublishYear").isNull())
     verdict = store.write_and_read("book_delete_verdicts", blocking_children(targets, "BookID", t.order_item, "BookID"))
@@ -171,7 +171,7 @@ def merge_changes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def apply_order_changes(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Merge the order change feed into the orders; deletes cascade to order lines."""
-    store = store or default_store(spark, "apply_order_changes")
+    store = store or default_store(spark, "apply_order_changes", root)
     t = Tables.of(spark, root)
     classified = classify_changes(t.order_changes, t.book_orders)
     outcomes = change_outcomes(classified.where(~F.col("ignored")))
@@ -248,7 +248,7 @@ def append_resolved_lines(store: TableStore, resolved: DataFrame, base_lines: Da
 
 def insert_lines_by_lookup(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Resolve staged order lines by client, date and ISBN, and append the matched ones."""
-    store = store or default_store(spark, "insert_lines_by_lookup")
+    store = store or default_store(spark, "insert_lines_by_lookup", root)
     t = Tables.of(spark, root)
     resolved = store.write_and_read(
         "line_requests_outcome", resolve_line_requests(t.line_requests, t.book_orders, t.books)

@@ -77,7 +77,7 @@ def guarded_contract_insert(spark: SparkSession, root: str | Tables, store: Tabl
     Returns one verdict per request; accepted requests are appended to the
     contracts and rejected ones quarantined with their message.
     """
-    store = store or default_store(spark, "guarded_contract_insert")
+    store = store or default_store(spark, "guarded_contract_insert", root)
     t = Tables.of(spark, root)
     verdicts = store.write_and_read("contract_requests_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     append_contracts(store, t, verdicts.where(F.col("accepted")))
@@ -87,7 +87,7 @@ def guarded_contract_insert(spark: SparkSession, root: str | Tables, store: Tabl
 
 def load_batch(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Accept the whole batch of contract requests only if every request is valid."""
-    store = store or default_store(spark, "load_batch")
+    store = store or default_store(spark, "load_batch", root)
     t = Tables.of(spark, root)
     verdicts = store.write_and_read("contract_batch_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     summary = verdicts.agg(
@@ -114,7 +114,7 @@ def close_employee_contracts(
     No match changes nothing; several matches fail the job before anything
     is written.
     """
-    store = store or default_store(spark, "close_employee_contracts")
+    store = store or default_store(spark, "close_employee_contracts", root)
     t = Tables.of(spark, root)
     found = t.employees.where(relaxed("Email") == relaxed(F.lit(email))).select("EmployeeID").limit(2).collect()
     if len(found) > 1:
@@ -142,7 +142,7 @@ def guarded_contract_update(
     ``new_end`` may be None to clear the end date. Returns every distinct
     contract after the change with ``changed`` and the rejected rows' message.
     """
-    store = store or default_store(spark, "guarded_contract_update")
+    store = store or default_store(spark, "guarded_contract_update", root)
     c = Tables.of(spark, root).contracts.distinct()
     ref = as_date(as_of)
     matched = F.coalesce(

@@ -223,7 +223,7 @@ def load_publisher_tables(spark: SparkSession, root: str | Tables, store: TableS
     table snapshots, rejected rows to a quarantine table with their rules.
     Returns rows read, accepted and rejected per table.
     """
-    store = store or default_store(spark, "load_publisher_tables")
+    store = store or default_store(spark, "load_publisher_tables", root)
     raw = Tables.of(spark, root)
     # Each table is de-duplicated once and staged; every rule then reads the staged rows.
     t = Tables.from_frames(

@@ -75,7 +75,7 @@ def filtered_fact(t: Tables, date_from: DateLike = None, date_to: DateLike = Non
 
 def build_sales_fact(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Write the sales fact as a table snapshot and return the written rows."""
-    store = store or default_store(spark, "build_sales_fact")
+    store = store or default_store(spark, "build_sales_fact", root)
     return store.write_and_read("sales_fact", sales_fact_frame(Tables.of(spark, root)))
 
 

@@ -10,6 +10,7 @@ duplicates and without removing anything.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -72,11 +73,18 @@ class TableStore:
         return self.spark.read.parquet(self.write(name, df))
 
 
-def default_store(spark: SparkSession, job: str) -> TableStore:
+def source_tag(source) -> str:
+    """A short, stable name for the input a job reads (a folder, or a table set)."""
+    text = source if isinstance(source, str) else (getattr(source, "database", None) or getattr(source, "root", "") or repr(source))
+    return hashlib.sha1(str(text).rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def default_store(spark: SparkSession, job: str, source=None) -> TableStore:
     """A job's own store under the session's shared checkpoint folder.
 
-    Each job keeps its tables in its own folder, so jobs never read each
-    other's outputs by accident; a rerun of the same job finds its previous
-    snapshots there.
+    Each job keeps its tables in its own folder per input, so jobs never read
+    each other's outputs, nor outputs made from other inputs; a rerun of the
+    same job over the same input finds its previous snapshots there.
     """
-    return TableStore(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/quire-tables/{job}")
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/quire-tables/{job}"
+    return TableStore(spark, base if source is None else f"{base}/{source_tag(source)}")

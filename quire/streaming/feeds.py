@@ -86,7 +86,7 @@ def revenue_by_month_stream(
     dates are left out. Months are few, so each micro-batch rewrites the
     whole monthly table in complete mode.
     """
-    store = store or default_store(spark, "revenue_by_month_stream")
+    store = store or default_store(spark, "revenue_by_month_stream", source or root)
     orders = read_table(spark, root, "book_orders").select("OrderID", "OrderDate").where(F.col("OrderDate").isNotNull())
     lines = feed(spark, root, "order_item", source, max_files).dropDuplicates()
     monthly = (
@@ -122,7 +122,7 @@ def order_changes_stream(
     are ignored. After the run the orders table and the order lines of
     deleted orders are written.
     """
-    store = store or default_store(spark, "order_changes_stream")
+    store = store or default_store(spark, "order_changes_stream", source or root)
     t = Tables.of(spark, root)
     known = t.book_orders.select("OrderID")
     changes = feed(spark, root, "order_changes", source, max_files)
@@ -159,7 +159,7 @@ def hourly_change_counts_stream(
     days: a feed read in arrival order never brings a counted change older
     than that, so state for older hours and ChangeIDs is dropped safely.
     """
-    store = store or default_store(spark, "hourly_change_counts_stream")
+    store = store or default_store(spark, "hourly_change_counts_stream", source or root)
     changes = feed(spark, root, "order_changes", source, max_files)
     counted = (
         changes.where(F.col("ReceivedAt") <= F.col("ChangedAt") + F.expr(SEVEN_DAYS))
@@ -198,7 +198,7 @@ def line_requests_stream(
     together with their RequestIDs in one snapshot, so a replayed batch
     appends nothing twice.
     """
-    store = store or default_store(spark, "line_requests_stream")
+    store = store or default_store(spark, "line_requests_stream", source or root)
     t = Tables.of(spark, root)
     requests = feed(spark, root, "line_requests", source, max_files)
 

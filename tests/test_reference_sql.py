@@ -110,9 +110,13 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(data_dir, request):
+    """The sf0.01 exports, and the small copy with NULLs and repeated rows and keys when present."""
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} exports")
+    return path
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +133,8 @@ def test_job_equals_reference_sql(spark, sf_dir, con, name):
     assert problem is None, f"{name}: {problem}"
 
 
-def test_sorted_reports_come_out_in_order(spark, sf_dir):
+def test_sorted_reports_come_out_in_order(spark, data_dir):
+    sf_dir = os.path.join(data_dir, "sf0.01")
     years = [r.PublishYear for r in reports.books_by_year(spark, sf_dir).collect()]
     known = [y for y in years if y is not None]
     assert known == sorted(known, reverse=True) and all(y is None for y in years[len(known):])

@@ -123,3 +123,10 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
     assert {"title_pareto", "check_unique", "order_changes_stream", "genre_rank"} <= set(registry)
     assert main(["run", "table_counts", f"{data_dir}/sf0.001", "--show", "8"]) == 0
     assert "order_item" in capsys.readouterr().out
+
+
+def test_money_is_formatted_with_separators(spark):
+    from quire.functions.money import format_money
+
+    df = spark.createDataFrame([(D("1555.5"),), (D("-0.01"),)], "v decimal(31,2)")
+    assert [r.f for r in df.select(format_money("v").alias("f")).collect()] == ["1,555.50", "-0.01"]
