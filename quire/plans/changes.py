@@ -23,7 +23,6 @@ from quire.operators.changes import (
     blocking_children,
     delete_children,
     delete_where,
-    insert_rows,
     remap_key,
     update_where,
 )

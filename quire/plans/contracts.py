@@ -36,7 +36,7 @@ def judge_requests(requests: DataFrame, authors: DataFrame, employees: DataFrame
     row), ``accepted`` and ``message``.
     """
     with_authors = resolve(
-        requests.where(F.lit(True)), "RequestID",
+        requests, "RequestID",
         authors.where(F.col("Email").isNotNull()), "AuthorID",
         [(relaxed("AuthorEmail"), relaxed("Email"))], "author",
     )
