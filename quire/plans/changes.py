@@ -207,34 +207,26 @@ def resolve_line_requests(requests: DataFrame, orders: DataFrame, books: DataFra
     ).withColumn("BookID", F.when(single, F.col("book_id"))).drop("order_id", "book_id", "order_matches", "book_matches")
 
 
-def appended_table(store: TableStore, name: str, base: DataFrame, columns: list[str]) -> DataFrame:
-    """The current version of a table that staged requests are appended to.
-
-    Snapshots of such a table carry the RequestID that added each row (NULL
-    for rows that were not added from a request), so the table and the
-    record of applied requests are committed together in one snapshot.
-    """
-    current = store.read(name) if store.exists(name) else base
-    if "RequestID" not in current.columns:
-        current = current.withColumn("RequestID", F.lit(None).cast("bigint"))
-    return current.select(*columns, "RequestID")
-
-
 def append_requests(
     store: TableStore, name: str, base: DataFrame, columns: list[str], key: str, accepted: DataFrame
 ) -> DataFrame:
-    """Append accepted requests that were not appended before, under new keys.
+    """Append accepted requests that were not appended before, under new keys; return the table.
 
-    New keys continue above the current maximum in arrival order (ReceivedAt,
-    then RequestID). The table and its applied RequestIDs are one snapshot,
-    so a rerun or a replayed batch appends nothing twice, and a failure
-    before the commit leaves the previous snapshot in place.
+    Rows added from requests go to an append-only table ``{name}_additions``
+    that carries the RequestID of each row, so the large base table is never
+    rewritten and a rerun or a replayed batch appends nothing twice. New keys
+    continue above the current maximum in arrival order (ReceivedAt, then
+    RequestID). The current table is the base rows plus all additions.
     """
-    current = appended_table(store, name, base, columns)
-    applied = current.where(F.col("RequestID").isNotNull()).select("RequestID")
-    fresh = accepted.join(applied, "RequestID", "left_anti")
+    added = store.appended(f"{name}_additions")
+    fresh = accepted
+    current = base.select(*columns)
+    if added is not None:
+        fresh = accepted.join(added.select("RequestID"), "RequestID", "left_anti")
+        current = current.unionByName(added.select(*columns))
     numbered = number_requests(fresh, key, next_key(current, key))
-    return store.write_and_read(name, current.unionByName(numbered.select(*columns, "RequestID")))
+    store.append(f"{name}_additions", numbered.select(*columns, "RequestID"))
+    return base.select(*columns).unionByName(store.appended(f"{name}_additions").select(*columns))
 
 
 def append_resolved_lines(store: TableStore, resolved: DataFrame, base_lines: DataFrame) -> DataFrame:

@@ -64,6 +64,21 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to an append-only table; earlier rows are never rewritten.
+
+        Spark's file commit publishes the new files only when the write
+        succeeds, so readers see each append whole or not at all.
+        """
+        df.write.mode("append").parquet(f"{self.base}/appended/{name}")
+
+    def appended(self, name: str) -> DataFrame | None:
+        """All rows appended to a table so far, or None before the first append."""
+        folder, fs = self._fs(f"{self.base}/appended/{name}")
+        if not fs.exists(folder):
+            return None
+        return self.spark.read.parquet(f"{self.base}/appended/{name}")
+
     def write_and_read(self, name: str, df: DataFrame) -> DataFrame:
         """Write a snapshot and return a DataFrame over the written files.
 

@@ -103,10 +103,10 @@ def test_line_lookup_outcomes_and_idempotent_append(spark, make_root, tmp_path):
         1: ("matched", 1, 1), 2: ("ambiguous", None, None), 3: ("ambiguous", None, None),
         4: ("unmatched", None, None), 5: ("invalid", 1, 1), 6: ("matched", 1, 1),
     }
-    lines = {r.RequestID: r.OrderItemID for r in store.read("order_item").collect() if r.RequestID is not None}
+    lines = {r.RequestID: r.OrderItemID for r in store.appended("order_item_additions").collect()}
     assert lines == {6: 51, 1: 52}
     changes.insert_lines_by_lookup(spark, root, store=store)
-    assert store.read("order_item").count() == 3
+    assert store.appended("order_item_additions").count() == 2
 
 
 CONTRACT_CASES = [
@@ -141,17 +141,17 @@ def test_guarded_insert_reports_the_first_broken_rule(spark, contract_root, tmp_
         assert verdicts[i + 1].message == case[-1], case
         assert verdicts[i + 1].accepted == (case[-1] is None)
     assert verdicts[7].EmployeeID == 1 and verdicts[7].AuthorID is None
-    added = {r.RequestID: r.ContractID for r in store.read("contracts").collect() if r.RequestID is not None}
+    added = {r.RequestID: r.ContractID for r in store.appended("contracts_additions").collect()}
     assert added == {1: 101, 7: 102}
     contracts.guarded_contract_insert(spark, contract_root, store=store)
-    assert store.read("contracts").count() == 3
+    assert store.appended("contracts_additions").count() == 2
 
 
 def test_batch_is_all_or_nothing(spark, contract_root, tmp_path):
     store = _store(spark, tmp_path)
     row = contracts.load_batch(spark, contract_root, store=store).first()
     assert (row.requests, row.rejected, row.batch_accepted) == (9, 7, False)
-    assert not store.exists("contracts")
+    assert store.appended("contracts_additions") is None
 
 
 def test_guarded_update_keeps_old_values_when_a_rule_fails(spark, make_root, tmp_path):
@@ -188,3 +188,21 @@ def test_close_contracts_fails_without_writing_on_an_ambiguous_email(spark, make
     with pytest.raises(ValueError):
         contracts.close_employee_contracts(spark, root, email="e@x.example", store=store)
     assert not store.exists("contracts")
+
+
+def test_a_valid_batch_is_appended_whole_and_only_once(spark, make_root, tmp_path):
+    root = make_root(
+        authors=[(1, "A", "a@x.example", None, None)],
+        employees=[(1, "E", "Editor", "e@x.example")],
+        contracts=[(7, 1, None, "Author", D1, None)],
+        contract_requests=[
+            (1, "a@x.example", None, "Author", D1, None, T0),
+            (2, None, "e@x.example", "Employee", D1, D1, T0 - dt.timedelta(hours=1)),
+        ],
+    )
+    store = _store(spark, tmp_path)
+    row = contracts.load_batch(spark, root, store=store).first()
+    assert (row.requests, row.rejected, row.batch_accepted) == (2, 0, True)
+    contracts.load_batch(spark, root, store=store)
+    added = {r.RequestID: r.ContractID for r in store.appended("contracts_additions").collect()}
+    assert added == {2: 8, 1: 9}

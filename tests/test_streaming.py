@@ -107,5 +107,5 @@ def test_line_request_stream_equals_the_batch_lookup(spark, root, tmp_path):
     got = feeds.line_requests_stream(spark, root, source=landing, store=store, max_files=1)
     want = changes.insert_lines_by_lookup(spark, root, store=TableStore(spark, str(tmp_path / "batch")))
     assert _rows(got) == _rows(want)
-    appended = store.read("order_item").where(F.col("RequestID").isNotNull())
+    appended = store.appended("order_item_additions")
     assert appended.count() == appended.select("OrderItemID").distinct().count() == got.where("outcome = 'matched'").count()
