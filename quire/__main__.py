@@ -20,14 +20,16 @@ MODULES = (sales, reports, quality, changes, contracts, approx, feed, feeds)
 
 
 def jobs() -> dict:
-    """Every public job of the library: functions taking (spark, root) first."""
+    """Every public job of the library: functions of (spark, root) with optional parameters."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            takes_source = [p.name for p in params[:2]] == ["spark", "root"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if takes_source and rest_optional:
                 found[name] = fn
     return dict(sorted(found.items()))
 
