@@ -124,8 +124,9 @@ def books_in_genre(spark: SparkSession, root: str | Tables, genre: str = "Myster
 def genre_book_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Books per genre, genres grouped loosely; NULL genres form one group."""
     b = Tables.of(spark, root).books
-    return b.groupBy(relaxed("Genre").alias("_g")).agg(
-        _pick_spelling("Genre"), F.count(F.lit(1)).alias("BooksCount")
+    spellings = b.groupBy("Genre").agg(F.count(F.lit(1)).alias("_books"))
+    return spellings.groupBy(relaxed("Genre").alias("_g")).agg(
+        _pick_spelling("Genre"), F.sum("_books").cast("bigint").alias("BooksCount")
     ).drop("_g")
 
 
@@ -223,11 +224,22 @@ def orders_in_period(
     )
 
 
+def _per_spelling(orders: DataFrame, **measures: Column) -> DataFrame:
+    """Orders summed per exact client spelling, before any loose comparison.
+
+    The collation key is costly to compute; summing per stored spelling first
+    (a cheap binary grouping, combined map-side) leaves one row per spelling,
+    so the key is computed once per spelling instead of once per order.
+    """
+    return orders.groupBy("ClientName").agg(*[expr.alias(name) for name, expr in measures.items()])
+
+
 def client_order_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Orders per client, client names grouped loosely."""
     o = Tables.of(spark, root).book_orders
-    return o.groupBy(relaxed("ClientName").alias("_c")).agg(
-        _pick_spelling("ClientName"), F.count(F.lit(1)).alias("OrderCount")
+    spellings = _per_spelling(o, _orders=F.count(F.lit(1)))
+    return spellings.groupBy(relaxed("ClientName").alias("_c")).agg(
+        _pick_spelling("ClientName"), F.sum("_orders").cast("bigint").alias("OrderCount")
     ).drop("_c")
 
 
@@ -383,8 +395,9 @@ def top_authors(spark: SparkSession, root: str | Tables, k: int = 1) -> DataFram
 def top_genres_by_units(spark: SparkSession, root: str | Tables, k: int = 5) -> DataFrame:
     """The k genres (grouped loosely) that sold the most copies."""
     sold = _sold_books(Tables.of(spark, root))
-    genres = sold.groupBy(relaxed("Genre").alias("_g")).agg(
-        _pick_spelling("Genre"), F.sum("Units").cast("bigint").alias("TotalSold")
+    spellings = sold.groupBy("Genre").agg(F.sum("Units").alias("_units"))
+    genres = spellings.groupBy(relaxed("Genre").alias("_g")).agg(
+        _pick_spelling("Genre"), F.sum("_units").cast("bigint").alias("TotalSold")
     )
     return genres.orderBy(F.col("TotalSold").desc_nulls_last(), F.col("Genre").asc_nulls_first()).limit(k).select(
         "Genre", "TotalSold"
@@ -531,24 +544,34 @@ def client_order_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
         F.sum("LineValue").alias("_revenue"),
     )
     orders = t.book_orders.select("OrderID", "OrderDate", "ClientName").join(per_order, "OrderID", "left")
-    return orders.groupBy(relaxed("ClientName").alias("_c")).agg(
+    spellings = _per_spelling(
+        orders,
+        _orders=F.count(F.lit(1)),
+        _lines=F.sum("_lines"),
+        _units=F.sum("_units"),
+        _revenue=F.sum("_revenue"),
+        _first=F.min("OrderDate"),
+        _last=F.max("OrderDate"),
+    )
+    return spellings.groupBy(relaxed("ClientName").alias("_c")).agg(
         _pick_spelling("ClientName"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("_orders").cast("bigint").alias("orders"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
         money_sum_or_zero("_revenue").alias("revenue"),
-        F.min("OrderDate").alias("first_order"),
-        F.max("OrderDate").alias("last_order"),
+        F.min("_first").alias("first_order"),
+        F.max("_last").alias("last_order"),
     ).drop("_c")
 
 
 def client_name_variants(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Clients stored under several spellings that compare equal loosely."""
     o = Tables.of(spark, root).book_orders
-    groups = o.groupBy(relaxed("ClientName").alias("_c")).agg(
+    spellings = _per_spelling(o.where(F.col("ClientName").isNotNull()), _orders=F.count(F.lit(1)))
+    groups = spellings.groupBy(relaxed("ClientName").alias("_c")).agg(
         _pick_spelling("ClientName"),
-        F.count_distinct("ClientName").alias("spellings"),
-        F.count(F.lit(1)).alias("orders"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_orders").cast("bigint").alias("orders"),
     )
     return groups.where(F.col("spellings") >= 2).select("ClientName", "spellings", "orders")
 
