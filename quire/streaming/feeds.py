@@ -113,32 +113,43 @@ def order_changes_stream(
     checkpoint: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Apply the order change feed continuously and upsert the orders.
+    """Apply the order change feed continuously, upserting the orders table per micro-batch.
 
     The per-order outcome (any delete; the status of the latest change by
-    ChangedAt, then ChangeID) is a maximum, so it is the same whatever the
-    batch boundaries and whatever the arrival order, and a change delivered
-    twice changes nothing. Changes of unknown orders or with unknown statuses
-    are ignored. After the run the orders table and the order lines of
-    deleted orders are written.
+    ChangedAt, then ChangeID) is a maximum kept in the streaming state, so it
+    is the same whatever the batch boundaries and arrival order, and a change
+    delivered twice changes nothing. Each batch replaces the rows of the
+    orders it touched (deleted orders drop out) and appends the ids of
+    deleted orders; a replayed batch writes the same rows again. After the
+    run, the order lines of deleted orders are removed in one pass.
     """
     store = store or default_store(spark, "order_changes_stream", source or root)
     t = Tables.of(spark, root)
-    known = t.book_orders.select("OrderID")
+    base_orders = t.book_orders
     changes = feed(spark, root, "order_changes", source, max_files)
-    valid = changes.join(known, "OrderID", "left_semi").where(
+    valid = changes.join(base_orders.select("OrderID"), "OrderID", "left_semi").where(
         (F.col("ChangeType") != "status") | F.coalesce(F.col("NewStatus").isin(list(ORDER_STATUSES)), F.lit(False))
     )
     outcomes = change_outcomes(valid)
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        upsert(store, "order_change_outcomes", batch, ["OrderID"])
+        # The batch is written once and read back, so the upsert and the
+        # deleted ids below read the same rows without recomputing the batch.
+        updates = store.write_and_read("order_change_batch", batch)
+        touched = updates.select("OrderID")
+        base = read_table(spark, root, "book_orders") if isinstance(root, str) else Tables.of(spark, root).book_orders
+        current = store.read("book_orders") if store.exists("book_orders") else base
+        merged = merge_changes(base.join(touched, "OrderID", "left_semi"), updates)
+        store.write("book_orders", current.join(touched, "OrderID", "left_anti").unionByName(merged))
+        store.append("deleted_orders", updates.where(F.col("_deleted") == 1).select("OrderID"))
 
     _run(outcomes.writeStream.outputMode("update").foreachBatch(publish), _checkpoint(store, "order_changes", checkpoint))
-    state = _read_or_empty(spark, store, "order_change_outcomes", "OrderID bigint, _deleted int, _status string")
-    deleted = state.where(F.col("_deleted") == 1).select("OrderID")
-    store.write("order_item", delete_children(t.order_item, "OrderID", deleted))
-    return store.write_and_read("book_orders", merge_changes(t.book_orders, state))
+    deleted = store.appended("deleted_orders")
+    if deleted is not None:
+        store.write("order_item", delete_children(t.order_item, "OrderID", deleted.select("OrderID").distinct()))
+    return store.read("book_orders") if store.exists("book_orders") else base_orders.select(
+        "OrderID", "OrderDate", "ClientName", "Status"
+    )
 
 
 # --- change counts per hour -------------------------------------------------------------------
