@@ -233,7 +233,7 @@ def append_resolved_lines(store: TableStore, resolved: DataFrame, base_lines: Da
     """Append the matched line requests to order_item; quarantine the others."""
     matched = resolved.where(F.col("outcome") == "matched")
     written = append_requests(store, "order_item", base_lines, LINE_COLUMNS, "OrderItemID", matched)
-    store.write("line_requests_quarantine", resolved.where(F.col("outcome") != "matched"))
+    store.append_new("line_requests_quarantine", resolved.where(F.col("outcome") != "matched"), "RequestID")
     return written
 
 

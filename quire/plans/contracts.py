@@ -81,7 +81,7 @@ def guarded_contract_insert(spark: SparkSession, root: str | Tables, store: Tabl
     t = Tables.of(spark, root)
     verdicts = store.write_and_read("contract_requests_verdicts", judge_requests(t.contract_requests, t.authors, t.employees))
     append_contracts(store, t, verdicts.where(F.col("accepted")))
-    store.write("contract_requests_quarantine", verdicts.where(~F.col("accepted")))
+    store.append_new("contract_requests_quarantine", verdicts.where(~F.col("accepted")), "RequestID")
     return verdicts.select("RequestID", "AuthorID", "EmployeeID", "accepted", "message")
 
 

@@ -72,6 +72,13 @@ class TableStore:
         """
         df.write.mode("append").parquet(f"{self.base}/appended/{name}")
 
+    def append_new(self, name: str, df: DataFrame, key: str) -> None:
+        """Append only rows whose key is not in the table yet, so a rerun adds nothing twice."""
+        existing = self.appended(name)
+        if existing is not None:
+            df = df.join(existing.select(key).distinct(), key, "left_anti")
+        self.append(name, df)
+
     def appended(self, name: str) -> DataFrame | None:
         """All rows appended to a table so far, or None before the first append."""
         folder, fs = self._fs(f"{self.base}/appended/{name}")

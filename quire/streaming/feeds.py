@@ -216,12 +216,15 @@ def line_requests_stream(
     def publish(batch: DataFrame, _epoch: int) -> None:
         resolved = store.write_and_read("line_requests_batch", resolve_line_requests(batch, t.book_orders, t.books))
         append_resolved_lines(store, resolved, t.order_item)
-        upsert(store, "line_requests_outcome", resolved.select("RequestID", "outcome", "OrderID", "BookID"), ["RequestID"])
+        # A request's outcome never changes once resolved (orders and books
+        # stay fixed meanwhile), so outcomes are appended, once per request.
+        store.append_new("line_requests_outcome", resolved.select("RequestID", "outcome", "OrderID", "BookID"), "RequestID")
 
     _run(requests.writeStream.foreachBatch(publish), _checkpoint(store, "line_requests", checkpoint))
-    return _read_or_empty(
-        spark, store, "line_requests_outcome", "RequestID bigint, outcome string, OrderID bigint, BookID bigint"
-    )
+    outcomes = store.appended("line_requests_outcome")
+    if outcomes is None:
+        return spark.createDataFrame([], "RequestID bigint, outcome string, OrderID bigint, BookID bigint")
+    return outcomes.select("RequestID", "outcome", "OrderID", "BookID")
 
 
 # SQL for DuckDB stating what the hourly counts hold once the feed is read.
