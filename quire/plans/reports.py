@@ -584,6 +584,23 @@ def _with_owner_names(t: Tables) -> DataFrame:
     return t.contracts.join(authors, "AuthorID", "left").join(employees, "EmployeeID", "left")
 
 
+def authors_selling_without_contract(spark: SparkSession, root: str | Tables, as_of: DateLike = None) -> DataFrame:
+    """Authors with an ordered book but no author contract running on ``as_of`` (today by default).
+
+    An audit joining sales to contracts: royalties are owed under a
+    contract, so selling authors without one need attention. A contract
+    runs when it started on or before ``as_of`` and has no end or ends on or
+    after it.
+    """
+    t = Tables.of(spark, root)
+    ref = as_date(as_of)
+    running = t.contracts.where(
+        (F.col("ContractType") == "Author") & (F.col("StartDate") <= ref) & _active_on(ref)
+    )
+    selling = t.authors.join(_authors_of_sold_books(t), "AuthorID", "left_semi")
+    return selling.join(distinct_keys(running, "AuthorID"), "AuthorID", "left_anti").select("AuthorID", "Name")
+
+
 def contract_register(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All contracts with the names of their author and employee owners."""
     c = _with_owner_names(Tables.of(spark, root))
@@ -929,3 +946,13 @@ CONTRACT_START_PARTS_SQL = """
 SELECT ContractID, CAST(year(StartDate) AS INTEGER) AS YearStart, CAST(month(StartDate) AS INTEGER) AS MonthStart
 FROM contracts
 """
+
+AUTHORS_SELLING_WITHOUT_CONTRACT_SQL = """
+SELECT a.AuthorID, a.Name FROM authors a
+WHERE EXISTS (SELECT 1 FROM author_book ab JOIN order_item oi ON oi.BookID = ab.BookID WHERE ab.AuthorID = a.AuthorID)
+  AND NOT EXISTS (
+    SELECT 1 FROM contracts c
+    WHERE c.AuthorID = a.AuthorID AND c.ContractType = 'Author' AND c.StartDate <= current_date
+      AND (c.EndDate IS NULL OR c.EndDate >= current_date)
+  )
+"""

@@ -101,6 +101,9 @@ CASES = {
     "author_sales_summary": (reports.author_sales_summary, reports.AUTHOR_SALES_SUMMARY_SQL),
     "employee_workload": (reports.employee_workload, reports.EMPLOYEE_WORKLOAD_SQL),
     "client_name_variants": (reports.client_name_variants, reports.CLIENT_NAME_VARIANTS_SQL),
+    "authors_selling_without_contract": (
+        reports.authors_selling_without_contract, reports.AUTHORS_SELLING_WITHOUT_CONTRACT_SQL
+    ),
     "late_changes_by_day": (feed.late_changes_by_day, feed.LATE_CHANGES_BY_DAY_SQL),
     "approx_book_reach": (approx.approx_book_reach, approx.BOOK_REACH_SQL),
     "revenue_by_month_stream": (feeds.revenue_by_month_stream, sales.REVENUE_BY_MONTH_SQL),
