@@ -564,6 +564,14 @@ def client_order_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
     ).drop("_c")
 
 
+def top_clients_by_revenue(spark: SparkSession, root: str | Tables, k: int = 10) -> DataFrame:
+    """The k clients (names grouped loosely) with the highest revenue, ties by name."""
+    summary = client_order_summary(spark, root)
+    return summary.orderBy(F.col("revenue").desc(), F.col("ClientName").asc()).limit(k).select(
+        "ClientName", "orders", "revenue"
+    )
+
+
 def client_name_variants(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Clients stored under several spellings that compare equal loosely."""
     o = Tables.of(spark, root).book_orders
@@ -618,6 +626,17 @@ def active_contracts(spark: SparkSession, root: str | Tables, as_of: DateLike =
     )
 
 
+def contract_renewals_due(spark: SparkSession, root: str | Tables, as_of: DateLike = None, days: int = 90) -> DataFrame:
+    """Contracts ending within ``days`` days from ``as_of`` (today by default), with owners, for renewal planning."""
+    c = _with_owner_names(Tables.of(spark, root))
+    ref = as_date(as_of)
+    due = c.where(F.col("EndDate").between(ref, F.date_add(ref, days)))
+    return due.select(
+        "ContractID", "ContractType", "Author", "Employee", "EndDate",
+        F.datediff(F.col("EndDate"), ref).cast("int").alias("DaysLeft"),
+    )
+
+
 def contracts_by_start(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All contracts, latest start first."""
     c = Tables.of(spark, root).contracts
@@ -956,3 +975,15 @@ WHERE EXISTS (SELECT 1 FROM author_book ab JOIN order_item oi ON oi.BookID = ab.
       AND (c.EndDate IS NULL OR c.EndDate >= current_date)
   )
 """
+
+TOP_CLIENTS_BY_REVENUE_SQL = """
+WITH s AS (""" + CLIENT_ORDER_SUMMARY_SQL + """)
+SELECT ClientName, orders, revenue FROM s ORDER BY revenue DESC, ClientName LIMIT 10
+"""
+
+CONTRACT_RENEWALS_DUE_SQL = """
+SELECT c.ContractID, c.ContractType, a.Name AS Author, e.Name AS Employee, c.EndDate,
+       CAST(c.EndDate - current_date AS INTEGER) AS DaysLeft
+FROM contracts c LEFT JOIN authors a ON a.AuthorID = c.AuthorID LEFT JOIN employees e ON e.EmployeeID = c.EmployeeID
+WHERE c.EndDate BETWEEN current_date AND current_date + 90
+"""
