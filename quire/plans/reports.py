@@ -609,6 +609,44 @@ def authors_selling_without_contract(spark: SparkSession, root: str | Tables, as
     return selling.join(distinct_keys(running, "AuthorID"), "AuthorID", "left_anti").select("AuthorID", "Name")
 
 
+def author_royalty_base(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """Revenue of each author contract's period: lines of the author's books ordered while it ran.
+
+    A range join (order date within the contract's start and end) done the
+    Spark way: lines are first summed per book and order date, then per
+    author and date, so the equi-join on AuthorID meets one row per author
+    and day, and the date range is a filter on that small join. Contracts
+    without sales in their period show zeros. Co-authors are each credited
+    with a book's whole revenue.
+    """
+    t = Tables.of(spark, root)
+    lines = distinct_lines(t).withColumn("LineValue", line_value())
+    dated = lines.join(t.book_orders.select("OrderID", "OrderDate"), "OrderID", "inner").where(
+        F.col("OrderDate").isNotNull()
+    )
+    per_book_day = dated.groupBy("BookID", "OrderDate").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("LineValue").alias("_revenue")
+    )
+    pairs = t.author_book.select("AuthorID", "BookID").distinct()
+    per_author_day = per_book_day.join(pairs, "BookID").groupBy("AuthorID", "OrderDate").agg(
+        F.sum("_lines").alias("_lines"), F.sum("_revenue").alias("_revenue")
+    )
+    author_contracts = t.contracts.where((F.col("ContractType") == "Author") & F.col("AuthorID").isNotNull()).select(
+        "ContractID", "AuthorID", "StartDate", "EndDate"
+    )
+    during = (F.col("OrderDate") >= F.col("StartDate")) & (
+        F.col("EndDate").isNull() | (F.col("OrderDate") <= F.col("EndDate"))
+    )
+    sales_in_period = author_contracts.join(per_author_day, "AuthorID").where(during).groupBy("ContractID").agg(
+        F.sum("_lines").alias("lines"), F.sum("_revenue").alias("revenue")
+    )
+    return author_contracts.join(sales_in_period, "ContractID", "left").select(
+        "ContractID", "AuthorID", "StartDate", "EndDate",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
+
+
 def contract_register(spark: SparkSession, root: str | Tables) -> DataFrame:
     """All contracts with the names of their author and employee owners."""
     c = _with_owner_names(Tables.of(spark, root))
@@ -987,3 +1025,21 @@ SELECT c.ContractID, c.ContractType, a.Name AS Author, e.Name AS Employee, c.End
 FROM contracts c LEFT JOIN authors a ON a.AuthorID = c.AuthorID LEFT JOIN employees e ON e.EmployeeID = c.EmployeeID
 WHERE c.EndDate BETWEEN current_date AND current_date + 90
 """
+
+AUTHOR_ROYALTY_BASE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_item),
+dated AS (
+  SELECT l.BookID, o.OrderDate, l.Quantity * l.UnitPrice AS v
+  FROM l JOIN book_orders o ON o.OrderID = l.OrderID WHERE o.OrderDate IS NOT NULL
+),
+pairs AS (SELECT DISTINCT AuthorID, BookID FROM author_book),
+c AS (SELECT ContractID, AuthorID, StartDate, EndDate FROM contracts WHERE ContractType = 'Author' AND AuthorID IS NOT NULL),
+s AS (
+  SELECT c.ContractID, COUNT(*) AS lines, SUM(d.v) AS revenue
+  FROM c JOIN pairs p ON p.AuthorID = c.AuthorID JOIN dated d ON d.BookID = p.BookID
+  WHERE d.OrderDate >= c.StartDate AND (c.EndDate IS NULL OR d.OrderDate <= c.EndDate)
+  GROUP BY c.ContractID
+)
+SELECT c.ContractID, c.AuthorID, c.StartDate, c.EndDate, COALESCE(s.lines, 0) AS lines, COALESCE(s.revenue, 0) AS revenue
+FROM c LEFT JOIN s ON s.ContractID = c.ContractID
+"""

@@ -103,6 +103,7 @@ CASES = {
     "client_name_variants": (reports.client_name_variants, reports.CLIENT_NAME_VARIANTS_SQL),
     "top_clients_by_revenue": (reports.top_clients_by_revenue, reports.TOP_CLIENTS_BY_REVENUE_SQL),
     "contract_renewals_due": (reports.contract_renewals_due, reports.CONTRACT_RENEWALS_DUE_SQL),
+    "author_royalty_base": (reports.author_royalty_base, reports.AUTHOR_ROYALTY_BASE_SQL),
     "authors_selling_without_contract": (
         reports.authors_selling_without_contract, reports.AUTHORS_SELLING_WITHOUT_CONTRACT_SQL
     ),
