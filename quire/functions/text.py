@@ -52,9 +52,3 @@ def byte_length(c: str | Column) -> Column:
 def char_length(c: str | Column) -> Column:
     """Length in Unicode characters, trailing spaces included."""
     return F.char_length(_col(c))
-
-
-def key_text(*cols: str) -> Column:
-    """A row key as decimal text, parts joined with '|'."""
-    parts = [F.col(c).cast("string") for c in cols]
-    return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)

@@ -69,10 +69,6 @@ def sales_fact_frame(t: Tables) -> DataFrame:
     return fact.withColumn("Revenue", line_value()).select(*FACT_COLUMNS)
 
 
-def filtered_fact(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
-    return within_dates(sales_fact_frame(t), "OrderDate", date_from, date_to)
-
-
 def build_sales_fact(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
     """Write the sales fact as a table snapshot and return the written rows."""
     store = store or default_store(spark, "build_sales_fact", root)
