@@ -69,10 +69,21 @@ def sales_fact_frame(t: Tables) -> DataFrame:
     return fact.withColumn("Revenue", line_value()).select(*FACT_COLUMNS)
 
 
-def build_sales_fact(spark: SparkSession, root: str | Tables, store: TableStore | None = None) -> DataFrame:
-    """Write the sales fact as a table snapshot and return the written rows."""
+def build_sales_fact(
+    spark: SparkSession, root: str | Tables, store: TableStore | None = None, partition_by_date: bool = False
+) -> DataFrame:
+    """Write the sales fact as a table snapshot and return the written rows.
+
+    With ``partition_by_date`` the snapshot is laid out in one folder per
+    OrderDate, so date-bounded readers prune to the days they need; use it
+    when a day holds at least tens of megabytes of lines.
+    """
     store = store or default_store(spark, "build_sales_fact", root)
-    return store.write_and_read("sales_fact", sales_fact_frame(Tables.of(spark, root)))
+    fact = sales_fact_frame(Tables.of(spark, root))
+    if not partition_by_date:
+        return store.write_and_read("sales_fact", fact)
+    path = store.write("sales_fact", fact.repartition("OrderDate"), partition_by=["OrderDate"])
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 # --- revenue by one dimension -------------------------------------------------

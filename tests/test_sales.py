@@ -129,3 +129,14 @@ def test_export_with_bounds_counts_the_same_rows_as_each_report(spark, data_dir,
     assert counts["revenue_by_date"] == sales.revenue_by_date(spark, root, lo, hi).count()
     assert counts["genre_year_matrix"] == sales.genre_year_matrix(spark, root, lo, hi).count()
     assert counts["title_pareto"] == counts["revenue_by_title"]
+
+
+def test_fact_partitioned_by_date_holds_the_same_rows(spark, seed_root, tmp_path):
+    from quire.sources.store import TableStore
+
+    flat = sales.build_sales_fact(spark, seed_root, store=TableStore(spark, str(tmp_path / "a")))
+    by_day = sales.build_sales_fact(spark, seed_root, store=TableStore(spark, str(tmp_path / "b")), partition_by_date=True)
+    assert by_day.columns == flat.columns
+    assert sorted(tuple(r) for r in by_day.collect()) == sorted(tuple(r) for r in flat.collect())
+    pruned = by_day.where("OrderDate = DATE'2025-04-22'")
+    assert pruned.count() == 1
