@@ -7,8 +7,9 @@ shuffled once for de-duplication and then only pre-aggregated rows move.
 Revenue is Quantity * UnitPrice in exact decimals; canceled orders count.
 
 Each public job takes ``(spark, root)`` where ``root`` is a folder of the
-publisher's Parquet exports, plus optional parameters, and returns a
-DataFrame. The ``*_frame`` functions take already-loaded tables.
+publisher's Parquet exports (or a ``Tables`` set), plus optional
+parameters, and returns a DataFrame. The ``*_frame`` functions take
+already-loaded tables.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from quire.functions.dates import DateLike, within_dates, year_month
 from quire.functions.money import MONEY_SUM, RUNNING_SUM, line_value, money_sum_or_zero, share
 from quire.operators.ordering import running_sum
-from quire.plans.lines import distinct_lines
 from quire.operators.reshape import metric_rows, pivot_long
-from quire.session import ensure_checkpoint_dir
+from quire.plans.lines import distinct_lines
+from quire.session import ensure_checkpoint_dir, work_dir
 from quire.sources.csv import write_csv
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import Tables
@@ -397,8 +398,6 @@ def export_sales_reports(
     date_to: DateLike = None,
 ) -> DataFrame:
     """Export each dashboard report as a CSV folder; return rows written per report."""
-    from quire.session import work_dir
-
     out = (out or work_dir(spark, "sales-reports")).rstrip("/")
     counts = []
     for name, frame in dashboard_frames(Tables.of(spark, root), date_from, date_to).items():
