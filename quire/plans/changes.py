@@ -189,6 +189,10 @@ def resolve_line_requests(requests: DataFrame, orders: DataFrame, books: DataFra
     candidate books share the ISBN (relaxed). Ids are kept only for
     matched and invalid requests.
     """
+    # Candidates share the order date, so only orders on requested dates are
+    # compared by client name; the loose comparison is costly per row.
+    requested_days = requests.select("OrderDate").where(F.col("OrderDate").isNotNull()).distinct()
+    orders = orders.join(requested_days, "OrderDate", "left_semi")
     with_orders = resolve(
         requests, "RequestID", orders, "OrderID",
         [(F.col("OrderDate"), F.col("OrderDate")), (relaxed("ClientName"), relaxed("ClientName"))],
