@@ -59,6 +59,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quire
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Spark removes the checkpoint files it wrote once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
