@@ -8,8 +8,9 @@ upserted into table snapshots keyed by the report's key, and appends carry
 the request that produced them). When the whole feed has been read, the
 result equals the batch job over the same tables.
 
-By default a feed is the exported table itself; pass ``source`` to follow a
-landing folder that receives new Parquet files instead. ``max_files`` limits
+By default a feed is the exported table itself (``root`` is then the folder
+of exports); pass ``source`` to follow a landing folder that receives new
+Parquet files instead. ``max_files`` limits
 the files per micro-batch. The jobs run until the available input is
 processed (``availableNow``) and return the result table.
 """
