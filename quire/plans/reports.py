@@ -283,10 +283,15 @@ def average_unit_price(spark: SparkSession, root: str | Tables) -> DataFrame:
 
 # --- books and revenue -----------------------------------------------------------
 
+def _title_revenue(sold: DataFrame) -> DataFrame:
+    """Revenue per title, titles grouped loosely; summed per exact spelling first (see ``_per_spelling``)."""
+    spellings = sold.groupBy("Title").agg(F.sum("Revenue").alias("Revenue"))
+    return spellings.groupBy(relaxed("Title").alias("_t")).agg(_pick_spelling("Title"), money_sum("Revenue").alias("Revenue"))
+
+
 def titles_over_revenue(spark: SparkSession, root: str | Tables, threshold: Decimal | float = Decimal(1000)) -> DataFrame:
     """Titles (grouped loosely) whose revenue is strictly above ``threshold``."""
-    sold = _sold_books(Tables.of(spark, root))
-    titles = sold.groupBy(relaxed("Title").alias("_t")).agg(_pick_spelling("Title"), money_sum("Revenue").alias("Revenue"))
+    titles = _title_revenue(_sold_books(Tables.of(spark, root)))
     return titles.where(F.col("Revenue") > F.lit(Decimal(str(threshold)))).select("Title", "Revenue")
 
 
@@ -316,7 +321,8 @@ def authors_without_sales(spark: SparkSession, root: str | Tables) -> DataFrame:
 def genre_rank(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Titles ranked by revenue within their genre (RANK: ties share, gaps follow)."""
     sold = _sold_books(Tables.of(spark, root))
-    groups = sold.groupBy(relaxed("Title").alias("_t"), relaxed("Genre").alias("_g")).agg(
+    spellings = sold.groupBy("Title", "Genre").agg(F.sum("Revenue").alias("Revenue"))
+    groups = spellings.groupBy(relaxed("Title").alias("_t"), relaxed("Genre").alias("_g")).agg(
         _pick_spelling("Title"), _pick_spelling("Genre"), money_sum("Revenue").alias("Revenue")
     )
     ranked = rank_by(groups, ["_g"], "Revenue", descending=True, out="GenreRank")
@@ -368,8 +374,7 @@ def titles_above_avg_line(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Titles (grouped loosely) whose revenue exceeds the mean value of one order line."""
     t = Tables.of(spark, root)
     total, n = _mean_threshold(_lines(t), "LineValue")
-    sold = _sold_books(t)
-    titles = sold.groupBy(relaxed("Title").alias("_t")).agg(_pick_spelling("Title"), money_sum("Revenue").alias("Revenue"))
+    titles = _title_revenue(_sold_books(t))
     if n == 0:
         return titles.where(F.lit(False)).select("Title", "Revenue")
     return titles.where(F.col("Revenue") * F.lit(n) > F.lit(total)).select("Title", "Revenue")
