@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.text import RELAXED
+
 
 def resolve(
     staged: DataFrame,
@@ -42,3 +44,17 @@ def resolve(
     return out.withColumn(f"{prefix}_matches", n.cast("bigint")).withColumn(
         f"{prefix}_id", F.when(n == 1, F.col("_first"))
     ).drop("_first")
+
+
+def flag_loose_match(df: DataFrame, column: str, value: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the column equals ``value`` ignoring case, accents and trailing spaces.
+
+    The collation is evaluated once per distinct stored spelling rather than
+    once per row: the few matching spellings are joined back on the exact
+    text, a cheap hash join. NULL never matches.
+    """
+    spellings = df.select(column).where(F.col(column).isNotNull()).distinct()
+    hits = spellings.where(F.collate(F.col(column), RELAXED) == F.collate(F.lit(value), RELAXED)).withColumn(
+        flag, F.lit(True)
+    )
+    return df.join(hits, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
