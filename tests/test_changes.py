@@ -206,3 +206,15 @@ def test_a_valid_batch_is_appended_whole_and_only_once(spark, make_root, tmp_pat
     contracts.load_batch(spark, root, store=store)
     added = {r.RequestID: r.ContractID for r in store.appended("contracts_additions").collect()}
     assert added == {2: 8, 1: 9}
+
+
+def test_loose_match_flags_each_spelling_once(spark):
+    from quire.operators.lookup import flag_loose_match
+
+    # Made-up client names with case, accent and trailing-space variants.
+    df = spark.createDataFrame(
+        [(1, "Café Books"), (2, "CAFE BOOKS  "), (3, " Cafe Books"), (4, None), (5, "Cafe Booksellers")],
+        "id int, ClientName string",
+    )
+    flagged = {r.id: r.hit for r in flag_loose_match(df, "ClientName", "cafe books", "hit").collect()}
+    assert flagged == {1: True, 2: True, 3: False, 4: False, 5: False}
