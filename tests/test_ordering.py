@@ -78,3 +78,23 @@ def test_small_inputs_take_the_plain_window_with_the_same_result(spark):
     split_rank = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", single_task_rows=0).collect()}
     plain_rank = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk").collect()}
     assert split_rank == plain_rank
+
+
+def test_running_sum_matches_for_generated_inputs(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=5)), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values, st.integers(min_value=2, max_value=9))
+    def check(vals, ranges):
+        rows = [(i, None if v is None else D(v)) for i, v in enumerate(vals)]
+        df = spark.createDataFrame(rows, "id bigint, v decimal(10,2)")
+        order = [("v", False), ("id", True)]
+        got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=ranges, single_task_rows=0).collect()}
+        w = Window.orderBy(F.col("v").desc(), F.col("id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        want = {r.id: r.cum for r in df.select("id", F.sum("v").over(w).alias("cum")).collect()}
+        assert got == want
+
+    check()
