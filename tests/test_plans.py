@@ -60,3 +60,14 @@ def test_order_lines_are_shuffled_once_for_per_order_work(spark, sf_dir):
     # One hash exchange of the lines by OrderID; the only other exchange gathers one row of totals.
     assert _count(final, "Exchange hashpartitioning(") == 1
     assert _count(final, "Exchange hashpartitioning(OrderID") == 1
+
+
+def test_date_partitioned_fact_prunes_days(spark, data_dir, tmp_path):
+    from quire.sources.store import TableStore
+
+    fact = sales.build_sales_fact(
+        spark, os.path.join(data_dir, "sf0.001"), store=TableStore(spark, str(tmp_path / "s")), partition_by_date=True
+    )
+    text = _plan(fact.where("OrderDate = DATE'2024-03-01'"))
+    scan = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "OrderDate" in scan[0] and "2024-03-01" in scan[0]
