@@ -109,3 +109,13 @@ def test_line_request_stream_equals_the_batch_lookup(spark, root, tmp_path):
     assert _rows(got) == _rows(want)
     appended = store.appended("order_item_additions")
     assert appended.count() == appended.select("OrderItemID").distinct().count() == got.where("outcome = 'matched'").count()
+
+
+def test_streams_run_on_the_rocksdb_state_store(spark, root, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        got = feeds.revenue_by_month_stream(spark, root, store=TableStore(spark, str(tmp_path / "store")))
+        assert _rows(got) == _rows(sales.revenue_by_month(spark, root))
+    finally:
+        spark.conf.unset(key)
