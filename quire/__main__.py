@@ -4,7 +4,8 @@
     python -m quire run title_pareto /data/exports [--csv OUT] [--show N] [--master local[8]]
 
 ``run`` prints the first rows, or writes all rows as a CSV folder with
-``--csv``. Jobs take their default parameters.
+``--csv``. Jobs take their default parameters unless ``--param NAME=VALUE``
+sets one (dates as ISO text, such as date_from=2025-01-01).
 """
 
 from __future__ import annotations
@@ -34,6 +35,21 @@ def jobs() -> dict:
     return dict(sorted(found.items()))
 
 
+def parse_params(pairs: list[str]) -> dict:
+    """NAME=VALUE pairs as keyword arguments; integers and decimals become numbers."""
+    params = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        try:
+            params[name] = int(value)
+        except ValueError:
+            try:
+                params[name] = float(value)
+            except ValueError:
+                params[name] = value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m quire")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--csv", help="write all rows as a CSV folder here")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--master", help="Spark master for a local run, such as local[8]")
+    run.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter, such as country=Poland or k=3 (numbers are read as numbers)",
+    )
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -64,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         spark = SparkSession.getActiveSession() or local_session()
     ensure_checkpoint_dir(spark)
-    df = registry[args.job](spark, args.root)
+    df = registry[args.job](spark, args.root, **parse_params(args.param))
     if args.csv:
         from quire.sources.csv import write_csv
 

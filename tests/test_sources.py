@@ -130,3 +130,12 @@ def test_money_is_formatted_with_separators(spark):
 
     df = spark.createDataFrame([(D("1555.5"),), (D("-0.01"),)], "v decimal(31,2)")
     assert [r.f for r in df.select(format_money("v").alias("f")).collect()] == ["1,555.50", "-0.01"]
+
+
+def test_command_line_passes_parameters(spark, data_dir, capsys):
+    from quire.__main__ import main, parse_params
+
+    assert parse_params(["k=3", "cutoff=50.5", "country=Poland"]) == {"k": 3, "cutoff": 50.5, "country": "Poland"}
+    assert main(["run", "top_genres_by_units", f"{data_dir}/sf0.001", "--param", "k=2"]) == 0
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|") and "TotalSold" not in line]
+    assert len(shown) == 2
