@@ -116,6 +116,19 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _merge(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Join the groups of each pair (x, y); ``label`` holds the first member of every code's group."""
+    while True:
+        a, b = label[x], label[y]
+        open_pairs = a != b
+        if not open_pairs.any():
+            return
+        x, y, a, b = x[open_pairs], y[open_pairs], a[open_pairs], b[open_pairs]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(label, label[label]):
+            label[:] = label[label]
+
+
 def stars(codes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join each group of linked codes to one of its codes: (codes, centres)."""
     codes = codes[np.argsort(gray_rank(codes))]
@@ -123,25 +136,16 @@ def stars(codes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     differing = np.bitwise_or.reduceat(codes ^ np.repeat(codes[firsts], RUN)[: len(codes)], firsts)
     shared, heads = ~differing, codes[firsts]
     label = np.arange(len(codes))
-    left, right = [], []
     for i in range(len(firsts)):
         apart = np.bitwise_count((heads[i:] ^ heads[i]) & shared[i:] & shared[i])
+        left, right = [], []
         for j in i + np.flatnonzero(apart <= max_bits):
             a, b = codes[firsts[i] : firsts[i] + RUN], codes[firsts[j] : firsts[j] + RUN]
-            both = shared[i] & shared[j]
-            rest = np.bitwise_count((a[:, None] ^ b[None, :]) & ~both)
+            rest = np.bitwise_count((a[:, None] ^ b[None, :]) & ~(shared[i] & shared[j]))
             x, y = np.nonzero(rest <= max_bits - int(apart[j - i]))
             left.append(x + firsts[i])
             right.append(y + firsts[j])
-    x, y = np.concatenate(left), np.concatenate(right)
-    while True:
-        before = label.copy()
-        low = np.minimum(label[x], label[y])
-        np.minimum.at(label, x, low)
-        np.minimum.at(label, y, low)
-        label = label[label]
-        if np.array_equal(before, label):
-            break
+        _merge(label, np.concatenate(left), np.concatenate(right))
     linked = np.flatnonzero(label != np.arange(len(codes)))
     return codes[linked], codes[label[linked]]
 

@@ -15,9 +15,9 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words that one worker process remembers. Frequent words come early, so once
-# it is full, only rare words are encoded again.
-REMEMBERED_WORDS = 1_000_000
+# Words that one task remembers. Frequent words come early, so once it is full,
+# only rare words are encoded again.
+REMEMBERED_WORDS = 400_000
 
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -29,9 +29,15 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    """A worker process reads each vocabulary file once."""
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder:
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _tokenizer(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.marks = {m: self._whole(m) for m in (".", ",")} | {"": []}
@@ -57,9 +63,3 @@ class WordEncoder:
         """The ids of a UTF-8 text."""
         known = self.known.get
         return np.frombuffer(b"".join([known(w) or self._ids(w) for w in (text or b"").split()]), np.uint32)
-
-
-@cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each worker process and vocabulary file."""
-    return WordEncoder(path)

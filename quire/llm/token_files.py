@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.common import bounded_batches, read_table, tokenizer_path
 from quire.llm.direct_codes import DirectCodes, encode
-from quire.llm.subwords import word_encoder
+from quire.llm.subwords import WordEncoder
 from quire.session import work_dir
 
 END_ID = 1
@@ -45,7 +45,7 @@ def write_token_files(
     end = np.array([end_id], np.uint32)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, before = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
         names, ids, held = [], [], 0
 
         def block() -> pa.RecordBatch:
