@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES = 64
+CLASSES = 256
 WIDTH = 16
 WINDOW = 32
 OVERLAP = 8
@@ -27,6 +27,7 @@ def id_classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> np
     np.add.at(profile, (ids[1:], column[ids[:-1]]), 1)
     profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
     known = np.flatnonzero(counts)
+    # One centre for each of the most frequent ids to start from.
     centres = profile[known[np.argsort(-counts[known], kind="stable")[:CLASSES]]]
     for _ in range(8):
         near = np.argmax(profile[known] @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
@@ -39,8 +40,10 @@ def id_classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> np
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+    e = x - x.max(axis=-1, keepdims=True)
+    np.exp(e, out=e)
+    e /= e.sum(axis=-1, keepdims=True)
+    return e
 
 
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -55,12 +58,13 @@ class AttentionModel:
     end_id: int
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every step of the layer; the last is the value of each class before the softmax."""
         w = self.weights
         x = w["ids"][inputs] + w["places"]
         q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
         attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + HIDDEN)
         h = x + attention @ v
-        return x, q, k, v, attention, h, _softmax(h @ w["out"] + w["bias"])
+        return x, q, k, v, attention, h, h @ w["out"] + w["bias"]
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text's ids, every id scored once.
@@ -73,10 +77,13 @@ class AttentionModel:
 
         def run() -> None:
             inputs, targets, counted, owner = (np.concatenate(c) for c in zip(*batch, strict=True))
-            for at in range(0, len(inputs), 1024):
-                part = slice(at, at + 1024)
-                p = np.take_along_axis(self._forward(inputs[part])[-1], self.classes[targets[part]][..., None], 2)[..., 0]
-                scores = (np.log10(np.maximum(p, 1e-30)) + self.within[targets[part]]) * counted[part]
+            for at in range(0, len(inputs), 64):
+                part = slice(at, at + 64)
+                values = self._forward(inputs[part])[-1]
+                chosen = np.take_along_axis(values, self.classes[targets[part]][..., None], 2)[..., 0]
+                # Values stay far below the range of exp, so no maximum is taken off first.
+                every = np.log(np.exp(values, out=values).sum(axis=2))
+                scores = ((chosen - every) / np.log(10) + self.within[targets[part]]) * counted[part]
                 np.add.at(total, owner[part], scores.sum(axis=1))
 
         for n, ids in enumerate(texts):
@@ -95,7 +102,7 @@ class AttentionModel:
         return total
 
 
-def train(texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int = 600, seed: int = 7) -> AttentionModel:
+def train(texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int = 1000, seed: int = 7) -> AttentionModel:
     """Fit the model on id sequences; ``counts`` holds how often each id occurs in the whole corpus."""
     rng, vocabulary = np.random.default_rng(seed), len(counts)
     stream = np.concatenate([np.array([end_id]), *texts]).astype(np.int64)
@@ -114,7 +121,8 @@ def train(texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int =
     for step in range(1, steps + 1):
         at = rng.integers(0, len(stream) - WINDOW, 64)[:, None] + np.arange(WINDOW)
         inputs, targets = stream[at], classes[stream[at + 1]]
-        x, q, k, v, a, h, p = model._forward(inputs)
+        x, q, k, v, a, h, values = model._forward(inputs)
+        p = _softmax(values)
         np.put_along_axis(p, targets[..., None], np.take_along_axis(p, targets[..., None], 2) - 1, 2)
         p /= targets.size
         dh = p @ w["out"].T

@@ -78,10 +78,8 @@ def id_counts(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(_with_end(ids.as_py()), minlength=size) if len(ids.as_py()) > size else 0
-                if len(ids.as_py()) <= size:
-                    np.add.at(total, _with_end(ids.as_py()), 1)
+            texts = [_with_end(ids.as_py()) for ids in batch.column(0)]
+            total += np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
