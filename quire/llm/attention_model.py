@@ -22,7 +22,7 @@ def id_classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> np
     counts = np.bincount(ids, minlength=vocabulary)
     common = np.argsort(-counts, kind="stable")[:256]
     column = np.full(vocabulary, 256)
-    column[common] = np.arange(256)
+    column[common] = np.arange(len(common))
     profile = np.zeros((vocabulary, 257), np.float32)
     np.add.at(profile, (ids[1:], column[ids[:-1]]), 1)
     profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
