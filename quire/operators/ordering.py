@@ -15,9 +15,8 @@ The operators here split the ordered rows into value ranges first:
   the top k of those survivors, which is exact because every member of a
   group's top k is in the top k of its sub-group.
 
-The size is measured before the plan is fixed: an input of at most
-``SINGLE_TASK_ROWS`` rows is ordered by the plain window, since one task
-sorts that many rows quickly and the range split would only add jobs.
+Inputs of every size take the same plan, with as many ranges as the session
+has shuffle partitions.
 """
 
 from __future__ import annotations
@@ -36,14 +35,6 @@ SortKey = tuple[str, bool]
 
 _POS = "_range_pos"
 
-# The most rows one task is asked to order. Smaller inputs take the plain
-# window (one task per group); larger ones are split into value ranges.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _limit(single_task_rows: int | None) -> int:
-    return SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-
 
 def _sort_exprs(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
@@ -65,16 +56,15 @@ def _numeric_key(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def sketch(df: DataFrame, key: SortKey, ranges: int = 32, accuracy: int = 1000) -> tuple[int, list[float]]:
-    """Row count and range bounds of one sort key, from a single aggregation job."""
+def range_bounds(df: DataFrame, key: SortKey, ranges: int | None = None) -> list[float]:
+    """Bounds that cut the values of one sort key into ranges of about equal size."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if ranges < 2:
+        return []
     numeric = _numeric_key(df, key[0])
-    probs = [i / ranges for i in range(1, ranges)] or [0.5]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(numeric, probs, accuracy).alias("bounds"),
-    ).first()
-    bounds = sorted(set(b for b in (row["bounds"] or []) if b is not None)) if ranges > 1 else []
-    return row["n"], bounds
+    probs = [i / ranges for i in range(1, ranges)]
+    found = df.agg(F.percentile_approx(numeric, probs, max(1000, 10 * ranges))).first()[0]
+    return sorted({b for b in found or [] if b is not None})
 
 
 def range_position(df: DataFrame, key: SortKey, bounds: list[float]) -> Column:
@@ -85,9 +75,7 @@ def range_position(df: DataFrame, key: SortKey, bounds: list[float]) -> Column:
     """
     column, ascending = key
     numeric = _numeric_key(df, column)
-    above = F.lit(0)
-    for b in bounds:
-        above = above + (numeric > F.lit(b)).cast("int")
+    above = F.size(F.filter(F.lit(bounds), lambda b: numeric > b)) if bounds else F.lit(0)
     pos = above if ascending else -above
     null_pos = F.lit(-1) if ascending else F.lit(len(bounds) + 1)
     return F.when(numeric.isNull(), null_pos).otherwise(pos)
@@ -111,8 +99,7 @@ def running_sum(
     order: Sequence[SortKey],
     out: str,
     partition_by: Sequence[str] = (),
-    ranges: int = 32,
-    single_task_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this row and every row before it.
 
@@ -121,18 +108,11 @@ def running_sum(
     ``partition_by``. The order should be total (end it with a unique column)
     for the result to be repeatable. The first sort key must be numeric or
     temporal; it decides the value ranges. The input is read twice (once for
-    its size and range bounds), so an expensive input should be materialized
-    first. Inputs of at most ``single_task_rows`` rows take the plain window.
+    its range bounds), so an expensive input should be materialized first.
     """
     v = F.col(value) if isinstance(value, str) else value
     parts = list(partition_by)
-    rows, bounds = sketch(df, order[0], ranges)
-    if rows <= _limit(single_task_rows):
-        # Small enough for one task per group: the plain ordered window.
-        frame = Window.partitionBy(*parts).orderBy(*_sort_exprs(order)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(v).over(frame))
+    bounds = range_bounds(df, order[0], ranges)
     staged = df.withColumn(_POS, range_position(df, order[0], bounds))
     within = Window.partitionBy(*parts, _POS).orderBy(*_sort_exprs(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -158,12 +138,11 @@ def consecutive_numbers(
     order: Sequence[SortKey],
     out: str,
     start: int | Column = 1,
-    ranges: int = 32,
-    single_task_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ``order`` with no gap and no repeat."""
     numbered = running_sum(
-        df, F.lit(1).cast("bigint"), order, "_row_number", ranges=ranges, single_task_rows=single_task_rows
+        df, F.lit(1).cast("bigint"), order, "_row_number", ranges=ranges
     )
     first = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(out, (first.cast("bigint") + F.col("_row_number") - 1).cast("bigint")).drop(
@@ -178,8 +157,7 @@ def rank_by(
     descending: bool,
     out: str,
     dense: bool = False,
-    ranges: int = 32,
-    single_task_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Rank rows by one value within groups, as RANK or DENSE_RANK would.
 
@@ -192,13 +170,9 @@ def rank_by(
     # so it is computed once and kept in the shared checkpoint folder.
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
-    if df.count() <= _limit(single_task_rows):
-        sort = F.col(value).desc() if descending else F.col(value).asc()
-        fn = F.dense_rank() if dense else F.rank()
-        return df.withColumn(out, fn.over(Window.partitionBy(*parts).orderBy(sort)).cast("int"))
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_ties"))
     step = F.lit(1).cast("bigint") if dense else F.col("_ties")
-    ranked = running_sum(counts, step, [(value, not descending)], "_through", parts, ranges, single_task_rows)
+    ranked = running_sum(counts, step, [(value, not descending)], "_through", parts, ranges)
     rank = F.col("_through") if dense else F.col("_through") - F.col("_ties") + 1
     ranked = ranked.select(*parts, value, rank.cast("int").alias(out))
     return _null_safe_join(df, ranked, [*parts, value], broadcast=False)

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the distinct column values a cross-tab may spread into
-# columns; the values are collected to the driver to fix the pivot's columns.
-MAX_PIVOT_VALUES = 10_000
-
 
 def metric_rows(one_row: DataFrame, metrics: dict[str, Column]) -> DataFrame:
     """Turn one row of measures into (metric, value) rows, values as double."""
@@ -16,40 +12,29 @@ def metric_rows(one_row: DataFrame, metrics: dict[str, Column]) -> DataFrame:
     return wide.unpivot([], list(metrics), "metric", "value")
 
 
-def _pivot_columns(cells: DataFrame, column: str, columns: list | None) -> list:
-    if columns is not None:
-        return list(columns)
-    distinct = cells.select(column).distinct().limit(MAX_PIVOT_VALUES + 1).collect()
-    if len(distinct) > MAX_PIVOT_VALUES:
-        raise ValueError(f"more than {MAX_PIVOT_VALUES} distinct values of {column} to pivot on")
-    return sorted(r[0] for r in distinct)
-
-
 def pivot_sum(cells: DataFrame, row: str, column: str, value: str, columns: list | None = None) -> DataFrame:
     """Cross-tab: one row per ``row`` value, one column per ``column`` value in sorted order.
 
     Each cell is the sum of ``value``; empty cells are 0. Rows with a NULL
     row or column value are left out, so no NULL column appears. The column
-    values are passed in, or collected once (checked against
-    ``MAX_PIVOT_VALUES``).
+    values are passed in or collected, since they name the result's columns;
+    use ``pivot_long`` where there may be very many.
     """
     present = cells.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    names = _pivot_columns(present, column, columns)
+    names = columns or sorted(r[0] for r in present.select(column).distinct().collect())
     wide = present.groupBy(row).pivot(column, names).agg(F.sum(value))
     return wide.select(row, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).alias(str(n)) for n in names])
 
 
-def pivot_long(cells: DataFrame, row: str, column: str, value: str, columns: list | None = None) -> DataFrame:
-    """Every (row, column) pair of occurring values with its cell value, 0 where empty.
+def pivot_long(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """Every (row, column) pair of occurring values with the sum of its cells, 0 where empty.
 
-    The cross-tab is built with ``pivot_sum`` and turned back into long form,
-    so the full grid is produced without a cross join.
+    Each row value is expanded over the list of column values, and the sums
+    are joined to it, so any number of column values will do.
     """
-    names = _pivot_columns(cells, column, columns)
-    if not names:
-        schema = cells.select(row, column, value).schema
-        return cells.sparkSession.createDataFrame([], schema)
-    wide = pivot_sum(cells, row, column, value, names)
-    long = wide.unpivot([row], [str(n) for n in names], column, value)
-    col_type = cells.schema[column].dataType
-    return long.withColumn(column, F.col(column).cast(col_type))
+    present = cells.where(F.col(row).isNotNull() & F.col(column).isNotNull())
+    sums = present.groupBy(row, column).agg(F.sum(value).alias(value))
+    every = F.lit(0).alias("_every")
+    values = present.select(column).distinct().groupBy(every).agg(F.collect_list(column).alias("_values"))
+    grid = present.select(row, every).distinct().join(values, "_every").select(row, F.explode("_values").alias(column))
+    return grid.join(sums, [row, column], "left").select(row, column, F.coalesce(value, F.lit(0)).alias(value))

@@ -279,8 +279,8 @@ def genre_year_matrix_frame(t: Tables, date_from: DateLike = None, date_to: Date
         .groupBy("Genre", "PublishYear")
         .agg(F.sum("Revenue").alias("Revenue"))
     )
-    # The cells (one row per genre and year) are read twice: once for the
-    # distinct years that become the pivot's columns, once for the pivot.
+    # The cells (one row per genre and year) are read three times: for the
+    # genres, for the years, and for the sums.
     cells = _materialize(cells)
     return pivot_long(cells, "Genre", "PublishYear", "Revenue").select(
         "Genre", F.col("PublishYear").cast("int"), F.col("Revenue").cast(MONEY_SUM)

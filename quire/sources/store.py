@@ -80,9 +80,12 @@ class TableStore:
         self.append(name, df)
 
     def appended(self, name: str) -> DataFrame | None:
-        """All rows appended to a table so far, or None before the first append."""
+        """All rows appended to a table so far, or None before the first append.
+
+        A first append that failed leaves a folder without data files.
+        """
         folder, fs = self._fs(f"{self.base}/appended/{name}")
-        if not fs.exists(folder):
+        if not fs.exists(folder) or not any(f.getPath().getName().startswith("part-") for f in fs.listStatus(folder)):
             return None
         return self.spark.read.parquet(f"{self.base}/appended/{name}")
 
@@ -96,8 +99,15 @@ class TableStore:
 
 
 def source_tag(source) -> str:
-    """A short, stable name for the input a job reads (a folder, or a table set)."""
-    text = source if isinstance(source, str) else (getattr(source, "database", None) or getattr(source, "root", "") or repr(source))
+    """A short, stable name for the input a job reads (a folder, or a table set).
+
+    A table set made in memory gets a name of its own, kept as long as it lives.
+    """
+    text = source if isinstance(source, str) else getattr(source, "database", None) or getattr(source, "root", "")
+    if not text:
+        if not hasattr(source, "_tag"):
+            source._tag = uuid.uuid4().hex
+        text = source._tag
     return hashlib.sha1(str(text).rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 

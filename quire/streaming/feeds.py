@@ -40,9 +40,13 @@ def feed(spark: SparkSession, root: str, name: str, source: str | None = None, m
     reader = spark.readStream.schema(SPECS[name].schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if source is None:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(source)
+    if source is not None:
+        return reader.parquet(source)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(f"{root}/{name}.parquet")
+    # A stream follows folders, so a table in a single file is picked from its folder.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _checkpoint(store: TableStore, job: str, checkpoint: str | None) -> str:
@@ -167,17 +171,18 @@ def hourly_change_counts_stream(
 
     A change counts only when it arrives at most seven days after it was
     made; that test is on the row itself, so the result does not depend on
-    batch boundaries. The watermark on ChangedAt trails by the same seven
-    days: a feed read in arrival order never brings a counted change older
-    than that, so state for older hours and ChangeIDs is dropped safely.
+    batch boundaries. The watermark on ChangedAt trails by eight days: a feed
+    read in arrival order never brings a counted change that old, not even
+    one exactly seven days late, so older state is dropped safely. A change
+    delivered twice, with equal id and content, counts once.
     """
     store = store or default_store(spark, "hourly_change_counts_stream", source or root)
     changes = feed(spark, root, "order_changes", source, max_files)
     counted = (
         changes.where(F.col("ReceivedAt") <= F.col("ChangedAt") + F.expr(SEVEN_DAYS))
         .withColumn("_changed", wall_clock_instant("ChangedAt"))
-        .withWatermark("_changed", "7 days")
-        .dropDuplicates(["ChangeID", "_changed"])
+        .withWatermark("_changed", "8 days")
+        .dropDuplicates(["ChangeID", "OrderID", "ChangeType", "NewStatus", "_changed"])
     )
     hourly = counted.groupBy(F.window("_changed", "1 hour").alias("w")).agg(
         F.count_if(F.col("ChangeType") == "status").alias("status_changes"),
@@ -231,7 +236,7 @@ def line_requests_stream(
 # SQL for DuckDB stating what the hourly counts hold once the feed is read.
 HOURLY_CHANGE_COUNTS_SQL = """
 WITH counted AS (
-  SELECT DISTINCT ChangeID, ChangedAt, ChangeType FROM order_changes
+  SELECT DISTINCT ChangeID, OrderID, ChangeType, NewStatus, ChangedAt FROM order_changes
   WHERE ReceivedAt <= ChangedAt + INTERVAL 7 DAY
 )
 SELECT date_trunc('hour', ChangedAt) AS window_start,

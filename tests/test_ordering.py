@@ -24,7 +24,7 @@ def _rows(n: int, seed: int):
 def test_running_sum_equals_the_plain_window(spark):
     df = spark.createDataFrame(_rows(500, 1), "id bigint, g string, v decimal(10,2)").repartition(7)
     order = [("v", False), ("id", True)]
-    got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=6, single_task_rows=0).collect()}
+    got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=6).collect()}
     w = Window.orderBy(F.col("v").desc(), F.col("id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = {r.id: r.cum for r in df.select("id", F.sum("v").over(w).alias("cum")).collect()}
     assert got == want
@@ -33,7 +33,7 @@ def test_running_sum_equals_the_plain_window(spark):
 def test_running_sum_within_groups_equals_the_plain_window(spark):
     df = spark.createDataFrame(_rows(400, 2), "id bigint, g string, v decimal(10,2)")
     order = [("v", True), ("id", True)]
-    got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", partition_by=["g"], ranges=5, single_task_rows=0).collect()}
+    got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", partition_by=["g"], ranges=5).collect()}
     w = Window.partitionBy("g").orderBy(F.col("v").asc(), "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = {r.id: r.cum for r in df.select("id", F.sum("v").over(w).alias("cum")).collect()}
     assert got == want
@@ -43,8 +43,8 @@ def test_rank_and_dense_rank_equal_the_window_functions(spark):
     df = spark.createDataFrame(_rows(300, 3), "id bigint, g string, v decimal(10,2)")
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = {r.id: (r.r, r.d) for r in df.select("id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d")).collect()}
-    ranks = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", ranges=4, single_task_rows=0).collect()}
-    dense = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", dense=True, ranges=4, single_task_rows=0).collect()}
+    ranks = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", ranges=4).collect()}
+    dense = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", dense=True, ranges=4).collect()}
     assert ranks == {k: v[0] for k, v in want.items()}
     assert dense == {k: v[1] for k, v in want.items()}
 
@@ -63,23 +63,12 @@ def test_consecutive_numbers_have_no_gap_and_follow_the_order(spark):
     base = dt.datetime(2025, 1, 1)
     rows = [(i, base + dt.timedelta(minutes=(i * 7919) % 97)) for i in range(200)]
     df = spark.createDataFrame(rows, "RequestID bigint, ReceivedAt timestamp_ntz")
-    got = consecutive_numbers(df, [("ReceivedAt", True), ("RequestID", True)], "k", start=1000, ranges=8, single_task_rows=0).collect()
+    got = consecutive_numbers(df, [("ReceivedAt", True), ("RequestID", True)], "k", start=1000, ranges=8).collect()
     expected = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [r.k for r in sorted(got, key=lambda r: r.k)] == list(range(1000, 1200))
     assert [r.RequestID for r in sorted(got, key=lambda r: r.k)] == [r[0] for r in expected]
 
 
-def test_small_inputs_take_the_plain_window_with_the_same_result(spark):
-    df = spark.createDataFrame(_rows(200, 5), "id bigint, g string, v decimal(10,2)")
-    order = [("v", False), ("id", True)]
-    split = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=4, single_task_rows=0).collect()}
-    plain = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=4).collect()}
-    assert split == plain
-    split_rank = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk", single_task_rows=0).collect()}
-    plain_rank = {r.id: r.rk for r in rank_by(df, ["g"], "v", True, "rk").collect()}
-    assert split_rank == plain_rank
-
-
 def test_running_sum_matches_for_generated_inputs(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
@@ -92,7 +81,7 @@ def test_running_sum_matches_for_generated_inputs(spark):
         rows = [(i, None if v is None else D(v)) for i, v in enumerate(vals)]
         df = spark.createDataFrame(rows, "id bigint, v decimal(10,2)")
         order = [("v", False), ("id", True)]
-        got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=ranges, single_task_rows=0).collect()}
+        got = {r.id: r.cum for r in running_sum(df, "v", order, "cum", ranges=ranges).collect()}
         w = Window.orderBy(F.col("v").desc(), F.col("id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         want = {r.id: r.cum for r in df.select("id", F.sum("v").over(w).alias("cum")).collect()}
         assert got == want

@@ -149,16 +149,3 @@ def test_sorted_reports_come_out_in_order(spark, data_dir):
     assert sold == sorted(sold, reverse=True) and all(v is None for v in revenue[len(sold):])
     starts = [r.StartDate for r in reports.contracts_by_start(spark, sf_dir).collect()]
     assert starts == sorted(starts, reverse=True)
-
-
-@pytest.mark.parametrize("name", ["title_pareto", "pareto_leaders", "genre_rank", "genre_dense_rank", "assign_keys"])
-def test_range_split_ordering_equals_reference_sql(spark, sf_dir, con, name, monkeypatch):
-    from quire.operators import ordering
-
-    # Force the value-range split even though these inputs are small.
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    job, sql = CASES[name]
-    df = job(spark, sf_dir)
-    res = con.execute(sql)
-    problem = compare([tuple(r) for r in df.collect()], df.columns, res.fetchall(), [d[0] for d in res.description])
-    assert problem is None, f"{name}: {problem}"
