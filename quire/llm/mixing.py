@@ -11,7 +11,8 @@ out, so every document is used at least once. A source is then read in passes,
 each in an order of its own; the last pass ends where the source's budget
 does. To find that place, each pass is cut into blocks of its order; block
 totals show in which block the budget ends, and only that block is sorted.
-The texts themselves are never shuffled.
+The texts themselves are not shuffled unless there are more than
+``SENT_SOURCES`` sources.
 
 Defined results: a NULL source is a source of its own; rows with equal id and
 text share their place in every pass, so they are taken or left together; a
@@ -34,6 +35,9 @@ from quire.llm.common import checkpointed, read_table
 MAX_REPEATS = 1.5
 TARGET_EVENNESS = 0.95
 BLOCK_DOCS = 10_000
+# Up to this many sources, their plan is sent to the documents; beyond it, the
+# two are joined by source.
+SENT_SOURCES = 100_000
 SEED = 42
 # Exponents compared in one pass over the sources, and passes: together they
 # halve the interval from 0 to 1 more than twenty times.
@@ -134,6 +138,8 @@ def mix(
     """
     plan = source_plan(docs, id_col, text_col, source_col, target, seed)
     plan = plan.select(F.col("source").alias("_source"), F.col("full").alias("_full"), F.col("end").alias("_end"), F.col("passes").alias("_passes"))
+    if plan.count() <= SENT_SOURCES:
+        plan = F.broadcast(plan)
     key = F.xxhash64(docs[id_col], docs[text_col])
     used = F.col("_full") + (_place(key, F.col("_full"), seed) <= F.col("_end")).cast("int")
     planned = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
