@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.attention_model import train
 from quire.llm.common import bounded_batches, checkpointed, read_table, tokenizer_path
-from quire.llm.subwords import WordEncoder
+from quire.llm.subwords import word_encoder
 from quire.llm.token_files import END_ID, VOCABULARY
 
 MAX_TRAINING_TEXTS = 1_000
@@ -60,7 +60,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(row, id, held_out, ids): the subword ids of each text as unsigned 32-bit integers."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for batch in batches:
             ids = [encoder.encode(t.as_py()).astype(np.uint16).tobytes() for t in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["row", "id", "held_out", "ids"])
@@ -91,7 +91,7 @@ def id_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 def attention_scores(texts: DataFrame, vocabulary: str) -> DataFrame:
     """(row, score) of encoded texts, by a model fitted on those not held out."""
-    size = WordEncoder(vocabulary).tokenizer.get_vocab_size()
+    size = word_encoder(vocabulary).tokenizer.get_vocab_size()
     learned = texts.where("not held_out")
     sample = learned.orderBy(F.xxhash64("id", "ids")).limit(MAX_TRAINING_TEXTS).select("ids").toPandas()
     model = train([_with_end(bytes(x)) for x in sample["ids"]], id_counts(learned, size), END_ID)

@@ -2,24 +2,26 @@
 
 Such a tokenizer never joins characters across white space, so each
 space-separated word can be encoded alone and looked up when it comes again.
-Words of Latin letters with at most one mark after them go straight to the BPE
-model; all others take the tokenizer's whole path. Either way the ids equal
-those of ``Tokenizer.encode(text, add_special_tokens=False)``.
+Words of Latin letters go straight to the BPE model, and the marks after them
+are looked up apart; all others take the tokenizer's whole path. Either way the
+ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words that one task remembers. Frequent words come early, so once it is full,
-# only rare words are encoded again.
+# Words that a worker process remembers. Frequent words come early, so once it
+# is full, only rare words are encoded again.
 REMEMBERED_WORDS = 400_000
 
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Letters up to U+00FF, then ASCII marks. An apostrophe may join letters, so it is none of these marks.
+_PLAIN = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -29,37 +31,37 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    """A worker process reads each vocabulary file once."""
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.marks = {m: self._whole(m) for m in (".", ",")} | {"": []}
         self.known: dict[bytes, bytes] = {}
 
-    def _whole(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
     def _ids(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = _PLAIN.fullmatch(text)
-        if plain:
-            letters = plain[1].lower().encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.model.tokenize(letters)] + self.marks[plain[2]]
+        plain = _PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            found = b"".join([self.known.get(part) or self._ids(part) for part in plain.groups()])
+        elif plain:
+            letters = word.decode().lower()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         else:
-            ids = self._whole(text)
-        found = np.array(ids, np.uint32).tobytes()
+            found = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(self.known) < REMEMBERED_WORDS:
             self.known[word] = found
         return found
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """The ids of a UTF-8 text."""
-        known = self.known.get
-        return np.frombuffer(b"".join([known(w) or self._ids(w) for w in (text or b"").split()]), np.uint32)
+        known, text = self.known.get, text or b""
+        # Control tokens such as <|end|> are told apart by case; nothing else is.
+        words = text.split() if b"<|" in text else text.lower().split()
+        return np.frombuffer(b"".join([known(w) or self._ids(w) for w in words]), np.uint32)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, shared by all tasks of a worker process."""
+    return WordEncoder(path)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.common import bounded_batches, tokenizer_path
-from quire.llm.subwords import WordEncoder
+from quire.llm.subwords import word_encoder
 from quire.llm.token_files import VOCABULARY
 from quire.sources.store import TableStore
 
@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, columns: list[str], text_col: str = "text", vo
     bounded_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for batch in batches:
             counts = pa.array([len(encoder.encode(t.as_py())) for t in batch.column(0)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], counts], [*columns, "n_tokens"])

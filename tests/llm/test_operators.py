@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from quire.llm import chat_format, decontaminate, lm_scoring, mixing, page_language, quality_rules, simhash, token_files, token_rollup, toxicity
 from quire.llm.common import tokenizer_path
 from quire.llm.direct_codes import DirectCodes, encode
-from quire.llm.subwords import WordEncoder
+from quire.llm.subwords import word_encoder
 from quire.session import work_dir
 from quire.sources.store import TableStore
 
@@ -147,7 +147,7 @@ def test_direct_codes_give_any_value():
 
 def test_word_encoder_equals_the_tokenizer(data_dir, spark):
     path = tokenizer_path(token_files.VOCABULARY)
-    whole, words = Tokenizer.from_file(path), WordEncoder(path)
+    whole, words = Tokenizer.from_file(path), word_encoder(path)
     texts = [r["text"] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
     for text in [*texts, "İstanbul ΣΑΣ don't we'll été <|endoftext|> x<|endoftext|>y naïve, 3.14 \x1c a b 漢字"]:
         assert words.encode(text.encode()).tolist() == whole.encode(text, add_special_tokens=False).ids
