@@ -15,6 +15,8 @@ CLASSES = 256
 WIDTH = 16
 WINDOW = 32
 OVERLAP = 8
+# Windows scored at once, few enough for their values to stay in the processor's cache.
+CHUNK = 64
 
 
 def id_classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> np.ndarray:
@@ -46,7 +48,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e
 
 
-HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+# 1 where a position (row) may look at another (column): itself and those before it.
+VISIBLE = np.tri(WINDOW, dtype=np.float32)
+# Match values are cut here, far inside the range of exp.
+MOST_MATCH = np.float32(60)
 
 
 @dataclass
@@ -57,14 +62,25 @@ class AttentionModel:
     within: np.ndarray
     end_id: int
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every step of the layer; the last is the value of each class before the softmax."""
+    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every step of the attention layer; the last is what it tells about the next id."""
         w = self.weights
         x = w["ids"][inputs] + w["places"]
         q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + HIDDEN)
-        h = x + attention @ v
-        return x, q, k, v, attention, h, h @ w["out"] + w["bias"]
+        attention = q @ np.ascontiguousarray(k.transpose(0, 2, 1)) / np.float32(np.sqrt(WIDTH))
+        np.exp(np.minimum(attention, MOST_MATCH, out=attention), out=attention)
+        attention *= VISIBLE
+        attention /= attention @ np.ones((WINDOW, 1), np.float32)
+        return x, q, k, v, attention, x + attention @ v
+
+    def _log10_ids(self, told: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log10 probability of each id, given a row of the layer's results for each."""
+        w, classes = self.weights, self.classes[ids]
+        values = told @ w["out"]
+        chosen = values[np.arange(len(ids)), classes] + w["bias"][classes]
+        # Values stay far below the range of exp, so no maximum is taken off first.
+        every = np.log(np.exp(values, out=values) @ np.exp(w["bias"]))
+        return (chosen - every) / np.log(10) + self.within[ids]
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text's ids, every id scored once.
@@ -77,14 +93,11 @@ class AttentionModel:
 
         def run() -> None:
             inputs, targets, counted, owner = (np.concatenate(c) for c in zip(*batch, strict=True))
-            for at in range(0, len(inputs), 64):
-                part = slice(at, at + 64)
-                values = self._forward(inputs[part])[-1]
-                chosen = np.take_along_axis(values, self.classes[targets[part]][..., None], 2)[..., 0]
-                # Values stay far below the range of exp, so no maximum is taken off first.
-                every = np.log(np.exp(values, out=values).sum(axis=2))
-                scores = ((chosen - every) / np.log(10) + self.within[targets[part]]) * counted[part]
-                np.add.at(total, owner[part], scores.sum(axis=1))
+            for at in range(0, len(inputs), CHUNK):
+                part = slice(at, at + CHUNK)
+                scored = counted[part]
+                scores = self._log10_ids(self._attend(inputs[part])[-1][scored], targets[part][scored])
+                np.add.at(total, np.repeat(owner[part], scored.sum(axis=1)), scores)
 
         for n, ids in enumerate(texts):
             count = 1 + max(0, -(-(len(ids) - WINDOW) // step))
@@ -121,8 +134,8 @@ def train(texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int =
     for step in range(1, steps + 1):
         at = rng.integers(0, len(stream) - WINDOW, 64)[:, None] + np.arange(WINDOW)
         inputs, targets = stream[at], classes[stream[at + 1]]
-        x, q, k, v, a, h, values = model._forward(inputs)
-        p = _softmax(values)
+        x, q, k, v, a, h = model._attend(inputs)
+        p = _softmax(h @ w["out"] + w["bias"])
         np.put_along_axis(p, targets[..., None], np.take_along_axis(p, targets[..., None], 2) - 1, 2)
         p /= targets.size
         dh = p @ w["out"].T
