@@ -33,6 +33,7 @@ from quire.functions.text import (
 )
 from quire.operators.integrity import distinct_keys
 from quire.operators.ordering import rank_by, top_k_per_group
+from quire.operators.paging import page
 from quire.plans.lines import distinct_lines
 from quire.sources.catalog import register_views
 from quire.sources.tables import PUBLISHER_TABLES, Tables
@@ -88,6 +89,12 @@ def table_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
     return out
 
 
+def table_page(spark: SparkSession, root: str | Tables, table: str = "authors", offset: int = 0, limit: int = 1000) -> DataFrame:
+    """One page of a table's rows in key order; pages that follow each other give every row once."""
+    rows = Tables.of(spark, root)[table]
+    return page(rows, rows.columns, offset, limit)
+
+
 def authors_in_country(spark: SparkSession, root: str | Tables, country: str = "Ukraine") -> DataFrame:
     """Authors whose country matches ignoring case, accents and trailing spaces."""
     a = Tables.of(spark, root).authors

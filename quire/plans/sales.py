@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import DateLike, within_dates, year_month
-from quire.functions.money import MONEY_SUM, RUNNING_SUM, line_value, money_sum_or_zero, share
+from quire.functions.money import MONEY_SUM, RUNNING_SUM, format_money, line_value, money_sum_or_zero, share
 from quire.operators.ordering import running_sum
 from quire.operators.reshape import metric_rows, pivot_long
 from quire.plans.lines import distinct_lines
 from quire.session import ensure_checkpoint_dir, work_dir
-from quire.sources.csv import write_csv
+from quire.sources.csv import write_csv, write_labelled_csv
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import Tables
 
@@ -152,16 +152,19 @@ def _per_order(t: Tables, date_from: DateLike, date_to: DateLike) -> DataFrame:
     )
 
 
-def sales_kpis_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
-    per_order = _per_order(t, date_from, date_to)
-    totals = per_order.agg(
+def _sales_totals(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+    """One row with the exact number of orders, units sold and revenue."""
+    return _per_order(t, date_from, date_to).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("Units"), F.lit(0)).alias("units"),
-        F.coalesce(F.sum("Revenue"), F.lit(0)).alias("revenue"),
+        money_sum_or_zero("Revenue").alias("revenue"),
     )
+
+
+def sales_kpis_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     avg = F.coalesce(F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")), F.lit(0.0))
     return metric_rows(
-        totals,
+        _sales_totals(t, date_from, date_to),
         {
             "total_orders": F.col("orders"),
             "total_units": F.col("units"),
@@ -176,6 +179,19 @@ def sales_kpis(spark: SparkSession, root: str | Tables, date_from: DateLike = No
     return sales_kpis_frame(Tables.of(spark, root), date_from, date_to)
 
 
+def sales_kpi_cards(spark: SparkSession, root: str | Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
+    """The headline figures as labelled text for the dashboard's cards, money exact to the cent."""
+    average = F.coalesce(F.round(F.try_divide("revenue", F.col("orders").cast("decimal(20,0)")), 2), F.lit(0))
+    cards = {
+        "Кількість замовлень": F.col("orders").cast("string"),
+        "Продано одиниць": F.col("units").cast("string"),
+        "Загальна виручка, CHF": format_money("revenue"),
+        "Середній чек, CHF": format_money(average),
+    }
+    totals = _sales_totals(Tables.of(spark, root), date_from, date_to)
+    return totals.select(*[text.alias(label) for label, text in cards.items()]).unpivot([], list(cards), "label", "display")
+
+
 def order_summary_frame(t: Tables, date_from: DateLike = None, date_to: DateLike = None) -> DataFrame:
     per_order = _per_order(t, date_from, date_to)
     orders = t.book_orders.select("OrderID", "OrderDate", F.col("ClientName").alias("Client"))
@@ -406,6 +422,24 @@ def export_sales_reports(
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def export_genre_year_table(
+    spark: SparkSession, root: str | Tables, out: str | None = None, date_from: DateLike = None, date_to: DateLike = None
+) -> DataFrame:
+    """Export revenue as a CSV table with one line per genre and one column per publication year.
+
+    Returns each line as its genre and the list of its values, in the order of the columns.
+    """
+    cells = genre_year_matrix_frame(Tables.of(spark, root), date_from, date_to)
+    by_year = F.array_sort(F.collect_list(F.struct("PublishYear", "Revenue")))
+    lines = _materialize(cells.groupBy("Genre").agg(by_year.alias("cells")))
+    # Every line has the same years; they name the columns of the file.
+    first = lines.select("cells.PublishYear").first()
+    years = first[0] if first else []
+    wide = lines.select("Genre", *[F.col("cells")[i]["Revenue"].alias(str(year)) for i, year in enumerate(years)])
+    write_labelled_csv(wide.coalesce(1), "Genre", out or work_dir(spark, "genre-year-table"))
+    return lines.select("Genre", F.col("cells.Revenue").alias("Revenues"))
+
+
 # SQL for DuckDB stating what the unfiltered title Pareto curve returns.
 TITLE_PARETO_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_item),

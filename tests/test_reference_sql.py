@@ -7,10 +7,14 @@ import os
 import pytest
 from reference import compare, duck
 
-from quire.plans import approx, changes, contracts, feed, quality, reports, sales
+from quire.plans import approx, changes, contracts, feed, patterns, quality, reports, sales
 from quire.streaming import feeds
 
 CASES = {
+    "client_retention": (patterns.client_retention, patterns.CLIENT_RETENTION_SQL),
+    "order_status_history": (patterns.order_status_history, patterns.ORDER_STATUS_HISTORY_SQL),
+    "books_bought_together": (patterns.books_bought_together, patterns.BOOKS_BOUGHT_TOGETHER_SQL),
+    "find_rerun_duplicates": (patterns.find_rerun_duplicates, patterns.FIND_RERUN_DUPLICATES_SQL),
     "title_pareto": (sales.title_pareto, sales.TITLE_PARETO_SQL),
     "table_shapes": (sales.table_shapes, sales.TABLE_SHAPES_SQL),
     "revenue_by_title": (sales.revenue_by_title, sales.REVENUE_BY_TITLE_SQL),
