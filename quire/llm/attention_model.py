@@ -48,10 +48,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e
 
 
-# 1 where a position (row) may look at another (column): itself and those before it.
-VISIBLE = np.tri(WINDOW, dtype=np.float32)
-# Match values are cut here, far inside the range of exp.
-MOST_MATCH = np.float32(60)
+# Added to the match values, so that no position (row) looks at a later one (column).
+HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
 @dataclass
@@ -67,10 +65,7 @@ class AttentionModel:
         w = self.weights
         x = w["ids"][inputs] + w["places"]
         q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        attention = q @ np.ascontiguousarray(k.transpose(0, 2, 1)) / np.float32(np.sqrt(WIDTH))
-        np.exp(np.minimum(attention, MOST_MATCH, out=attention), out=attention)
-        attention *= VISIBLE
-        attention /= attention @ np.ones((WINDOW, 1), np.float32)
+        attention = _softmax(q @ np.ascontiguousarray(k.transpose(0, 2, 1)) / np.float32(np.sqrt(WIDTH)) + HIDDEN)
         return x, q, k, v, attention, x + attention @ v
 
     def _log10_ids(self, told: np.ndarray, ids: np.ndarray) -> np.ndarray:
