@@ -7,7 +7,7 @@ that follow similar neighbours.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,28 +15,41 @@ CLASSES = 256
 WIDTH = 16
 WINDOW = 32
 OVERLAP = 8
+# Columns in which the ids before an id are counted.
+NEIGHBOURS = 257
 # Windows scored at once, few enough for their values to stay in the processor's cache.
 CHUNK = 64
+# How far a weight moves in its first step.
+RATE = 0.2
 
 
-def id_classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> np.ndarray:
+def neighbour_columns(counts: np.ndarray) -> np.ndarray:
+    """For every id its column in a table of neighbours: one for each of the most frequent ids, the last for all others."""
+    common = np.argsort(-counts, kind="stable")[: NEIGHBOURS - 1]
+    columns = np.full(len(counts), NEIGHBOURS - 1)
+    columns[common] = np.arange(len(common))
+    return columns
+
+
+def add_neighbours(texts: list[np.ndarray], columns: np.ndarray, end_id: int, total: np.ndarray) -> None:
+    """Count how often each id follows each column's ids; ``total`` has ``NEIGHBOURS`` numbers for each id in turn."""
+    stream = np.concatenate([np.array([end_id]), *texts]).astype(np.int64)
+    np.add.at(total, stream[1:] * NEIGHBOURS + columns[stream[:-1]], 1)
+
+
+def id_classes(neighbours: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A class for every id, from the frequent ids that stand before it (k-means on their profile)."""
-    counts = np.bincount(ids, minlength=vocabulary)
-    common = np.argsort(-counts, kind="stable")[:256]
-    column = np.full(vocabulary, 256)
-    column[common] = np.arange(len(common))
-    profile = np.zeros((vocabulary, 257), np.float32)
-    np.add.at(profile, (ids[1:], column[ids[:-1]]), 1)
-    profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
+    counts = neighbours.sum(axis=1)
     known = np.flatnonzero(counts)
+    profile = np.sqrt(neighbours[known] / counts[known, None]).astype(np.float32)
     # One centre for each of the most frequent ids to start from.
-    centres = profile[known[np.argsort(-counts[known], kind="stable")[:CLASSES]]]
+    centres = profile[np.argsort(-counts[known], kind="stable")[:CLASSES]]
     for _ in range(8):
-        near = np.argmax(profile[known] @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
+        near = np.argmax(profile @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
         for c in range(len(centres)):
-            if (members := profile[known[near == c]]).size:
+            if (members := profile[near == c]).size:
                 centres[c] = members.mean(axis=0)
-    classes = rng.integers(0, len(centres), vocabulary)
+    classes = rng.integers(0, len(centres), len(counts))
     classes[known] = near
     return classes
 
@@ -48,6 +61,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e
 
 
+def _by_name(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights as parts of one table, whose rows all hold ``WIDTH`` values; those of the ids come first."""
+    sizes = [WINDOW, WIDTH, WIDTH, WIDTH, CLASSES, CLASSES // WIDTH]
+    ids, places, q, k, v, out, bias = np.split(rows, len(rows) - np.cumsum(sizes[::-1])[::-1])
+    return {"ids": ids, "places": places, "q": q, "k": k, "v": v, "out": out.T, "bias": bias.reshape(-1)}
+
+
+def _as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([(w.T if name == "out" else w).reshape(-1, WIDTH) for name, w in weights.items()])
+
+
 # Added to the match values, so that no position (row) looks at a later one (column).
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
@@ -59,6 +83,8 @@ class AttentionModel:
     # log10 probability of each id within its class.
     within: np.ndarray
     end_id: int
+    # Sums of the squared slopes of all weights so far, laid out as by ``_as_rows``.
+    squares: np.ndarray
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every step of the attention layer; the last is what it tells about the next id."""
@@ -110,41 +136,83 @@ class AttentionModel:
         return total
 
 
-def train(texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int = 1000, seed: int = 7) -> AttentionModel:
-    """Fit the model on id sequences; ``counts`` holds how often each id occurs in the whole corpus."""
-    rng, vocabulary = np.random.default_rng(seed), len(counts)
-    stream = np.concatenate([np.array([end_id]), *texts]).astype(np.int64)
-    classes = id_classes(stream, vocabulary, rng)
-    smooth = counts + 1.0
-    within = np.log10(smooth / np.bincount(classes, smooth, CLASSES)[classes])
-    shapes = {"ids": (vocabulary, WIDTH), "places": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
-    w = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
-    share = np.bincount(classes[stream], minlength=CLASSES) + 1.0
-    w["bias"] = np.log(share / share.sum()).astype(np.float32)
-    model = AttentionModel(w, classes, within, end_id)
-    if len(stream) <= WINDOW + 1:
-        return model
-    first = {k: np.zeros_like(v) for k, v in w.items()}
-    second = {k: np.zeros_like(v) for k, v in w.items()}
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(stream) - WINDOW, 64)[:, None] + np.arange(WINDOW)
-        inputs, targets = stream[at], classes[stream[at + 1]]
-        x, q, k, v, a, h = model._attend(inputs)
+class Learner:
+    """Fits a model step by step. Each weight moves less the more it has moved (Adagrad), so rare ids still learn late."""
+
+    def __init__(self, model: AttentionModel):
+        self.rows, self.squares = _as_rows(model.weights), model.squares.copy()
+        self.model = replace(model, weights=_by_name(self.rows), squares=self.squares)
+        # How many ids each row of weights has learned from here.
+        self.seen = np.zeros(len(self.rows), np.int64)
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        """Learn from windows of ids and the ids that follow each."""
+        w, classes = self.model.weights, self.model.classes[targets]
+        x, q, k, v, a, h = self.model._attend(inputs)
         p = _softmax(h @ w["out"] + w["bias"])
-        np.put_along_axis(p, targets[..., None], np.take_along_axis(p, targets[..., None], 2) - 1, 2)
+        np.put_along_axis(p, classes[..., None], np.take_along_axis(p, classes[..., None], 2) - 1, 2)
         p /= targets.size
         dh = p @ w["out"].T
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-        slopes = {name: np.einsum("bti,btj->ij", x, d) for name, d in (("q", dq), ("k", dk), ("v", dv))}
-        slopes |= {"out": np.einsum("bti,btj->ij", h, p), "bias": p.sum(axis=(0, 1)), "places": dx.sum(axis=0)}
-        slopes["ids"] = np.zeros_like(w["ids"])
-        np.add.at(slopes["ids"], inputs, dx)
-        rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name, slope in slopes.items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope**2 - second[name])
-            w[name] -= (rate * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return model
+        flat = x.reshape(-1, WIDTH).T
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ids, first, times = np.unique(inputs.reshape(-1)[order], return_index=True, return_counts=True)
+        slopes = np.concatenate([
+            np.add.reduceat(dx.reshape(-1, WIDTH)[order], first), dx.sum(axis=0), *[flat @ d.reshape(-1, WIDTH) for d in (dq, dk, dv)],
+            p.reshape(-1, CLASSES).T @ h.reshape(-1, WIDTH), p.sum(axis=(0, 1)).reshape(-1, WIDTH),
+        ])
+        others = np.arange(len(w["ids"]), len(self.rows))
+        at = np.concatenate([ids, others])
+        self.squares[at] += slopes**2
+        self.rows[at] -= RATE * slopes / (np.sqrt(self.squares[at]) + 1e-8)
+        self.seen[at] += np.concatenate([times, np.full(len(others), inputs.size)])
+
+    def read(self, texts: list[np.ndarray], rng: np.random.Generator) -> None:
+        """Learn from every id of the texts, in windows of mixed order."""
+        if not texts:
+            return
+        stream = np.concatenate([np.array([self.model.end_id]), *texts]).astype(np.int64)
+        if len(stream) <= WINDOW:
+            stream = np.resize(stream, WINDOW + 1)
+        # The last window ends with the last text.
+        starts = rng.permutation(np.minimum(np.arange(0, len(stream) - 1, WINDOW), len(stream) - 1 - WINDOW))
+        for i in range(0, len(starts), CHUNK):
+            at = starts[i : i + CHUNK, None] + np.arange(WINDOW)
+            self.step(stream[at], stream[at + 1])
+
+
+def train(
+    texts: list[np.ndarray], counts: np.ndarray, end_id: int, steps: int = 1000, seed: int = 7, neighbours: np.ndarray | None = None,
+) -> AttentionModel:
+    """A model fitted on id sequences.
+
+    ``counts`` and ``neighbours`` (see ``add_neighbours``) describe the whole
+    corpus; without the latter, the neighbours in ``texts`` are used.
+    """
+    rng, vocabulary = np.random.default_rng(seed), len(counts)
+    if neighbours is None:
+        neighbours = np.zeros(vocabulary * NEIGHBOURS, np.int64)
+        add_neighbours(texts, neighbour_columns(counts), end_id, neighbours)
+    classes = id_classes(neighbours.reshape(vocabulary, NEIGHBOURS), rng)
+    smooth = counts + 1.0
+    within = np.log10(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+    rows = (rng.standard_normal((vocabulary + WINDOW + 3 * WIDTH + CLASSES + CLASSES // WIDTH, WIDTH)) * 0.2).astype(np.float32)
+    share = np.bincount(classes, counts, CLASSES) + 1.0
+    _by_name(rows)["bias"][:] = np.log(share / share.sum())
+    learner = Learner(AttentionModel(_by_name(rows), classes, within, end_id, np.zeros_like(rows)))
+    stream = np.concatenate([np.array([end_id]), *texts]).astype(np.int64)
+    if len(stream) > WINDOW + 1:
+        for _ in range(steps):
+            at = rng.integers(0, len(stream) - WINDOW, CHUNK)[:, None] + np.arange(WINDOW)
+            learner.step(stream[at], stream[at + 1])
+    return learner.model
+
+
+def joined(model: AttentionModel, at: np.ndarray, rows: np.ndarray) -> AttentionModel:
+    """The model with the given rows of its weights put in place."""
+    new = _as_rows(model.weights)
+    new[at] = rows
+    return replace(model, weights=_by_name(new))

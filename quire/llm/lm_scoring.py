@@ -3,8 +3,10 @@
 Two scores are given for each text: the log10 probability under a causal
 self-attention model on subword ids, and a plain baseline, the sum of smoothed
 log10 word frequencies. Both learn from the documents of the training folds
-only. The counts cover all of these; the attention weights are fitted on at
-most ``MAX_TRAINING_TEXTS`` of them, those with the smallest id hashes.
+only, and from all of these. The attention weights start from a short fit on
+``START_TEXTS`` texts; from there every task learns from all its texts, and the
+mean of what the tasks have learned is the model. Each id's own weights count by
+how often a task met the id, so an id that only one task knows is not watered down.
 
 Word counts grow with the corpus and are never gathered in one place. The
 ``FREQUENT`` words used most, a table of fixed size, travel to the documents;
@@ -19,19 +21,22 @@ Only the id and text columns are read, so other columns may have any name.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.attention_model import train
+from quire.llm.attention_model import (
+    NEIGHBOURS, WIDTH, AttentionModel, Learner, add_neighbours, joined, neighbour_columns, train,
+)
 from quire.llm.common import bounded_batches, checkpointed, read_table, tokenizer_path
 from quire.llm.subwords import word_encoder
 from quire.llm.token_files import END_ID, VOCABULARY
 
-MAX_TRAINING_TEXTS = 1_000
+START_TEXTS = 1_000
 FREQUENT = 50_000
 # The end of a text as a word: no real word is empty.
 END_WORD = b""
@@ -73,28 +78,60 @@ def _with_end(ids: bytes) -> np.ndarray:
     return np.append(np.frombuffer(ids, np.uint16), END_ID).astype(np.int64)
 
 
-def id_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How often each subword id occurs: one number for each entry of the vocabulary."""
+def _summed(texts: DataFrame, size: int, add: Callable[[list[np.ndarray], np.ndarray], None]) -> np.ndarray:
+    """``size`` numbers summed over all texts; ``add`` adds those of some texts to a total."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            texts = [_with_end(ids.as_py()) for ids in batch.column(0)]
-            total += np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]), minlength=size)
+            add([_with_end(ids.as_py()) for ids in batch.column(0)], total)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["at", "n"])
 
-    rows = texts.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("ids").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size, np.int64)
-    out[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    out[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return out
 
 
+def id_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often each subword id occurs: one number for each entry of the vocabulary."""
+    def add(texts: list[np.ndarray], total: np.ndarray) -> None:
+        total += np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]), minlength=size)
+
+    return _summed(texts, size, add)
+
+
+def learn_from_all(texts: DataFrame, model: AttentionModel) -> AttentionModel:
+    """The model after every task has learned from all its texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    values = [f"w{i}" for i in range(WIDTH)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, rng = Learner(shared.value), np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            learner.read([_with_end(ids.as_py()) for ids in batch.column(0)], rng)
+        at = np.flatnonzero(learner.seen)
+        weighted = learner.rows[at].astype(np.float64) * learner.seen[at, None]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(learner.seen[at]), *map(pa.array, weighted.T.copy())], ["at", "n", *values])
+
+    learned = texts.select("ids").mapInArrow(learn, ", ".join(["at long", "n long", *[f"{v} double" for v in values]]))
+    means = learned.groupBy("at").agg(*[(F.sum(v) / F.sum("n")).alias(v) for v in values]).toPandas()
+    return joined(model, means["at"].to_numpy(np.int64), means[values].to_numpy(np.float32))
+
+
+def fit(texts: DataFrame, size: int) -> AttentionModel:
+    """The attention model of encoded texts; ``size`` is that of the vocabulary."""
+    counts = id_counts(texts, size)
+    columns = neighbour_columns(counts)
+    neighbours = _summed(texts, size * NEIGHBOURS, lambda some, total: add_neighbours(some, columns, END_ID, total))
+    first = texts.orderBy(F.xxhash64("id", "ids")).limit(START_TEXTS).select("ids").toPandas()
+    start = train([_with_end(bytes(x)) for x in first["ids"]], counts, END_ID, neighbours=neighbours)
+    return learn_from_all(texts, start)
+
+
 def attention_scores(texts: DataFrame, vocabulary: str) -> DataFrame:
     """(row, score) of encoded texts, by a model fitted on those not held out."""
-    size = word_encoder(vocabulary).tokenizer.get_vocab_size()
-    learned = texts.where("not held_out")
-    sample = learned.orderBy(F.xxhash64("id", "ids")).limit(MAX_TRAINING_TEXTS).select("ids").toPandas()
-    model = train([_with_end(bytes(x)) for x in sample["ids"]], id_counts(learned, size), END_ID)
+    model = fit(texts.where("not held_out"), word_encoder(vocabulary).tokenizer.get_vocab_size())
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,6 +199,20 @@ def test_each_id_is_scored_once():
     assert model.log10(texts) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_language_model_learns_from_every_text(spark):
+    from quire.llm import attention_model
+
+    # Each text has an id of its own, which always follows id 5.
+    own = range(2000, 2000 + 2 * lm_scoring.START_TEXTS)
+    rows = [(i, np.array([5, i] * 3, np.uint16).tobytes()) for i in own]
+    texts = spark.createDataFrame(rows, "id long, ids binary").repartition(3)
+    assert len(set(lm_scoring.fit(texts, 5000).classes[own])) == 1
+    start = attention_model.train([np.array([5, 2000] * 20)], np.ones(5000), token_files.END_ID, steps=2)
+    learned = lm_scoring.learn_from_all(texts, start)
+    changed = (learned.weights["ids"] != start.weights["ids"]).any(axis=1)
+    assert set(np.flatnonzero(changed)) == {token_files.END_ID, 5, *own}
+
+
 def test_language_evidence_is_fused(spark):
     labelled = spark.createDataFrame([("der hund und die katze sind nicht da " * 5, "de"), ("the dog and the cat are not there " * 5, "en")], "text string, lang string")
     german, english = "<p>die katze und der hund sind nicht hier", "<script>der die das</script><p>the cat is not with the dog"
