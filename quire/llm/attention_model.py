@@ -97,10 +97,11 @@ class AttentionModel:
     def _log10_ids(self, told: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The log10 probability of each id, given a row of the layer's results for each."""
         w, classes = self.weights, self.classes[ids]
-        values = told @ w["out"]
-        chosen = values[np.arange(len(ids)), classes] + w["bias"][classes]
-        # Values stay far below the range of exp, so no maximum is taken off first.
-        every = np.log(np.exp(values, out=values) @ np.exp(w["bias"]))
+        values = told @ w["out"] + w["bias"]
+        # Without the maximum taken off, a large value would leave the range of exp.
+        values -= values.max(axis=1, keepdims=True)
+        chosen = values[np.arange(len(ids)), classes]
+        every = np.log(np.exp(values, out=values).sum(axis=1))
         return (chosen - every) / np.log(10) + self.within[ids]
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:

@@ -199,6 +199,15 @@ def test_each_id_is_scored_once():
     assert model.log10(texts) == pytest.approx(expected, rel=1e-4)
 
 
+def test_large_weights_give_finite_scores():
+    from quire.llm import attention_model
+
+    texts = [np.arange(50)]
+    model = attention_model.train(texts, np.ones(50), 1, steps=3)
+    model.weights = {k: w * 100 for k, w in model.weights.items()}
+    assert np.isfinite(model.log10(texts)).all()
+
+
 def test_the_language_model_learns_from_every_text(spark):
     from quire.llm import attention_model
 
