@@ -15,7 +15,9 @@ stands on pages of each language. Groups are summed before they are shuffled,
 so a host with a third of all pages costs no task more than others. A page's own
 share is taken out of its host's and site's sums, so it is not heard twice.
 
-The text models read at most ``MAX_TRAINING_TEXTS`` labelled texts.
+Every language among the labelled texts can be found. The model of each reads
+all its distinct texts or, of more than ``TEXTS_PER_LANGUAGE``, about that many,
+chosen by their hashes; copies of a text count once.
 
 Defined results: a NULL or empty page, or one without letters, is decided by the
 other evidence; a NULL address counts as one host; repeated pages each count;
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.common import bounded_batches, checkpointed, read_table
 
-MAX_TRAINING_TEXTS = 4_000
+TEXTS_PER_LANGUAGE = 4_000
 BUCKETS = 1 << 16
 # Neighbouring trigrams overlap, so together they tell less than their sum, and
 # no text alone makes a page more certain than this many nats.
@@ -48,12 +50,31 @@ def _trigrams(text: bytes) -> np.ndarray:
     return (b[:-2] * 961 + b[1:-1] * 31 + b[2:]) % BUCKETS if len(b) > 2 else np.empty(0, np.int64)
 
 
-def train(texts: list[str | None], languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """The languages, and the log probability of every trigram bucket in each of them."""
-    names = sorted(set(languages))
+def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages of (text, lang), and the log probability of every trigram bucket in each of them."""
+    spark = labelled.sparkSession
+    key = F.xxhash64("text")
+    sizes = dict(labelled.where("lang is not null").groupBy("lang").agg(F.count_distinct(key)).collect())
+    names = sorted(sizes)
     counts = np.full((len(names), BUCKETS), 0.5)
-    for text, language in zip(texts, languages, strict=True):
-        counts[names.index(language)] += np.bincount(_trigrams((text or "").encode()), minlength=BUCKETS)
+    if not names:
+        return names, counts
+    numbered = spark.createDataFrame([(n, i, TEXTS_PER_LANGUAGE / sizes[n]) for i, n in enumerate(names)], "lang string, number int, share double")
+    place = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
+    chosen = labelled.join(F.broadcast(numbered), "lang").where(place < F.col("share")).select("number", "text").distinct()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            for number in np.unique(numbers):
+                total = np.zeros(BUCKETS, np.int64)
+                for i in np.flatnonzero(numbers == number):
+                    total += np.bincount(_trigrams((batch.column(1)[int(i)].as_py() or "").encode()), minlength=BUCKETS)
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), number)), pa.array(seen), pa.array(total[seen])], ["number", "bucket", "n"])
+
+    found = chosen.mapInArrow(count, "number int, bucket long, n long").groupBy("number", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts[found["number"].to_numpy(np.int64), found["bucket"].to_numpy(np.int64)] += found["n"].to_numpy(np.int64)
     return names, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -93,9 +114,7 @@ def identify(
     """(id, host, declared, text_lang, lang, probability) for every row of ``pages``."""
     spark = pages.sparkSession
     bounded_batches(spark)
-    sample = labelled.where(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample.orderBy(F.xxhash64("text"), "lang").limit(MAX_TRAINING_TEXTS).toPandas()
-    names, table = train(sample["text"].tolist(), sample["lang"].tolist())
+    names, table = train(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
     if not names:
         return pages.select(id_col, *[F.lit(None).cast("string").alias(c) for c in ("host", "declared", "text_lang", "lang")], F.lit(None).cast("double").alias("probability"))
 

@@ -232,6 +232,16 @@ def test_language_evidence_is_fused(spark):
     assert {r["page_id"]: r["lang"] for r in found} == {i: "de" if i < 20 or i == 40 else "en" for i in range(42)}
 
 
+def test_rare_languages_are_found(spark):
+    # Ten made-up languages with one text each, beside many English texts.
+    rare = {f"x{i}": " ".join(f"{a}{c}{b}{c}" for a in "bdfg" for b in "klmn") for i, c in enumerate(["ae", "io", "uy", "oo", "ii", "ea", "yo", "uu", "ei", "au"])}
+    english = spark.range(12_000).select(F.concat(F.lit("the dog and the cat are not there "), "id").alias("text"), F.lit("en").alias("lang"))
+    labelled = english.unionByName(spark.createDataFrame([(t * 3, n) for n, t in rare.items()], "text string, lang string"))
+    pages = [(n, f"https://{n}.org/", f"<p>{t}") for n, t in rare.items()] + [("en", "https://en.org/", "<p>the cat and the dog are there")]
+    found = page_language.identify(spark.createDataFrame(pages, "page_id string, url string, html string"), labelled).collect()
+    assert {r["page_id"]: r["text_lang"] for r in found} == {n: n for n in [*rare, "en"]}
+
+
 def test_rollup_adds_signed_changes_once(spark):
     store = TableStore(spark, work_dir(spark, "rollup"))
     schema = "source string, lang string, tokenizer string, change string, n_tokens long, old_tokens long"
