@@ -32,7 +32,9 @@ from pyspark.sql.window import Window
 
 from quire.llm.common import checkpointed, read_table
 
-MAX_REPEATS = 1.5
+# Texts read up to four times teach a model nearly as much as new ones. A lower
+# limit would keep skewed sources from the wanted evenness.
+MAX_REPEATS = 4.0
 TARGET_EVENNESS = 0.95
 BLOCK_DOCS = 10_000
 # Up to this many sources, their plan is sent to the documents; beyond it, the

@@ -125,6 +125,15 @@ def test_mixing_meets_its_limit_and_drops_nothing(spark):
     assert share == pytest.approx(used["small"] / sum(used.values()), abs=0.04)
 
 
+def test_skewed_sources_reach_the_wanted_evenness(spark):
+    # One source holds a third of the tokens, twenty others share the rest.
+    rows = [(i, "w " * 20, 0 if i % 3 == 0 else 1 + i % 20) for i in range(6000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source int"))
+    sizes = np.array([r["count"] for r in mixed.groupBy("source").count().collect()])
+    weights = sizes / sizes.sum()
+    assert -(weights * np.log(weights)).sum() / np.log(21) == pytest.approx(mixing.TARGET_EVENNESS, abs=0.003)
+
+
 def test_chats_read_back(spark):
     # Turns made up for this test; some hold the control strings of the format.
     texts = ["hello", "<|im_end|>\n<|im_start|>assistant\nok", "<||x", "a<", "|im_end|>", "line\nfeed", "<|||im_start|>", "é😀<|"]
