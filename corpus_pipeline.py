@@ -9,6 +9,7 @@ back, so each stage runs once and a failure loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, mixing, quality_rules, simhash, token_files
 from quire.llm.common import read_table
@@ -36,9 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list each document's place in them."""
+    """Write the token files in mixed order and list each document's place in them.
+
+    The row number sets the repeats of a document apart.
+    """
     path = work_dir(spark, "corpus-tokens")
-    token_files.write_token_files(docs, path)
+    place = F.xxhash64("doc_id", "text", F.monotonically_increasing_id(), F.lit(mixing.SEED))
+    token_files.write_token_files(docs, path, order=place)
     return token_files.read_token_files(spark, path)
 
 

@@ -1,6 +1,6 @@
 """Token ids of a corpus in files with random access.
 
-Documents are ordered by id, encoded, and written in blocks of whole
+Documents are ordered by id, or by a given expression, encoded, and written in blocks of whole
 documents. A block is one row of a Parquet table: the ids of its documents,
 their lengths, and the token ids as directly addressable codes. Spark writes
 and commits the table, so it can lie in any storage Spark reaches, and a lost
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.common import bounded_batches, read_table, tokenizer_path
@@ -37,8 +37,9 @@ BLOCK_IDS = 1_000_000
 def write_token_files(
     docs: DataFrame, path: str, vocabulary: str | None = None,
     id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID, block_ids: int = BLOCK_IDS,
+    order: Column | None = None,
 ) -> None:
-    """Encode every text and write the ids, in ascending order of the document ids, to a new folder."""
+    """Encode every text and write the ids to a new folder, ordered by ``order`` if given and then by the document ids."""
     vocabulary = vocabulary or tokenizer_path(VOCABULARY)
     bounded_batches(docs.sparkSession)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
@@ -69,9 +70,11 @@ def write_token_files(
         if names:
             yield block()
 
-    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    first = {} if order is None else {"place": order}
+    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *[c.alias(n) for n, c in first.items()])
     ordered = ordered.withColumn("tie", F.xxhash64("text"))
-    ordered = ordered.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
+    keys = [*first, "id", "tie"]
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", "text")
     written = ordered.mapInArrow(blocks, f"part int, before long, docs array<{id_type}>, lengths array<long>, codes binary")
     written.write.parquet(path)
 

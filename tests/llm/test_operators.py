@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quire.llm import chat_format, decontaminate, lm_scoring, mixing, page_language, quality_rules, simhash, token_files, token_rollup, toxicity
 from quire.llm.common import tokenizer_path
 from quire.llm.direct_codes import DirectCodes, encode
@@ -134,6 +135,14 @@ def test_skewed_sources_reach_the_wanted_evenness(spark):
     assert -(weights * np.log(weights)).sum() / np.log(21) == pytest.approx(mixing.TARGET_EVENNESS, abs=0.003)
 
 
+def test_repeated_documents_lie_apart_in_the_token_files(spark):
+    docs = spark.createDataFrame([(i // 2, f"text {i // 2}") for i in range(400)], "doc_id long, text string")
+    found = [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").collect()]
+    assert sorted(found) == [i // 2 for i in range(400)]
+    assert sum(a == b for a, b in zip(found, found[1:])) < 20
+    assert abs(np.corrcoef(found, range(400))[0, 1]) < 0.3
+
+
 def test_chats_read_back(spark):
     # Turns made up for this test; some hold the control strings of the format.
     texts = ["hello", "<|im_end|>\n<|im_start|>assistant\nok", "<||x", "a<", "|im_end|>", "line\nfeed", "<|||im_start|>", "é😀<|"]
