@@ -41,6 +41,8 @@ def id_classes(neighbours: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A class for every id, from the frequent ids that stand before it (k-means on their profile)."""
     counts = neighbours.sum(axis=1)
     known = np.flatnonzero(counts)
+    if not len(known):
+        return rng.integers(0, CLASSES, len(counts))
     profile = np.sqrt(neighbours[known] / counts[known, None]).astype(np.float32)
     # One centre for each of the most frequent ids to start from.
     centres = profile[np.argsort(-counts[known], kind="stable")[:CLASSES]]
