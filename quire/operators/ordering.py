@@ -2,13 +2,15 @@
 
 A window without PARTITION BY runs in one task, and a window partitioned by a
 hot key (one genre holding a third of all books) puts that key in one task.
-The operators here split the ordered rows into value ranges first:
-
-* ``running_sum`` takes range bounds of the leading sort key once (an
-  approximate quantile sketch, a few dozen numbers), runs the row-frame
-  window inside each range, and adds the totals of the earlier ranges from a
-  table with one row per range. Bounds only affect balance, never the result,
-  because equal leading values always share a range.
+The operators here put the rows in order across all tasks first:
+
+* ``in_order`` shuffles the rows into ranges of the whole sort order, sorts
+  each range and gives every row its range and its place there. All sort keys
+  take part, so equal leading values are split like any others, and keys may
+  have any type that Spark sorts, text included.
+* ``running_sum`` sums inside each range and adds one offset per range, the
+  total of the ranges before it. ``consecutive_numbers`` needs only the places
+  and the sizes of the ranges.
 * ``rank_by`` counts rows per distinct sort value, then ranks the distinct
   values with ``running_sum``, so no task holds a whole partition.
 * ``top_k_per_group`` takes the top k of hashed sub-groups first and then
@@ -25,7 +27,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire.session import ensure_checkpoint_dir
 
@@ -33,52 +34,28 @@ from quire.session import ensure_checkpoint_dir
 # descending puts them last, as Spark's defaults do.
 SortKey = tuple[str, bool]
 
-_POS = "_range_pos"
+_RANGE, _PLACE = "_range", "_place"
+# Spark's increasing ids hold the partition above this many bits of row number.
+_ROW_BITS = 33
 
 
 def _sort_exprs(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _numeric_key(df: DataFrame, column: str) -> Column:
-    """A double that never decreases when the column's value increases."""
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-        return (F.unix_date(c.cast("date")).cast("double") * 86400.0) + seconds.cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.StringType):
-        raise TypeError("the leading sort key of a range split must be numeric or temporal")
-    return c.cast("double")
-
-
-def range_bounds(df: DataFrame, key: SortKey, ranges: int | None = None) -> list[float]:
-    """Bounds that cut the values of one sort key into ranges of about equal size."""
-    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if ranges < 2:
-        return []
-    numeric = _numeric_key(df, key[0])
-    probs = [i / ranges for i in range(1, ranges)]
-    found = df.agg(F.percentile_approx(numeric, probs, max(1000, 10 * ranges))).first()[0]
-    return sorted({b for b in found or [] if b is not None})
-
+def in_order(df: DataFrame, order: Sequence[SortKey], ranges: int | None = None) -> DataFrame:
+    """The rows with ``_range`` and ``_place``: which range of the order they fall in, and where in it, from 0.
 
-def range_position(df: DataFrame, key: SortKey, bounds: list[float]) -> Column:
-    """Position of each row's value range along the sort order of one key.
-
-    The bounds are literals of the plan, so recomputing a lost partition
-    gives the same positions.
+    The result is stored in the session's checkpoint folder, since Spark
+    samples the rows to choose the ranges and could choose others on a rerun.
     """
-    column, ascending = key
-    numeric = _numeric_key(df, column)
-    above = F.size(F.filter(F.lit(bounds), lambda b: numeric > b)) if bounds else F.lit(0)
-    pos = above if ascending else -above
-    null_pos = F.lit(-1) if ascending else F.lit(len(bounds) + 1)
-    return F.when(numeric.isNull(), null_pos).otherwise(pos)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _sort_exprs(order)
+    at = F.monotonically_increasing_id()
+    ordered = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).withColumn(_PLACE, at)
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True).withColumn(_RANGE, F.shiftright(_PLACE, _ROW_BITS))
+    return ordered.withColumn(_PLACE, F.col(_PLACE) - F.shiftleft(_RANGE, _ROW_BITS))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
@@ -93,6 +70,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broa
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def _offsets(totals: DataFrame, parts: Sequence[str], total: str) -> DataFrame:
+    """Per range, and group if any, the sum of ``total`` over the ranges before it."""
+    earlier = Window.partitionBy(*parts).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*parts, _RANGE, F.sum(total).over(earlier).alias("_offset"))
+
+
 def running_sum(
     df: DataFrame,
     value: str | Column,
@@ -106,31 +89,27 @@ def running_sum(
     Rows are taken one by one in ``order`` (a ROWS frame, so ties in the sort
     order accumulate row by row), within each combination of
     ``partition_by``. The order should be total (end it with a unique column)
-    for the result to be repeatable. The first sort key must be numeric or
-    temporal; it decides the value ranges. The input is read twice (once for
-    its range bounds), so an expensive input should be materialized first.
+    for the result to be repeatable. The input is read twice (once for a
+    sample), so an expensive input should be materialized first.
     """
-    v = F.col(value) if isinstance(value, str) else value
     parts = list(partition_by)
-    bounds = range_bounds(df, order[0], ranges)
-    staged = df.withColumn(_POS, range_position(df, order[0], bounds))
-    within = Window.partitionBy(*parts, _POS).orderBy(*_sort_exprs(order)).rowsBetween(
+    valued = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    staged = in_order(valued, [*[(p, True) for p in parts], *order], ranges)
+    within = Window.partitionBy(*parts, _RANGE).orderBy(_PLACE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    staged = staged.withColumn(out, F.sum(v).over(within))
-    totals = staged.groupBy(*parts, _POS).agg(F.sum(v).alias("_range_total"))
-    earlier = Window.partitionBy(*parts).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, _POS, F.sum("_range_total").over(earlier).alias("_range_offset"))
-    # Without partition keys the offsets table has one row per range, a
-    # bound fixed by ``ranges``, so it is broadcast.
-    joined = _null_safe_join(staged, offsets, [*parts, _POS], broadcast=not parts)
+    totals = staged.groupBy(*parts, _RANGE).agg(F.sum("_value").alias("_total"))
+    staged = staged.withColumn(out, F.sum("_value").over(within))
+    # Without partition keys there is one offset per range, a number fixed by
+    # ``ranges``, so the offsets are broadcast.
+    joined = _null_safe_join(staged, _offsets(totals, parts, "_total"), [*parts, _RANGE], broadcast=not parts)
     out_type = joined.schema[out].dataType
-    local, offset = F.col(out), F.col("_range_offset")
+    local, offset = F.col(out), F.col("_offset")
     # A sum skips NULLs and is NULL only while every value so far is NULL.
     total = F.when(local.isNull() & offset.isNull(), F.lit(None)).otherwise(
         F.coalesce(local, F.lit(0)) + F.coalesce(offset, F.lit(0))
     )
-    return joined.withColumn(out, total.cast(out_type)).drop("_range_offset", _POS)
+    return joined.withColumn(out, total.cast(out_type)).drop("_offset", "_value", _RANGE, _PLACE)
 
 
 def consecutive_numbers(
@@ -141,13 +120,12 @@ def consecutive_numbers(
     ranges: int | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ``order`` with no gap and no repeat."""
-    numbered = running_sum(
-        df, F.lit(1).cast("bigint"), order, "_row_number", ranges=ranges
-    )
+    staged = in_order(df, order, ranges)
+    sizes = staged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = staged.join(F.broadcast(_offsets(sizes, [], "_rows")), _RANGE)
     first = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn(out, (first.cast("bigint") + F.col("_row_number") - 1).cast("bigint")).drop(
-        "_row_number"
-    )
+    number = first.cast("bigint") + F.coalesce("_offset", F.lit(0)) + F.col(_PLACE)
+    return joined.withColumn(out, number.cast("bigint")).drop("_offset", _RANGE, _PLACE)
 
 
 def rank_by(

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quire.operators.ordering import consecutive_numbers, rank_by, running_sum, top_k_per_group
+from quire.operators.ordering import consecutive_numbers, in_order, rank_by, running_sum, top_k_per_group
 
 
 def _rows(n: int, seed: int):
@@ -87,3 +87,20 @@ def test_running_sum_matches_for_generated_inputs(spark):
         assert got == want
 
     check()
+
+
+def test_text_order_with_one_hot_leading_value_is_split(spark):
+    rows = [("same" if i % 10 else f"t{i:04}", i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "t string, id bigint").repartition(5)
+    placed = in_order(df, [("t", True), ("id", True)], ranges=8)
+    sizes = [r["count"] for r in placed.groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / 8
+    numbered = consecutive_numbers(df, [("t", True), ("id", True)], "n", ranges=8).orderBy("n").collect()
+    assert [(r.t, r.id) for r in numbered] == sorted(rows)
+    assert [r.n for r in numbered] == list(range(1, 2001))
+
+
+def test_ordered_operators_on_an_empty_table(spark):
+    df = spark.createDataFrame([], "t string, v bigint")
+    assert running_sum(df, "v", [("t", True)], "cum").collect() == []
+    assert consecutive_numbers(df, [("t", True)], "n").collect() == []
