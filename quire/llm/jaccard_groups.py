@@ -9,8 +9,8 @@ linked documents form a group. No link is lost:
 * The space of all shingles is cut into groups of ``PARTS`` parts, with so
   many groups that one of them holds at most one of the k differences. Every
   choice of all parts but one of a group is a signature, so linked sets share
-  at least one. A signature without shingles says nothing; sets that have one
-  are cut again in another way.
+  at least one. A signature without shingles says nothing and is left out. Some
+  groups to spare make up for it; sets that lack more are cut again in another way.
 * Sets under one signature are compared by counts of their shingles in
   ``BUCKETS`` buckets, which bound the number of differences from below. The
   pairs left are compared shingle by shingle.
@@ -96,6 +96,9 @@ def signatures(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
         if not len(owner):
             break
         groups = most[band] // 2 + 1
+        # With so many groups to spare, linked sets agree on more than one.
+        spare = (groups + 24) // 32
+        groups += spare
         first = np.cumsum(groups) - groups
         length = sizes[owner]
         values = np.concatenate([sets[i] for i in owner])
@@ -107,15 +110,16 @@ def signatures(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
         sums = sums.reshape(-1, PARTS)
         at = np.repeat(np.arange(len(owner)), groups)
         place = (np.arange(len(at)) - first[at]).astype(np.uint64)
-        again = np.zeros(len(owner), bool)
+        blank = np.zeros(len(at), bool)
         for nth, chosen in enumerate(combinations(range(PARTS), PARTS - 1)):
             parts = sums[:, chosen]
             told = parts.any(axis=1) if cut < CUTS - 1 else np.ones(len(parts), bool)
-            again[at[~told]] = True
+            blank |= ~told
             code = salt[at] + place * np.uint64(PARTS) + np.uint64(nth)
             for part in parts.T:
                 code = _mixed(code + part)
             found.append((owner[at[told]], code[told]))
+        again = np.bincount(at, blank, len(owner)) > spare
         owner, band = owner[again], band[again]
     owners, codes = (np.concatenate(c) for c in zip(*found, strict=True))
     return owners, codes
