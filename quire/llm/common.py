@@ -33,6 +33,15 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
+def broadcast_if_small(keys: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """The rows, marked to be sent to the other side of a join if there are at most ``most_rows``.
+
+    For stored tables of one or two numbers a row, which then take a few
+    dozen megabytes. Larger ones are joined by a shuffle, with the same result.
+    """
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.llm.common import bounded_batches, checkpointed, read_table
+from quire.llm.common import bounded_batches, broadcast_if_small, checkpointed, read_table
 from quire.llm.components import contract
 
 GRAM_WORDS = 4
@@ -183,8 +183,24 @@ def _pairs(nodes: DataFrame, percent: int, with_first: bool) -> DataFrame:
     return nodes.select("members").mapInArrow(search, "a long, b long").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets link; ``sets`` has the shingles of every key."""
+def _full_sets(keys: DataFrame, sets: DataFrame, named: DataFrame, gram_words: int) -> DataFrame:
+    """(key, shingles) of the given keys, read from the texts again: they are few, and stored sets would outgrow the texts."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t.as_py(), gram_words).tobytes() for t in batch.column(0)]
+            codes = [np.uint64(xxhash.xxh3_64_intdigest(s)).view(np.int64) for s in found]
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(found, pa.binary())], ["key", "shingles"])
+
+    # One row of each set will do; where the ids don't tell rows apart, the keys do.
+    ids = sets.join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("id")).alias("one"))
+    ids = broadcast_if_small(checkpointed(ids.select(F.col("one.id").alias("wanted")).distinct()))
+    texts = named.join(ids, named["id"].eqNullSafe(ids["wanted"]), "left_semi")
+    full = texts.select("text").mapInArrow(read, "key long, shingles binary").join(keys, "key", "left_semi")
+    return checkpointed(full.groupBy("key").agg(F.any_value("shingles").alias("shingles")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, named: DataFrame, gram_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets link."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -194,9 +210,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = checkpointed(pairs)
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), sets, named, gram_words)
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"of_{side}")), side)
-    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+        pairs = pairs.join(full.select(F.col("key").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+    return checkpointed(pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
 
 
 def _nodes(members: DataFrame, node_size: int) -> DataFrame:
@@ -234,25 +252,12 @@ def similar_groups(
     members = checkpointed(shared.join(distinct.drop("first"), "key").withColumn("label", F.col("key")))
 
     near = checkpointed(_pairs(_nodes(members, node_size), percent, with_first=True))
-    wanted = checkpointed(members.select("key").distinct())
-    ids = sets.join(wanted, "key", "left_semi").select(F.col("id").alias("wanted")).distinct()
-    texts = named.join(ids, named["id"].eqNullSafe(ids["wanted"]), "left_semi")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t.as_py(), gram_words).tobytes() for t in batch.column(0)]
-            keys = [np.uint64(xxhash.xxh3_64_intdigest(s)).view(np.int64) for s in found]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], ["key", "shingles"])
-
-    full = texts.select("text").mapInArrow(hashed, "key long, shingles binary").join(wanted, "key", "left_semi")
-    full = checkpointed(full.groupBy("key").agg(F.any_value("shingles").alias("shingles")))
-
-    links = checkpointed(_linked(near, full, percent))
+    links = _linked(near, sets, named, gram_words, percent)
     roots = contract(links)
     apart = members.drop("label").join(roots.select(F.col("code").alias("key"), "root"), "key", "left")
     apart = apart.withColumn("label", F.coalesce("root", "key")).drop("root")
     rest = _pairs(_nodes(checkpointed(apart), node_size), percent, with_first=False)
-    more = checkpointed(_linked(rest.join(near, ["a", "b"], "left_anti"), full, percent))
+    more = _linked(rest.join(near, ["a", "b"], "left_anti"), sets, named, gram_words, percent)
     if not more.isEmpty():
         roots = contract(links.unionByName(more))
 
