@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import ensure_checkpoint_dir
+from quire.session import ensure_checkpoint_dir, work_dir
 
 # Arrow batches between Spark and Python hold at most this many bytes, so a
 # run of very long texts cannot fill a Python worker.
@@ -28,6 +28,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written to a new folder of the session's shared storage and read back.
+
+    For loops: Spark carries what it knows about the columns of a checkpoint
+    over to the next plan, which grows beyond all bounds after some ten rounds.
+    """
+    path = work_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_batches(spark: SparkSession) -> None:
     """Bound the bytes of an Arrow batch, besides its number of rows."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.llm.common import checkpointed, read_table
+from quire.llm.common import broadcast_if_small, checkpointed, read_table
 
 # Texts read up to four times teach a model nearly as much as new ones. A lower
 # limit would keep skewed sources from the wanted evenness.
@@ -132,23 +132,23 @@ def source_plan(docs: DataFrame, id_col: str, text_col: str, source_col: str, ta
 
 def mix(
     docs: DataFrame, target: Target = Target(), id_col: str = "doc_id", text_col: str = "text",
-    source_col: str = "source", seed: int = SEED, pass_col: str = "pass", position_col: str = "position",
+    source_col: str = "source", seed: int = SEED, pass_col: str | None = "pass", position_col: str | None = "position",
 ) -> DataFrame:
     """Every row of ``docs`` once for each pass that uses it, with the pass and its position.
 
     Read by position (0 to below 1), any long stretch has the target weights.
+    A column named None is left out.
     """
-    plan = source_plan(docs, id_col, text_col, source_col, target, seed)
-    plan = plan.select(F.col("source").alias("_source"), F.col("full").alias("_full"), F.col("end").alias("_end"), F.col("passes").alias("_passes"))
-    if plan.count() <= SENT_SOURCES:
-        plan = F.broadcast(plan)
+    plan = broadcast_if_small(source_plan(docs, id_col, text_col, source_col, target, seed), SENT_SOURCES)
     key = F.xxhash64(docs[id_col], docs[text_col])
-    used = F.col("_full") + (_place(key, F.col("_full"), seed) <= F.col("_end")).cast("int")
-    planned = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
-    rows = planned.select(*[docs[c] for c in docs.columns], "_passes", key.alias("_key"), F.explode(F.sequence(F.lit(0), used - 1)).alias("_pass"))
-    position = (F.col("_pass") + _place(F.col("_key"), F.col("_pass"), seed)) / F.col("_passes")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (pass_col, position_col)]
-    return rows.select(*kept, F.col("_pass").alias(pass_col), position.alias(position_col))
+    rows = docs.select(F.struct("*").alias("row"), docs[source_col].alias("from"), key.alias("key"))
+    used = F.col("full") + (_place(F.col("key"), F.col("full"), seed) <= F.col("end")).cast("int")
+    planned = rows.join(plan, F.col("from").eqNullSafe(F.col("source")))
+    passes = planned.select("row", "key", "passes", F.explode(F.sequence(F.lit(0), used - 1)).alias("pass"))
+    position = (F.col("pass") + _place(F.col("key"), F.col("pass"), seed)) / F.col("passes")
+    added = {pass_col: F.col("pass"), position_col: position}
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in added]
+    return passes.select(*kept, *[value.alias(name) for name, value in added.items() if name])
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

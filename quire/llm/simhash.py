@@ -39,7 +39,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import bounded_batches, checkpointed, read_table
+from quire.llm.common import bounded_batches, broadcast_if_small, checkpointed, read_table
+from quire.llm.components import contract
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -178,30 +179,6 @@ def links(codes: DataFrame, max_bits: int = MAX_BITS, node_size: int = NODE_SIZE
     return out.distinct()
 
 
-def contract(edges: DataFrame) -> DataFrame:
-    """The connected groups of the links (a, b): (code, root) for every linked code.
-
-    Each round replaces every code by its smallest neighbour, if that is
-    smaller, in the links and in the result, until no link is left. Neighbours
-    are reduced to a minimum before they are shuffled, so a code with very many
-    links costs no task more than others.
-    """
-    edges = checkpointed(edges)
-    roots = edges.select(F.explode(F.array("a", "b")).alias("code")).distinct().withColumn("root", F.col("code"))
-    while not edges.isEmpty():
-        ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = ways.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")).where("new < old")
-        step = checkpointed(step)
-        for side in ("a", "b"):
-            moved = edges.join(step, edges[side] == step["old"], "left")
-            edges = moved.withColumn(side, F.coalesce("new", side)).drop("old", "new")
-        edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        edges = checkpointed(edges)
-        moved = roots.join(step, roots["root"] == step["old"], "left")
-        roots = checkpointed(moved.select("code", F.coalesce("new", "root").alias("root")))
-    return roots
-
-
 def groups(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(code, root) for every distinct value of ``code``; linked codes share a root."""
     distinct = checkpointed(codes.select("code").distinct())
@@ -230,19 +207,33 @@ def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest id, columns unchanged."""
+    """One row of each group of near duplicates, the one with the smallest id, columns unchanged.
+
+    The ids of the other rows are dropped, so no text is shuffled or read into
+    Python twice. Only rows that share an id, or have none, need more than
+    their id to be told apart.
+    """
     bounded_batches(docs.sparkSession)
-    code = fingerprint_column(docs[text_col], shingle_words)
-    coded = checkpointed(docs.select(F.col(id_col).alias("id"), code.alias("code")).groupBy("id", "code").count())
-    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "code", "count")
+    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    code = fingerprint_column(F.col("text"), shingle_words)
+    coded = checkpointed(rows.select("id", code.alias("code")).groupBy("id", "code").count())
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "code")
     first = coded.groupBy("code").agg(F.min(order).alias("first")).join(groups(coded, max_bits), "code")
-    kept = checkpointed(first.groupBy("root").agg(F.min("first").alias("kept")).select("kept.*"))
-    kept = kept.select(F.col("id").alias("_kept_id"), F.col("code").alias("_kept_code"), F.col("count").alias("_rows"))
-    marked = docs.withColumn("_code", code)
-    rows = marked.join(kept, marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked["_code"] == kept["_kept_code"]))
-    if not kept.where("_rows > 1").isEmpty():
-        rows = rows.dropDuplicates(["_kept_id", "_kept_code"])
-    return rows.select(*[marked[c] for c in docs.columns])
+    kept = checkpointed(first.groupBy("root").agg(F.min("first").alias("kept")).select("kept.id", "kept.code"))
+
+    unclear = F.col("id").isNull() | (F.col("rows") > 1)
+    shared = coded.groupBy("id").agg(F.sum("count").alias("rows")).where(unclear).select("id")
+    # Ids that stand once and are not kept go, and those that need a closer look.
+    dropped = coded.select("id").join(kept.select("id"), "id", "left_anti")
+    shared, out = checkpointed(shared), checkpointed(dropped.union(shared).distinct()).withColumnRenamed("id", "out")
+    left = rows.join(broadcast_if_small(out), rows["id"].eqNullSafe(out["out"]), "left_anti").select("row")
+    if not shared.isEmpty():
+        shared = shared.withColumnRenamed("id", "shared")
+        again = rows.join(shared, rows["id"].eqNullSafe(shared["shared"]), "left_semi").withColumn("code", code)
+        chosen = kept.select(F.col("id").alias("kept_id"), F.col("code").alias("kept_code"))
+        again = again.join(chosen, (F.col("code") == F.col("kept_code")) & F.col("id").eqNullSafe(F.col("kept_id")))
+        left = left.unionByName(again.dropDuplicates(["id", "code"]).select("row"))
+    return left.select("row.*")
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

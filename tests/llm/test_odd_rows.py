@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quire.llm import chat_format, decontaminate, lm_scoring, mixing, page_language, quality_rules, simhash, token_files, token_rollup, toxicity
+from quire.llm import chat_format, decontaminate, jaccard_groups, lm_scoring, middle_fill, mixing, page_language, quality_rules, simhash, target_resampling, token_files, token_rollup, toxicity
 from quire.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words long, code string, row int"
@@ -34,6 +34,9 @@ def _documents(docs, spark):
         "toxicity": toxicity.score_texts(docs, toxicity.fit(docs, labels)),
         "decontamination": decontaminate.contamination(docs, items),
         "simhash": simhash.near_duplicates(docs),
+        "n-gram groups": jaccard_groups.similar_groups(docs),
+        "middle fill": middle_fill.restored(middle_fill.fill_in_middle(docs)),
+        "resampling": target_resampling.resample(docs, items),
         "quality": docs.select("doc_id", quality_rules.verdict(F.col("text"))),
         "scores": lm_scoring.score_texts(docs, F.col("doc_id") == 2),
         "mixing": mixing.mix(docs, mixing.Target(max_repeats=1.0)),
@@ -47,13 +50,16 @@ def _documents(docs, spark):
 def test_every_row_gets_a_result(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     for name, result in _documents(docs, spark).items():
-        assert result.count() == len(rows), name
+        # Collected, so that Spark computes every column.
+        assert len(result.collect()) == len(rows), name
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_every_stage_keeps_the_columns(spark, tmp_path, rows):
     spark.createDataFrame([(1, PROSE[:200])], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame(rows, SCHEMA)
+    for n, name in enumerate(["_code", "_pass", "_passes", "a.b", "from", "root", "end"]):
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.lit(n), F.coalesce(F.col("text"), F.lit(""))))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
