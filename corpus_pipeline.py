@@ -33,7 +33,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources until the sources have their target weights."""
-    return mixing.mix(docs, pass_col="_mix_pass", position_col="_mix_position").select(*[f"`{c}`" for c in docs.columns])
+    return mixing.mix(docs, pass_col=None, position_col=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
