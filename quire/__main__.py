@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from quire.plans import approx, changes, contracts, feed, quality, reports, sales
+from quire.plans import approx, changes, contracts, database, feed, nightly, patterns, quality, reports, sales
 from quire.streaming import feeds
 
-MODULES = (sales, reports, quality, changes, contracts, approx, feed, feeds)
+MODULES = (sales, reports, quality, changes, contracts, approx, feed, patterns, nightly, database, feeds)
 
 
 def jobs() -> dict:

@@ -1,9 +1,10 @@
 """Resolve natural keys (e-mails, ISBNs, client and date) to surrogate ids in bulk.
 
 A lookup join can find no row, one row or several. Each staged row gets the
-number of candidates and, when there is exactly one, its id, from one
-equi-join and one grouped count per parent, so unmatched and ambiguous
-inputs are reported instead of silently dropped or multiplied.
+number of candidates and, when there is exactly one, its id. Candidates are
+counted per key before the join, so a request meets one row at most, however
+many rows share its key, and unmatched and ambiguous inputs are reported
+instead of silently dropped or multiplied.
 """
 
 from __future__ import annotations
@@ -11,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import RELAXED
-
 
 def resolve(
     staged: DataFrame,
-    key: str,
     parent: DataFrame,
     parent_id: str,
     conditions: list[tuple[Column, Column]],
@@ -29,32 +27,14 @@ def resolve(
     set only when there is exactly one candidate. Staged rows are returned
     once each, with every original column.
     """
-    left = staged.select(key, *[s.alias(f"_l{i}") for i, (s, _) in enumerate(conditions)])
-    right = parent.select(F.col(parent_id).alias("_pid"), *[p.alias(f"_r{i}") for i, (_, p) in enumerate(conditions)])
+    keys = [f"_k{i}" for i in range(len(conditions))]
+    found = parent.select(F.col(parent_id).alias("_pid"), *[p.alias(k) for k, (_, p) in zip(keys, conditions, strict=True)])
+    counted = found.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_matches"), F.min("_pid").alias("_first"))
     cond = None
-    for i in range(len(conditions)):
-        part = left[f"_l{i}"] == right[f"_r{i}"]
+    for k, (s, _) in zip(keys, conditions, strict=True):
+        part = s == counted[k]
         cond = part if cond is None else cond & part
-    hits = left.join(right, cond, "inner").groupBy(key).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_matches"),
-        F.min("_pid").alias("_first"),
-    )
-    out = staged.join(hits, key, "left")
-    n = F.coalesce(F.col(f"{prefix}_matches"), F.lit(0))
-    return out.withColumn(f"{prefix}_matches", n.cast("bigint")).withColumn(
-        f"{prefix}_id", F.when(n == 1, F.col("_first"))
-    ).drop("_first")
-
-
-def flag_loose_match(df: DataFrame, column: str, value: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the column equals ``value`` ignoring case, accents and trailing spaces.
-
-    The collation is evaluated once per distinct stored spelling rather than
-    once per row: the few matching spellings are joined back on the exact
-    text, a cheap hash join. NULL never matches.
-    """
-    spellings = df.select(column).where(F.col(column).isNotNull()).distinct()
-    hits = spellings.where(F.collate(F.col(column), RELAXED) == F.collate(F.lit(value), RELAXED)).withColumn(
-        flag, F.lit(True)
-    )
-    return df.join(hits, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    n = F.coalesce(F.col(f"{prefix}_matches"), F.lit(0)).cast("bigint")
+    return staged.join(counted, cond, "left").withColumns(
+        {f"{prefix}_matches": n, f"{prefix}_id": F.when(n == 1, F.col("_first"))}
+    ).drop("_first", *keys)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dates import DateLike, as_date
-from quire.functions.text import relaxed
+from quire.functions.text import relaxed, relaxed_eq
 from quire.operators.changes import (
     apply_defaults,
     blocking_children,
@@ -26,7 +26,7 @@ from quire.operators.changes import (
     remap_key,
     update_where,
 )
-from quire.operators.lookup import flag_loose_match, resolve
+from quire.operators.lookup import resolve
 from quire.operators.ordering import consecutive_numbers
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import BOOK_ORDERS, ORDER_STATUSES, Tables
@@ -72,8 +72,9 @@ def update_order_status(
 ) -> DataFrame:
     """Set the status of one client's orders on one date; write and return the orders table."""
     store = store or default_store(spark, "update_order_status", root)
-    orders = flag_loose_match(Tables.of(spark, root).book_orders, "ClientName", client, "_client")
-    cond = F.col("_client") & (F.col("OrderDate") == as_date(on_date))
+    orders = Tables.of(spark, root).book_orders
+    # Comparing text loosely is costly, so only orders of that date are compared.
+    cond = F.when(F.col("OrderDate") == as_date(on_date), relaxed_eq("ClientName", client))
     updated = update_where(orders, cond, {"Status": F.lit(new_status)})
     return store.write_and_read("book_orders", updated.select(*ORDER_COLUMNS))
 
@@ -83,9 +84,8 @@ def delete_orders_where(
 ) -> DataFrame:
     """Delete one client's canceled orders; write and return the remaining orders."""
     store = store or default_store(spark, "delete_orders_where", root)
-    orders = flag_loose_match(Tables.of(spark, root).book_orders, "ClientName", client, "_client")
-    orders = flag_loose_match(orders, "Status", "Canceled", "_canceled")
-    cond = F.col("_client") & F.col("_canceled")
+    orders = Tables.of(spark, root).book_orders
+    cond = F.when(relaxed_eq("Status", "Canceled"), relaxed_eq("ClientName", client))
     return store.write_and_read("book_orders", delete_where(orders, cond).select(*ORDER_COLUMNS))
 
 
@@ -95,8 +95,8 @@ def delete_cascade(
     """Delete canceled orders dated before ``before`` and their lines; return the remaining lines."""
     store = store or default_store(spark, "delete_cascade", root)
     t = Tables.of(spark, root)
-    orders = flag_loose_match(t.book_orders, "Status", "Canceled", "_canceled")
-    doomed = F.col("_canceled") & (F.col("OrderDate") < as_date(before))
+    orders = t.book_orders
+    doomed = F.when(F.col("OrderDate") < as_date(before), relaxed_eq("Status", "Canceled"))
     deleted = orders.where(F.coalesce(doomed, F.lit(False))).select("OrderID")
     store.write("book_orders", delete_where(orders, doomed).select(*ORDER_COLUMNS))
     lines = delete_children(t.order_item, "OrderID", deleted)
@@ -196,11 +196,11 @@ def resolve_line_requests(requests: DataFrame, orders: DataFrame, books: DataFra
     requested_days = requests.select("OrderDate").where(F.col("OrderDate").isNotNull()).distinct()
     orders = orders.join(requested_days, "OrderDate", "left_semi")
     with_orders = resolve(
-        requests, "RequestID", orders, "OrderID",
+        requests, orders, "OrderID",
         [(F.col("OrderDate"), F.col("OrderDate")), (relaxed("ClientName"), relaxed("ClientName"))],
         "order",
     )
-    both = resolve(with_orders, "RequestID", books, "BookID", [(relaxed("ISBN"), relaxed("ISBN"))], "book")
+    both = resolve(with_orders, books, "BookID", [(relaxed("ISBN"), relaxed("ISBN"))], "book")
     outcome = (
         F.when((F.col("order_matches") == 0) | (F.col("book_matches") == 0), F.lit("unmatched"))
         .when((F.col("order_matches") > 1) | (F.col("book_matches") > 1), F.lit("ambiguous"))

@@ -36,12 +36,12 @@ def judge_requests(requests: DataFrame, authors: DataFrame, employees: DataFrame
     row), ``accepted`` and ``message``.
     """
     with_authors = resolve(
-        requests, "RequestID",
+        requests,
         authors.where(F.col("Email").isNotNull()), "AuthorID",
         [(relaxed("AuthorEmail"), relaxed("Email"))], "author",
     )
     both = resolve(
-        with_authors, "RequestID",
+        with_authors,
         employees.where(F.col("Email").isNotNull()), "EmployeeID",
         [(relaxed("EmployeeEmail"), relaxed("Email"))], "employee",
     )

@@ -32,6 +32,7 @@ from quire.functions.text import (
     relaxed_in,
 )
 from quire.operators.integrity import distinct_keys
+from quire.operators.joins import hot_keys, join_optional, spread_join
 from quire.operators.ordering import rank_by, top_k_per_group
 from quire.operators.paging import page
 from quire.plans.lines import distinct_lines
@@ -192,7 +193,7 @@ def order_lines(spark: SparkSession, root: str | Tables) -> DataFrame:
     return (
         _lines(t)
         .join(t.book_orders.select("OrderID", "OrderDate", "ClientName"), "OrderID")
-        .join(t.books.select("BookID", "Title"), "BookID")
+        .transform(spread_join, t.books.select("BookID", "Title"), "BookID", hot_keys(t.order_item, "BookID"))
         .select(
             "OrderItemID", "OrderID", "OrderDate", "ClientName", "Title", "Quantity", "UnitPrice",
             F.col("LineValue").alias("LineTotal"),
@@ -601,7 +602,8 @@ def client_name_variants(spark: SparkSession, root: str | Tables) -> DataFrame:
 def _with_owner_names(t: Tables) -> DataFrame:
     authors = t.authors.select("AuthorID", F.col("Name").alias("Author"))
     employees = t.employees.select("EmployeeID", F.col("Name").alias("Employee"))
-    return t.contracts.join(authors, "AuthorID", "left").join(employees, "EmployeeID", "left")
+    # Nearly half of the contracts have no author, and the others no employee.
+    return join_optional(join_optional(t.contracts, authors, "AuthorID"), employees, "EmployeeID")
 
 
 def authors_selling_without_contract(spark: SparkSession, root: str | Tables, as_of: DateLike = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import DateLike, within_dates, year_month
 from quire.functions.money import MONEY_SUM, RUNNING_SUM, format_money, line_value, money_sum_or_zero, share
+from quire.operators.joins import hot_keys, spread_join
 from quire.operators.ordering import running_sum
 from quire.operators.reshape import metric_rows, pivot_long
 from quire.plans.lines import distinct_lines
@@ -66,7 +67,8 @@ def sales_fact_frame(t: Tables) -> DataFrame:
     lines = distinct_lines(t)
     orders = t.book_orders.select("OrderID", *ORDER_COLUMNS)
     books = t.books.select("BookID", *BOOK_COLUMNS)
-    fact = lines.join(orders, "OrderID", "left").join(books, "BookID", "left")
+    # Lines of a bestseller are dealt over all tasks.
+    fact = spread_join(lines.join(orders, "OrderID", "left"), books, "BookID", hot_keys(t.order_item, "BookID"), "left")
     return fact.withColumn("Revenue", line_value()).select(*FACT_COLUMNS)
 
 

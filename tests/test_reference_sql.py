@@ -7,10 +7,11 @@ import os
 import pytest
 from reference import compare, duck
 
-from quire.plans import approx, changes, contracts, feed, patterns, quality, reports, sales
+from quire.plans import approx, changes, contracts, database, feed, patterns, quality, reports, sales
 from quire.streaming import feeds
 
 CASES = {
+    "recreate_database": (database.recreate_database, database.RECREATE_DATABASE_SQL),
     "client_retention": (patterns.client_retention, patterns.CLIENT_RETENTION_SQL),
     "order_status_history": (patterns.order_status_history, patterns.ORDER_STATUS_HISTORY_SQL),
     "books_bought_together": (patterns.books_bought_together, patterns.BOOKS_BOUGHT_TOGETHER_SQL),
