@@ -9,11 +9,12 @@ results go to new snapshots; nothing is changed in place.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.joins import spread_join
 from quire.sources.tables import TableSpec
 
 
@@ -59,11 +60,14 @@ def blocking_children(parents: DataFrame, key: str, child: DataFrame, column: st
     )
 
 
-def remap_key(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace key values through an (old, new) mapping; unmapped values stay."""
+def remap_key(df: DataFrame, column: str, mapping: DataFrame, hot: Sequence = ()) -> DataFrame:
+    """Replace key values through an (old, new) mapping; unmapped values stay.
+
+    Rows of the ``hot`` keys are dealt over all tasks.
+    """
     m = mapping.select(F.col("old").alias(column), F.col("new").alias("_new_key"))
     cols = [F.coalesce("_new_key", F.col(column)).cast(df.schema[column].dataType).alias(column) if c == column else F.col(c) for c in df.columns]
-    return df.join(m, column, "left").select(*cols)
+    return spread_join(df, m, column, hot, "left").select(*cols)
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import char_length, relaxed
+from quire.session import ensure_checkpoint_dir
 from quire.sources.tables import YEAR_RANGE, TableSpec
 
+# The most keys without a parent that are sent to every task: some tens of megabytes.
+SENT_KEYS = 1_000_000
+
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "column_name", "message"]
 
 
@@ -109,13 +113,19 @@ def unique(df: DataFrame, spec: TableSpec, columns: Iterable[str] | None = None)
 
 
 def foreign_keys(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference is held by no parent row."""
+    """Child rows whose non-NULL reference is held by no parent row.
+
+    Only distinct keys are shuffled. The keys without a parent are stored and
+    then sent to the scan of the child rows, so these stay where they are,
+    unless there are more than ``SENT_KEYS`` such keys.
+    """
+    ensure_checkpoint_dir(child.sparkSession)
     frames = []
     for fk in spec.foreign_keys:
         parent_keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-        # Distinct child keys first: a hot key (the bestseller's BookID)
-        # collapses map-side, and only the few orphan keys meet the child rows.
-        orphan_keys = distinct_keys(child, fk.column).join(parent_keys, fk.column, "left_anti")
+        orphan_keys = distinct_keys(child, fk.column).join(parent_keys, fk.column, "left_anti").checkpoint(eager=True)
+        if orphan_keys.count() <= SENT_KEYS:
+            orphan_keys = F.broadcast(orphan_keys)
         orphans = child.join(orphan_keys, fk.column, "left_semi")
         frames.append(
             _violations(orphans, spec, "foreign_key", fk.column, f"{fk.column} refers to no {fk.parent} row")

@@ -26,6 +26,7 @@ from quire.operators.changes import (
     remap_key,
     update_where,
 )
+from quire.operators.joins import hot_keys
 from quire.operators.lookup import resolve
 from quire.operators.ordering import consecutive_numbers
 from quire.sources.store import TableStore, default_store
@@ -127,7 +128,8 @@ def cascade_key_change(t: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
     mapped, so references to no book keep their value.
     """
     valid = mapping.join(t.books.select(F.col("BookID").alias("old")), "old", "left_semi")
-    return {name: remap_key(t[name], "BookID", valid) for name in ("books", "author_book", "employee_book", "order_item")}
+    changed = {name: remap_key(t[name], "BookID", valid) for name in ("books", "author_book", "employee_book")}
+    return changed | {"order_item": remap_key(t.order_item, "BookID", valid, hot_keys(t.order_item, "BookID"))}
 
 
 def write_tables(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, str]:
@@ -174,7 +176,8 @@ def apply_order_changes(spark: SparkSession, root: str | Tables, store: TableSto
     """Merge the order change feed into the orders; deletes cascade to order lines."""
     store = store or default_store(spark, "apply_order_changes", root)
     t = Tables.of(spark, root)
-    classified = classify_changes(t.order_changes, t.book_orders)
+    # Stored once, since three results are made of it.
+    classified = store.write_and_read("order_changes_classified", classify_changes(t.order_changes, t.book_orders))
     outcomes = change_outcomes(classified.where(~F.col("ignored")))
     store.write("order_changes_ignored", classified.where(F.col("ignored")).drop("ignored"))
     deleted = outcomes.where(F.col("_deleted") == 1).select("OrderID")

@@ -85,15 +85,15 @@ def revenue_by_month_stream(
 ) -> DataFrame:
     """Keep monthly revenue current as order lines arrive.
 
-    Exact repeated lines count once across batches (streaming
-    de-duplication keeps the lines seen so far in the state store). Lines
+    Repeated lines count once across batches; the state store keeps only the
+    OrderItemIDs seen so far, since lines that share one are copies. Lines
     are dated through the orders table; lines of missing orders or NULL
     dates are left out. Months are few, so each micro-batch rewrites the
     whole monthly table in complete mode.
     """
     store = store or default_store(spark, "revenue_by_month_stream", source or root)
     orders = read_table(spark, root, "book_orders").select("OrderID", "OrderDate").where(F.col("OrderDate").isNotNull())
-    lines = feed(spark, root, "order_item", source, max_files).dropDuplicates()
+    lines = feed(spark, root, "order_item", source, max_files).dropDuplicates(["OrderItemID"])
     monthly = (
         lines.join(orders, "OrderID", "inner")
         .groupBy(year_month("OrderDate").alias("YearMonth"))

@@ -19,17 +19,11 @@ PRICES = [D("49.90"), D("59.00"), D("39.50"), D("29.90"), D("54.00"), D("46.00")
 ROLES = ["Editor", "Proofreader", "Translator", "Designer"]
 TASKS = ["Edit", "Proofread", "Translate", "Design"]
 
+# Made up: authors with even ids and employees with odd ones, each second contract open-ended.
 CONTRACT_ROWS = [
-    (1, 1, None, "Author", dt.date(2025, 1, 1), dt.date(2025, 12, 31)),
-    (2, 3, None, "Author", dt.date(2025, 2, 1), None),
-    (3, 5, None, "Author", dt.date(2025, 3, 1), None),
-    (4, 9, None, "Author", dt.date(2025, 3, 15), dt.date(2026, 3, 15)),
-    (5, 10, None, "Author", dt.date(2025, 4, 1), None),
-    (6, None, 1, "Employee", dt.date(2025, 1, 10), None),
-    (7, None, 2, "Employee", dt.date(2025, 2, 10), dt.date(2025, 12, 31)),
-    (8, None, 3, "Employee", dt.date(2025, 3, 5), None),
-    (9, None, 5, "Employee", dt.date(2025, 3, 20), None),
-    (10, None, 10, "Employee", dt.date(2025, 4, 15), None),
+    (100 + i, i if i % 2 == 0 else None, i if i % 2 else None, "Employee" if i % 2 else "Author",
+     dt.date(2023, i, 7), dt.date(2024 + i % 3, i, 20) if i % 4 < 2 else None)
+    for i in range(1, 11)
 ]
 
 

@@ -208,13 +208,14 @@ def test_a_valid_batch_is_appended_whole_and_only_once(spark, make_root, tmp_pat
     assert added == {2: 8, 1: 9}
 
 
-def test_loose_match_flags_each_spelling_once(spark):
-    from quire.operators.lookup import flag_loose_match
-
+def test_updates_and_deletes_match_every_spelling_of_a_client(spark, make_root, tmp_path):
     # Made-up client names with case, accent and trailing-space variants.
-    df = spark.createDataFrame(
-        [(1, "Café Books"), (2, "CAFE BOOKS  "), (3, " Cafe Books"), (4, None), (5, "Cafe Booksellers")],
-        "id int, ClientName string",
-    )
-    flagged = {r.id: r.hit for r in flag_loose_match(df, "ClientName", "cafe books", "hit").collect()}
-    assert flagged == {1: True, 2: True, 3: False, 4: False, 5: False}
+    names = ["Café Books", "CAFE BOOKS  ", " Cafe Books", "Cafe Booksellers", "cafe books"]
+    day, other = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    rows = [(i, other if i == 5 else day, name, "canceled ") for i, name in enumerate(names, 1)]
+    root = make_root(book_orders=[*rows, (6, None, "Cafe Books", None)])
+    store = TableStore(spark, str(tmp_path))
+    updated = changes.update_order_status(spark, root, "cafe books", day, "Completed", store).collect()
+    assert {r.OrderID for r in updated if r.Status == "Completed"} == {1, 2} and len(updated) == 6
+    left = changes.delete_orders_where(spark, root, "cafe books", store).collect()
+    assert {r.OrderID for r in left} == {3, 4, 6}

@@ -62,3 +62,17 @@ def test_a_distant_page_equals_the_plain_one(spark, monkeypatch):
     near = [page(df, ["g", "id"], at, 40).collect() for at in (0, 777, 2990)]
     monkeypatch.setattr("quire.operators.paging.NEAR", 0)
     assert [page(df, ["g", "id"], at, 40).collect() for at in (0, 777, 2990)] == near
+
+
+def test_reference_check_shuffles_no_line(spark, make_root):
+    from quire.operators.integrity import foreign_keys
+    from quire.sources.tables import ORDER_ITEM, Tables
+
+    lines = [(i, i % 3, 1 if i % 9 else 77, 1, None) for i in range(60)]
+    t = Tables(spark, make_root(order_item=lines, books=[(1, "T", None, "i", 2020)], book_orders=[(0, None, "C", None), (1, None, "C", None)]))
+    found = foreign_keys(t.order_item, ORDER_ITEM, {"books": t.books, "book_orders": t.book_orders})
+    got = {(r.row_key, r.column_name) for r in found.collect()}
+    assert got == {(str(i), "BookID") for i in range(0, 60, 9)} | {(str(i), "OrderID") for i in range(2, 60, 3)}
+    # The one shuffle left removes repeated findings.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(BookID" not in plan
