@@ -2,10 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quire.sources.tables import Tables
 
+# The most order lines dealt to one task on average: some 250 MB once they are compared with each other.
+LINES_PER_TASK = 500_000
+
+
+def dealt(df: DataFrame, lines: int, *keys: str) -> DataFrame:
+    """Rows made from that many order lines, shuffled by ``keys`` into more tasks for more lines.
+
+    Adaptive execution merges shuffle partitions by their compressed size,
+    which for these narrow rows is a small part of the memory they take. So
+    large inputs name their number of tasks.
+    """
+    if lines < LINES_PER_TASK:
+        return df.repartition(*keys)
+    fewest = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(lines // LINES_PER_TASK + 1, fewest), *keys)
+
+
+def sums_per_book(lines: DataFrame, count: int, period: str, **sums: Column) -> DataFrame:
+    """Order lines, ``count`` at most, summed per book and period, and left clustered by BookID.
+
+    The period takes part in the first shuffle, so a bestseller's lines are
+    dealt over many tasks; only its sums meet in one.
+    """
+    summed = dealt(lines, count, "BookID", period).groupBy("BookID", period)
+    return dealt(summed.agg(*[total.alias(name) for name, total in sums.items()]), count, "BookID")
+
 
 def distinct_lines(t: Tables) -> DataFrame:
     """Order lines with exact repeated rows kept once.
@@ -24,4 +50,4 @@ def distinct_lines(t: Tables) -> DataFrame:
     """
     if t.deduplicated:
         return t.order_item
-    return t.order_item.repartition("OrderID").distinct()
+    return dealt(t.order_item, t.order_item.count(), "OrderID").distinct()
