@@ -35,7 +35,7 @@ from quire.operators.integrity import distinct_keys
 from quire.operators.joins import hot_keys, join_optional, spread_join
 from quire.operators.ordering import rank_by, top_k_per_group
 from quire.operators.paging import page
-from quire.plans.lines import distinct_lines
+from quire.plans.lines import dealt, distinct_lines, sums_per_book
 from quire.sources.catalog import register_views
 from quire.sources.tables import PUBLISHER_TABLES, Tables
 
@@ -638,11 +638,14 @@ def author_royalty_base(spark: SparkSession, root: str | Tables) -> DataFrame:
     dated = lines.join(t.book_orders.select("OrderID", "OrderDate"), "OrderID", "inner").where(
         F.col("OrderDate").isNotNull()
     )
-    per_book_day = dated.groupBy("BookID", "OrderDate").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("LineValue").alias("_revenue")
+    count = t.order_item.count()
+    per_book_day = sums_per_book(
+        dated.select("BookID", "OrderDate", "LineValue"), count, "OrderDate",
+        _lines=F.count(F.lit(1)), _revenue=F.sum("LineValue"),
     )
     pairs = t.author_book.select("AuthorID", "BookID").distinct()
-    per_author_day = per_book_day.join(pairs, "BookID").groupBy("AuthorID", "OrderDate").agg(
+    credited = dealt(per_book_day.join(pairs, "BookID"), count, "AuthorID")
+    per_author_day = credited.groupBy("AuthorID", "OrderDate").agg(
         F.sum("_lines").alias("_lines"), F.sum("_revenue").alias("_revenue")
     )
     author_contracts = t.contracts.where((F.col("ContractType") == "Author") & F.col("AuthorID").isNotNull()).select(
