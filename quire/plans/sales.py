@@ -24,7 +24,7 @@ from quire.functions.money import MONEY_SUM, RUNNING_SUM, format_money, line_val
 from quire.operators.joins import hot_keys, spread_join
 from quire.operators.ordering import running_sum
 from quire.operators.reshape import metric_rows, pivot_long
-from quire.plans.lines import distinct_lines
+from quire.plans.lines import distinct_lines, sums_per_book
 from quire.session import ensure_checkpoint_dir, work_dir
 from quire.sources.csv import write_csv, write_labelled_csv
 from quire.sources.store import TableStore, default_store
@@ -325,9 +325,8 @@ def genre_monthly_share(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Each genre's revenue per month and its share of the month's revenue."""
     t = Tables.of(spark, root)
     lines = dated_lines(t, with_order=True).where(F.col("OrderDate").isNotNull())
-    per_book_month = lines.groupBy(year_month("OrderDate").alias("YearMonth"), "BookID").agg(
-        F.sum("Revenue").alias("Revenue")
-    )
+    monthly = lines.select("BookID", year_month("OrderDate").alias("YearMonth"), "Revenue")
+    per_book_month = sums_per_book(monthly, t.order_item.count(), "YearMonth", Revenue=F.sum("Revenue"))
     with_genre = per_book_month.join(t.books.select("BookID", "Genre"), "BookID", "left")
     cells = with_genre.groupBy("YearMonth", "Genre").agg(money_sum_or_zero("Revenue").alias("Revenue"))
     months = cells.groupBy("YearMonth").agg(F.sum("Revenue").alias("_month_total"))
