@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quire.functions.money import LINE_VALUE, line_value
 from quire.functions.text import relaxed
 from quire.plans.changes import classify_changes
-from quire.plans.lines import distinct_lines
+from quire.plans.lines import distinct_lines, sums_per_book
 from quire.session import work_dir
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import Tables
@@ -133,8 +133,9 @@ def find_rerun_duplicates(spark: SparkSession, root: str | Tables) -> DataFrame:
 def genre_month_units(t: Tables) -> DataFrame:
     """(Genre, month, units): copies sold per genre and month number, spellings of a genre merged."""
     dated = t.book_orders.where(F.col("OrderDate").isNotNull()).select("OrderID", month_number("OrderDate").alias("month"))
-    per_book = distinct_lines(t).join(dated, "OrderID").groupBy("BookID", "month").agg(
-        F.coalesce(F.sum("Quantity"), F.lit(0)).alias("units")
+    per_book = sums_per_book(
+        distinct_lines(t).join(dated, "OrderID").select("BookID", "month", "Quantity"), t.order_item.count(), "month",
+        units=F.coalesce(F.sum("Quantity"), F.lit(0)),
     )
     spelled = per_book.join(t.books.where(F.col("Genre").isNotNull()).select("BookID", "Genre"), "BookID")
     spelled = spelled.groupBy("Genre", "month").agg(F.sum("units").alias("units"))
