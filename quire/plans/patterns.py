@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quire.functions.money import LINE_VALUE, line_value
 from quire.functions.text import relaxed
+from quire.operators.integrity import distinct_keys
+from quire.operators.joins import hot_keys, spread_join
 from quire.plans.changes import classify_changes
-from quire.plans.lines import distinct_lines, sums_per_book
+from quire.plans.lines import dealt, distinct_lines, sums_per_book
 from quire.session import work_dir
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import Tables
@@ -84,12 +86,15 @@ def books_bought_together(spark: SparkSession, root: str | Tables, min_orders: i
     """
     t = Tables.of(spark, root)
     path = work_dir(spark, "baskets")
-    known = t.order_item.select("OrderID", "BookID").join(t.books.select("BookID"), "BookID", "left_semi")
-    known.repartition("OrderID").distinct().write.parquet(path)
+    lines = t.order_item.count()
+    # A bestseller's lines are dealt over all tasks.
+    hot = hot_keys(t.order_item, "BookID")
+    known = spread_join(t.order_item.select("OrderID", "BookID"), distinct_keys(t.books, "BookID"), "BookID", hot)
+    dealt(known, lines, "OrderID").distinct().write.parquet(path)
     baskets = spark.read.parquet(path)
     total = baskets.select("OrderID").distinct().count()
     counts = baskets.groupBy("BookID").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-    often = baskets.join(counts.select("BookID"), "BookID", "left_semi")
+    often = dealt(spread_join(baskets, counts.select("BookID"), "BookID", hot), lines, "OrderID")
     left, right = often.withColumnRenamed("BookID", "BookA"), often.withColumnRenamed("BookID", "BookB")
     pairs = left.join(right, "OrderID").where(F.col("BookA") < F.col("BookB")).groupBy("BookA", "BookB")
     pairs = pairs.agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= min_orders)
