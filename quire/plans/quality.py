@@ -21,6 +21,7 @@ from quire.functions.contract_rules import (
     breaks_single_owner,
 )
 from quire.operators import integrity
+from quire.session import ensure_checkpoint_dir
 from quire.sources.store import TableStore, default_store
 from quire.sources.tables import ORDER_ITEM, PUBLISHER_TABLES, SPECS, Tables
 
@@ -199,13 +200,19 @@ def split_valid(t: Tables, name: str, accepted_parents: dict[str, DataFrame]) ->
     """Accepted rows and rejected rows (with the rules they break) of one table.
 
     A row is rejected when any violation names its key; a repeated key or
-    unique value therefore rejects every row holding it.
+    unique value therefore rejects every row holding it. The keys of rejected
+    rows are stored and sent to the scans of the rows, so these stay where
+    they are, unless there are more than ``SENT_KEYS`` such keys.
     """
     spec = SPECS[name]
     rows = t[name].withColumn("_row_key", integrity.row_key(spec))
     bad = table_violations(t[name], name, accepted_parents).groupBy("row_key").agg(
         F.array_sort(F.collect_set("rule")).alias("rules")
     )
+    ensure_checkpoint_dir(bad.sparkSession)
+    bad = bad.checkpoint(eager=True)
+    if bad.count() <= integrity.SENT_KEYS:
+        bad = F.broadcast(bad)
     flagged = rows.join(bad, rows["_row_key"].eqNullSafe(bad["row_key"]), "left")
     accepted = flagged.where(F.col("rules").isNull()).select(*spec.columns)
     rejected = flagged.where(F.col("rules").isNotNull()).select(

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from quire.plans import quality
+from quire.sources.tables import Tables
 
 D1 = dt.date(2025, 1, 1)
 
@@ -118,3 +119,11 @@ def test_load_accepts_clean_rows_only(spark, faulty):
     # Author 1 is rejected (e-mail clash), so its bridge row and contracts go too.
     assert counts["author_book"].rows_accepted == 0
     assert counts["contracts"].rows_accepted == 0
+
+
+def test_rows_stay_in_place_when_rejected_ones_are_few(spark, make_root):
+    root = make_root(authors=[(i, f"Author {i}", None, None, None) for i in (1, 2, 2)])
+    accepted, rejected = quality.split_valid(Tables.of(spark, root), "authors", {})
+    assert [r["AuthorID"] for r in accepted.collect()] == [1]
+    assert [r["AuthorID"] for r in rejected.collect()] == [2, 2]
+    assert "hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
