@@ -124,7 +124,11 @@ def fit(texts: DataFrame, size: int) -> AttentionModel:
     counts = id_counts(texts, size)
     columns = neighbour_columns(counts)
     neighbours = _summed(texts, size * NEIGHBOURS, lambda some, total: add_neighbours(some, columns, END_ID, total))
-    first = texts.orderBy(F.xxhash64("id", "ids")).limit(START_TEXTS).select("ids").toPandas()
+    # Each text has its end mark once. Tasks send only texts below a bound that about twice the wanted number pass.
+    mixed = F.xxhash64("id", "ids")
+    passing = 2 * START_TEXTS
+    bound = 2**64 * passing // max(int(counts[END_ID]), passing) - 2**63
+    first = texts.where(mixed <= bound - 1).orderBy(mixed).limit(START_TEXTS).select("ids").toPandas()
     start = train([_with_end(bytes(x)) for x in first["ids"]], counts, END_ID, neighbours=neighbours)
     return learn_from_all(texts, start)
 
@@ -142,11 +146,28 @@ def attention_scores(texts: DataFrame, vocabulary: str) -> DataFrame:
     return texts.select("row", "ids").mapInArrow(score, "row long, score double")
 
 
+def most_used(counts: DataFrame) -> DataFrame:
+    """At most ``FREQUENT`` words, none used less than a word left out.
+
+    The words are found by a bound on their use, so that tasks send only these
+    to the driver, not their own most frequent ones each.
+    """
+    # Steps of a 32nd of an octave: a few hundred to a thousand, however large the corpus is.
+    step = F.floor(F.log2("used") * 32)
+    left, bound = FREQUENT, None
+    for at, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        bound = at
+    return counts.where(F.lit(False) if bound is None else step >= bound)
+
+
 def frequency_scores(docs: DataFrame) -> DataFrame:
     """(row, n_tokens, n_known, train_tokens, base_score) by add-one word frequencies."""
     counts = checkpointed(word_counts(docs))
     n, v = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
-    frequent = counts.orderBy(F.desc("used"), "word").limit(FREQUENT).select("word", "trained").toPandas()
+    frequent = most_used(counts).select("word", "trained").toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["trained"].tolist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast(known)
     rare_type = pa.map_(pa.binary(), pa.int32())

@@ -217,6 +217,47 @@ def test_each_id_is_scored_once():
     assert model.log10(texts) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_probabilities_of_all_next_ids_add_up_to_one():
+    from quire.llm import attention_model
+
+    ids = np.arange(attention_model.CLASSES)
+    model = attention_model.train([ids, ids[::-1]], np.ones(len(ids)), 1, steps=20)
+    model.classes, model.within = np.random.default_rng(0).permutation(ids), np.zeros(len(ids))
+    assert (10 ** model.log10([np.array([i]) for i in ids])).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_a_step_of_learning_follows_the_slope_of_the_score():
+    from quire.llm import attention_model
+
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(0, 200, 400)]
+    learner = attention_model.Learner(attention_model.train(texts, np.ones(200), 1, steps=5))
+    # One window, scored whole, and no steps before this one.
+    learner.squares[:] = 0
+    ids = texts[0][: attention_model.WINDOW]
+    before = learner.rows.copy()
+    learner.step(np.append(1, ids[:-1])[None], ids[None])
+    slopes = -np.sign(learner.rows - before) * np.sqrt(learner.squares)
+
+    def lost(rows):
+        model = attention_model.AttentionModel(attention_model._by_name(rows), learner.model.classes, np.zeros(200), 1, learner.squares)
+        return -model.log10([ids])[0] * np.log(10) / len(ids)
+
+    for part in np.array_split(np.flatnonzero(np.abs(slopes).max(axis=1) > 1e-3), 5):
+        change = np.zeros_like(before)
+        change[part] = 0.02 * slopes[part] / np.linalg.norm(slopes[part])
+        measured = (lost(before + change) - lost(before - change)) / 0.04
+        assert measured == pytest.approx(np.linalg.norm(slopes[part]), rel=0.02)
+
+
+def test_words_sent_to_the_documents_are_those_used_most(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 10)
+    counts = spark.createDataFrame([(f"w{i}", 1 + i // 3 * 5) for i in range(40)], "word string, used long")
+    assert {r["word"] for r in lm_scoring.most_used(counts).collect()} == {f"w{i}" for i in range(30, 40)}
+    # A bound that would let all these words through lets none through.
+    assert lm_scoring.most_used(counts.withColumn("used", F.lit(7))).count() == 0
+
+
 def test_large_weights_give_finite_scores():
     from quire.llm import attention_model
 
