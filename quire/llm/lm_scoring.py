@@ -20,11 +20,12 @@ Only the id and text columns are read, so other columns may have any name.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,30 @@ FREQUENT = 50_000
 END_WORD = b""
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return [*(text or b"").lower().split(), END_WORD]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct lower-cased words of some texts; then, for each word of each text, which of these it is, and the number of its text."""
+    # Bytes that are no valid UTF-8 stay as they are.
+    texts = pc.cast(pc.fill_null(texts, b""), options=pc.CastOptions(pa.large_string(), allow_invalid_utf8=True))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    coded = split.flatten().dictionary_encode()
+    distinct, at = coded.dictionary.cast(pa.large_binary()), coded.indices.to_numpy()
+    # White space around a text leaves empty words, which are not its end.
+    real = (pc.binary_length(distinct).to_numpy(zero_copy_only=False) > 0)[at]
+    ends = np.full(len(texts), len(distinct))
+    distinct = pa.concat_arrays([distinct, pa.array([END_WORD], distinct.type)]).cast(pa.binary())
+    return distinct, np.concatenate([at[real], ends]), np.concatenate([owners[real], np.arange(len(texts))])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, trained, used): occurrences in the training texts and in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {False: Counter(), True: Counter()}
-            for text, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[held].update(words_of(text))
-            for held, counts in found.items():
-                used = pa.array(counts.values(), pa.int64())
-                trained = pa.array(np.zeros(len(counts), np.int64)) if held else used
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), trained, used], ["word", "trained", "used"])
+            words, at, owners = words_of(batch.column(0))
+            held = batch.column(1).to_numpy(zero_copy_only=False)[owners]
+            counts = [pa.array(np.bincount(some, minlength=len(words))) for some in (at[~held], at)]
+            found = pa.RecordBatch.from_arrays([words, *counts], ["word", "trained", "used"])
+            yield found.filter(pc.greater(found["used"], 0))
 
     counted = docs.select("text", "held_out").mapInArrow(count, "word binary, trained long, used long")
     return counted.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("used").alias("used"))
@@ -170,22 +180,23 @@ def frequency_scores(docs: DataFrame) -> DataFrame:
     frequent = most_used(counts).select("word", "trained").toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["trained"].tolist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    rare_type = pa.map_(pa.binary(), pa.int32())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            tokens, seen, logs, rare = [], [], [], []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                found = np.array([known.get(w, -1) for w in words])
-                there = found[found >= 0]
-                tokens.append(len(words))
-                seen.append(int((there > 0).sum()))
-                logs.append(float(np.log10(there + 1.0).sum()))
-                rare.append(list(Counter(words[i] for i in np.flatnonzero(found < 0)).items()))
+            n, (words, at, owners) = batch.num_rows, words_of(batch.column(1))
+            trained = np.fromiter(map(known.get, words.to_pylist(), repeat(-1)), np.int64, len(words))
+            logs = np.log10(np.maximum(trained, 0) + 1.0)
+            missing = trained[at] < 0
+            # Each text's other words, in the order of the texts.
+            pairs, times = np.unique(owners[missing] * len(words) + at[missing], return_counts=True)
+            ends = np.searchsorted(pairs, np.arange(n + 1) * len(words))
+            rare = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), words.take(pa.array(pairs % len(words))), pa.array(times, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()), pa.array(logs), pa.array(rare, rare_type)],
+                [
+                    batch.column(0), pa.array(np.bincount(owners, minlength=n)), pa.array(np.bincount(owners[trained[at] > 0], minlength=n)),
+                    pa.array(np.bincount(owners, logs[at], n)), rare,
+                ],
                 ["row", "n_tokens", "n_known", "logs", "rare"],
             )
 

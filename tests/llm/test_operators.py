@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -258,6 +259,14 @@ def test_words_sent_to_the_documents_are_those_used_most(spark, monkeypatch):
     assert lm_scoring.most_used(counts.withColumn("used", F.lit(7))).count() == 0
 
 
+def test_words_of_texts_equal_those_split_one_by_one():
+    # Made up for the test: white space of all kinds, control characters and bytes that are no UTF-8.
+    texts = [b" A b\x0b\x0cB\x1c c\x85\xff ", None, b"", b" \n ", b"\xc3\x84 x\x00y\x1f a a\n"]
+    distinct, at, owners = lm_scoring.words_of(pa.array(texts, pa.binary()))
+    found = Counter(zip(owners.tolist(), distinct.take(pa.array(at)).to_pylist(), strict=True))
+    assert found == Counter((i, word) for i, text in enumerate(texts) for word in [*(text or b"").lower().split(), lm_scoring.END_WORD])
+
+
 def test_large_weights_give_finite_scores():
     from quire.llm import attention_model
 
